@@ -56,7 +56,7 @@ def naive_bayes_topics(posts: DataFrame, model_path: str) -> tuple[DataFrame, fl
     return out, acc
 
 
-def multinomial_topics(posts: DataFrame, features: int = 1 << 18) -> DataFrame:
+def multinomial_topics(posts: DataFrame, features: int = 1 << 16) -> DataFrame:
     """Ten-class logistic regression on hashed word counts; predicts the test posts."""
     train = posts.where(F.col("split") == "train")
     test = posts.where(F.col("split") == "test")

@@ -17,12 +17,6 @@ ASCII_WHITESPACE_RUN = "[ \\t\\n\\r\\x0B\\f]+"
 NON_WHITESPACE_CHAR = "([^\\p{Z}\\t\\n\\x0B\\f\\r\\x{85}])"
 
 
-def body_after_headers(text: Column) -> Column:
-    """Text after the first blank line (two consecutive newlines); '' if there is none."""
-    pos = F.instr(text, "\n\n")
-    return F.when(pos > 0, F.expr("substr(text, instr(text, '\n\n') + 2)")).otherwise(F.lit(""))
-
-
 def body_of(text_col: str) -> Column:
     pos = F.instr(F.col(text_col), "\n\n")
     return F.when(pos > 0, F.substring(F.col(text_col), pos + 2, 1 << 30)).otherwise(F.lit(""))
