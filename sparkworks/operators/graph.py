@@ -91,10 +91,11 @@ def friend_suggestions(und: DataFrame, n: int) -> DataFrame:
 def pagerank(edges: DataFrame, tol: float = 1e-4, max_iter: int = 200, damping: float = 0.85) -> DataFrame:
     """Unnormalised PageRank: r(v) = (1 - d) + d * sum over u -> v of r(u) / outdeg(u), from r = 1.
 
-    Each round is a join of the (cached) weighted edges with the current ranks
-    and a sum per destination; rank tables are checkpointed to the shared
-    checkpoint folder so the plan does not grow with the number of rounds.
-    Stops when no rank moves by more than ``tol``.
+    Each round joins the cached weighted edges with the current ranks and sums
+    per destination; the new rank table (with the previous rank beside it) is
+    checkpointed to the shared checkpoint folder, so the plan does not grow
+    with the number of rounds and the largest change is read from the
+    checkpoint.  Stops when no rank moves by more than ``tol``.
     """
     spark = edges.sparkSession
     from sparkworks.session import shared_root
@@ -107,12 +108,11 @@ def pagerank(edges: DataFrame, tol: float = 1e-4, max_iter: int = 200, damping:
     for _ in range(max_iter):
         contrib = (weighted.join(ranks.withColumnRenamed("v", "src"), "src")
                    .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("_w")).alias("_s")))
-        new = (vertices.join(contrib, "v", "left")
-               .select("v", (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("_s", F.lit(0.0))).alias("r"))
+        new = (ranks.withColumnRenamed("r", "_old").join(contrib, "v", "left")
+               .select("v", (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("_s", F.lit(0.0))).alias("r"), "_old")
                .checkpoint())
-        delta = new.join(ranks.withColumnRenamed("r", "_old"), "v").agg(
-            F.max(F.abs(F.col("r") - F.col("_old")))).first()[0]
-        ranks = new
+        delta = new.agg(F.max(F.abs(F.col("r") - F.col("_old")))).first()[0]
+        ranks = new.select("v", "r")
         if delta is None or delta <= tol:
             break
     weighted.unpersist()

@@ -180,3 +180,33 @@ def als_recommend(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     from sparkworks.operators.recommend import als_top_n
     cur = current_ratings(spark, data_dir).select("user_id", "product_id", "rating")
     return als_top_n(cur, n)
+
+
+def cluster_exemplars(spark: SparkSession, data_dir: str, k: int = 2, n: int = 5, m: int = 3) -> DataFrame:
+    """For each taste cluster of shoppers, the ``n`` members nearest its centre with their ``m`` best-rated products.
+
+    Shoppers are embedded by the user factors of a rating factorisation and
+    clustered with k-means; nearest members and best ratings are per-group
+    top-n selections.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import vector_to_array
+    from sparkworks.operators.recommend import _fit_saved
+    cur = current_ratings(spark, data_dir).select("user_id", "product_id", "rating", "rated_at")
+    model, users, _, _ = _fit_saved(cur.select("user_id", "product_id", "rating"))
+    factors = model.userFactors.select(F.col("id").alias("_u"), "features").join(users, "_u")
+    from pyspark.ml.functions import array_to_vector
+    data = factors.withColumn("fv", array_to_vector("features"))
+    km = KMeans(featuresCol="fv", k=k, seed=42, maxIter=20).fit(data)
+    centres = km.clusterCenters()
+    centre_arr = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
+    scored = km.transform(data).withColumn("cluster", F.col("prediction").cast("int"))
+    diff = F.zip_with(vector_to_array("fv"), F.get(centre_arr, F.col("cluster")), lambda a, b: (a - b) * (a - b))
+    dist = F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v)
+    members = top_n_per_group(scored.select("user_id", "cluster", dist.alias("distance")), ["cluster"],
+                              [F.col("distance").asc(), F.col("user_id").asc()], n, "member_rank")
+    best = top_n_per_group(cur, ["user_id"], [F.col("rating").desc(), F.col("rated_at").desc(),
+                                              F.col("product_id").asc()], m, "product_rank")
+    return members.join(best, "user_id").select(
+        "cluster", F.col("member_rank").cast("int").alias("member_rank"), "user_id", "distance",
+        F.col("product_rank").cast("int").alias("product_rank"), "product_id", "rating")

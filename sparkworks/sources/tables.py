@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Jobs define days, months and hours in UTC; pin the session time zone accordingly."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``, optionally pruned to ``columns``."""
+    pin_utc(spark)
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     return df.select(*columns) if columns else df
 
