@@ -47,21 +47,26 @@ def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
     :func:`quarantine` the others.
     """
     value = F.col(line)
+    # The split fields and the parsed time are produced by one-row generators,
+    # so the regular expression and the time parse run once per line: a
+    # filter on validity cannot be pushed below a generator and re-evaluate
+    # them, and every output column reads the generated values.
     fields = F.split(F.regexp_replace(value, COMBINED_LOG_PATTERN, _FIELD_TEMPLATE), _SEP)
-    matched = (F.size(fields) == 11) & ~value.contains(_SEP)
+    step1 = df.select("*", F.explode(F.array(
+        F.when((F.size(fields) == 11) & ~value.contains(_SEP), fields))).alias("_f"))
 
     def field(i: int) -> Column:
-        return F.when(matched, F.get(fields, i - 1))
+        return F.get(F.col("_f"), i - 1)
 
-    ts = F.try_to_timestamp(field(4), F.lit(LOG_TIME_FORMAT))
+    step2 = step1.select("*", F.explode(F.array(F.try_to_timestamp(field(4), F.lit(LOG_TIME_FORMAT)))).alias("_ts"))
     path = field(6)
     bytes_text = field(9)
-    return df.select(
-        "*",
-        F.coalesce(matched & ts.isNotNull(), F.lit(False)).alias("_valid"),
+    return step2.select(
+        *df.columns,
+        (F.col("_f").isNotNull() & F.col("_ts").isNotNull()).alias("_valid"),
         field(1).alias("ip"),
         _dash_null(field(3)).alias("user"),
-        ts.alias("ts"),
+        F.col("_ts").alias("ts"),
         field(5).alias("method"),
         path.alias("path"),
         search_query(path).alias("query"),
