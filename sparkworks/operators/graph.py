@@ -68,24 +68,75 @@ def common_neighbours(und: DataFrame) -> DataFrame:
     return und.join(lists, ["a", "b"], "left").select("a", "b", F.coalesce("common", empty).alias("common"))
 
 
-def friend_suggestions(und: DataFrame, n: int) -> DataFrame:
+def _both_directions(und: DataFrame) -> DataFrame:
+    """Adjacency rows (w, u): u is a neighbour of w."""
+    return und.select(F.col("a").alias("w"), F.col("b").alias("u")).unionByName(
+        und.select(F.col("b").alias("w"), F.col("a").alias("u")))
+
+
+def friend_suggestions(und: DataFrame, n: int, hub_degree: int | None = None) -> DataFrame:
     """Per user, the ``n`` non-adjacent users sharing the most neighbours (ties to smaller id).
 
-    Mutual counts come from wedges u - w - v through every middle vertex w;
-    pair counts are combined map-side before the shuffle on (u, v), and
-    adjacent pairs are removed with an anti-join.
+    mutual(u, v) counts middle vertices adjacent to both.  Middles are split
+    by degree: a *light* middle (degree <= ``hub_degree``) emits its pairs of
+    neighbours (at most hub_degree^2 rows each), while *hubs* never emit pairs.
+    Instead, each vertex carries its hub signature (the sorted hubs it is
+    adjacent to), and the hub part of mutual(u, v) is the size of the
+    intersection of the two signatures.  Candidates that share only hubs with
+    u all have the same score within a signature class, so for each class u
+    touches only the lowest ids are fetched: ``n`` plus the number of that
+    class's members excluded for u (neighbours, u itself, candidates already
+    scored through light middles).  The result is exact, and no step emits
+    all pairs of a hub's neighbourhood.  The default threshold is
+    sqrt(2 |E|), which bounds both the light pairs (<= threshold * 2|E|) and
+    the number of hubs (<= threshold).
     """
-    from sparkworks.operators.relational import top_n_per_group
-    adj = und.select(F.col("a").alias("w"), F.col("b").alias("u")).unionByName(
-        und.select(F.col("b").alias("w"), F.col("a").alias("u")))
-    other = adj.select("w", F.col("u").alias("v"))
-    wedges = adj.join(other, "w").where(F.col("u") != F.col("v"))
-    mutual = wedges.groupBy("u", "v").agg(F.count(F.lit(1)).alias("mutual"))
+    import math
+
+    from sparkworks.operators.relational import top_n_per_group, with_row_index
+    adj = _both_directions(und)
+    deg = degrees(und)
+    if hub_degree is None:
+        hub_degree = max(1, int(math.sqrt(2 * und.count())))
+    hubs = deg.where(F.col("deg") > hub_degree).select(F.col("v").alias("w"))
+
+    light = adj.join(hubs, "w", "left_anti")
+    pairs = (light.join(light.select("w", F.col("u").alias("v")), "w").where(F.col("u") != F.col("v"))
+             .groupBy("u", "v").agg(F.count(F.lit(1)).alias("_ml")))
     adjacent = adj.select(F.col("w").alias("u"), F.col("u").alias("v"))
-    cands = mutual.join(adjacent, ["u", "v"], "left_anti")
+    sig = (adj.join(hubs, "w", "left_semi").groupBy("u")
+           .agg(F.array_sort(F.collect_list("w")).alias("sig")))
+    sig_u = sig.select("u", F.col("sig").alias("_su"))
+    sig_v = sig.select(F.col("u").alias("v"), F.col("sig").alias("_sv"))
+
+    explicit = (pairs.join(adjacent, ["u", "v"], "left_anti")
+                .join(sig_u, "u", "left").join(sig_v, "v", "left")
+                .select("u", "v", (F.col("_ml") + F.coalesce(F.size(F.array_intersect("_su", "_sv")), F.lit(0)))
+                        .alias("mutual")))
+
+    # Signature classes: members ranked by id inside each class.
+    members = with_row_index(sig.select(F.col("sig").alias("cls"), F.col("u").alias("v")), ["cls", "v"], "_i")
+    starts = members.groupBy("cls").agg(F.min("_i").alias("_start"))
+    ranked = members.join(starts, "cls").select("cls", "v", (F.col("_i") - F.col("_start") + 1).alias("_rank"))
+    class_hubs = sig.select(F.col("sig").alias("cls")).distinct().select("cls", F.explode("cls").alias("h"))
+    touched = (sig_u.select("u", "_su", F.explode("_su").alias("h")).join(class_hubs, "h")
+               .select("u", "cls", F.size(F.array_intersect("_su", "cls")).alias("_k")).distinct())
+    excluded = (adjacent.unionByName(pairs.select("u", "v"))
+                .unionByName(adj.select(F.col("w").alias("u"), F.col("w").alias("v")))
+                .distinct())
+    per_class = (excluded.join(sig_v, "v").groupBy("u", F.col("_sv").alias("cls"))
+                 .agg(F.count(F.lit(1)).alias("_e")))
+    fetch = (touched.join(per_class, ["u", "cls"], "left")
+             .select("u", "cls", "_k", F.explode(F.sequence(F.lit(1).cast("long"),
+                                                            F.lit(n) + F.coalesce("_e", F.lit(0)))).alias("_rank"))
+             .join(ranked, ["cls", "_rank"])
+             .join(excluded, ["u", "v"], "left_anti")
+             .select("u", "v", F.col("_k").alias("mutual")))
+
+    cands = explicit.unionByName(fetch)
     top = top_n_per_group(cands, ["u"], [F.col("mutual").desc(), F.col("v").asc()], n)
     return top.select(F.col("u").alias("user_id"), F.col("rank").cast("int").alias("rank"),
-                      F.col("v").alias("candidate"), "mutual")
+                      F.col("v").alias("candidate"), F.col("mutual").cast("bigint").alias("mutual"))
 
 
 def pagerank(edges: DataFrame, tol: float = 1e-4, max_iter: int = 200, damping: float = 0.85) -> DataFrame:

@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 
 from sparkworks.operators import graph
 
@@ -43,11 +44,12 @@ def test_common_neighbours_match_brute_force(spark):
     assert got == {(a, b): sorted(adj[a] & adj[b]) for a, b in und}
 
 
-def test_friend_suggestions_match_brute_force(spark):
+@pytest.mark.parametrize("hub_degree", [None, 2, 5, 1000])
+def test_friend_suggestions_match_brute_force(spark, hub_degree):
     edges = _random_edges(11)
     df = spark.createDataFrame(edges, "src_id long, dst_id long")
     got = {(r["user_id"], r["rank"]): (r["candidate"], r["mutual"])
-           for r in graph.friend_suggestions(graph.undirected_edges(df), 3).collect()}
+           for r in graph.friend_suggestions(graph.undirected_edges(df), 3, hub_degree).collect()}
     und = _und(edges)
     adj = {}
     for a, b in und:
