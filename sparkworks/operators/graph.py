@@ -152,12 +152,17 @@ def pagerank(edges: DataFrame, tol: float = 1e-4, max_iter: int = 200, damping:
     from sparkworks.session import shared_root
     shared_root(spark)
     e = edges.select("src", "dst").distinct()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    weighted = e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("_out")).alias("_w")).cache()
+    # Edges are hash-partitioned by source once and cached; each round only
+    # the (much smaller) rank table is shuffled to meet them.
+    weighted = (e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("_out")).alias("_w"))
+                .repartition(parts, "src").cache())
     vertices = e.select(F.col("src").alias("v")).unionByName(e.select(F.col("dst").alias("v"))).distinct()
     ranks = vertices.select("v", F.lit(1.0).alias("r")).checkpoint()
     for _ in range(max_iter):
-        contrib = (weighted.join(ranks.withColumnRenamed("v", "src"), "src")
+        by_src = ranks.select(F.col("v").alias("src"), "r").repartition(parts, "src")
+        contrib = (weighted.join(by_src, "src")
                    .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("_w")).alias("_s")))
         change = Observation()
         new = (ranks.withColumnRenamed("r", "_old").join(contrib, "v", "left")

@@ -61,12 +61,12 @@ def quote_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("symbol", F.size("_s").cast("bigint").alias("days"), text.alias("series"))
 
 
-DAILY_CLOSES_SQL = """
+DAILY_CLOSES_CTE = """
 q AS (SELECT DISTINCT symbol, ts, price, volume FROM quotes WHERE price IS NOT NULL),
 c AS (SELECT symbol, CAST(timezone('UTC', ts) AS DATE) AS day, arg_max(price, (ts, price)) AS close FROM q GROUP BY 1, 2)"""
 
 QUOTE_DAILY_SERIES_SQL = f"""
-WITH {DAILY_CLOSES_SQL}
+WITH {DAILY_CLOSES_CTE}
 SELECT symbol, count(*) AS days,
        string_agg(strftime(day, '%Y-%m-%d') || ',' ||
                   regexp_replace(regexp_replace(printf('%.4f', close), '0+$', ''), '\\.$', ''), ';' ORDER BY day) AS series

@@ -30,7 +30,7 @@ def _matrix_rows(spark: SparkSession, data_dir: str, columns: list[str] | None =
 
 
 # DuckDB text: the feature matrix in long form (point, dim, value).
-POINT_CELLS_SQL = """
+POINT_CELLS_CTE = """
 cells AS (SELECT point_id, CAST(i - 1 AS INTEGER) AS dim, features[i] AS x
           FROM points, range(1, 9) r(i) WHERE features IS NOT NULL)"""
 
@@ -89,7 +89,7 @@ def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLUMN_STATS_SQL = f"""
-WITH {POINT_CELLS_SQL}
+WITH {POINT_CELLS_CTE}
 SELECT dim, count(x) AS n, avg(x) AS mean, var_samp(x) AS variance, min(x) AS min_value, max(x) AS max_value,
        sum(abs(x)) AS norm_l1, sqrt(sum(x * x)) AS norm_l2
 FROM cells GROUP BY dim
@@ -103,7 +103,7 @@ def gramian(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GRAMIAN_SQL = f"""
-WITH {POINT_CELLS_SQL}
+WITH {POINT_CELLS_CTE}
 SELECT a.dim AS i, b.dim AS j, sum(a.x * b.x) AS value
 FROM cells a JOIN cells b ON a.point_id = b.point_id GROUP BY 1, 2
 """
@@ -116,7 +116,7 @@ def covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COVARIANCE_MATRIX_SQL = f"""
-WITH {POINT_CELLS_SQL}
+WITH {POINT_CELLS_CTE}
 SELECT a.dim AS i, b.dim AS j, covar_samp(a.x, b.x) AS value
 FROM cells a JOIN cells b ON a.point_id = b.point_id GROUP BY 1, 2
 """
@@ -136,7 +136,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CORRELATION_MATRIX_SQL = f"""
-WITH {POINT_CELLS_SQL},
+WITH {POINT_CELLS_CTE},
 ranked AS (SELECT point_id, dim, x, rank() OVER (PARTITION BY dim ORDER BY x) + (count(*) OVER (PARTITION BY dim, x) - 1) / 2.0 AS r FROM cells),
 pairs AS (SELECT a.dim AS i, b.dim AS j, a.x AS ax, b.x AS bx, a.r AS ar, b.r AS br
           FROM ranked a JOIN ranked b ON a.point_id = b.point_id)

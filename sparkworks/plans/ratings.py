@@ -14,7 +14,7 @@ from sparkworks.sources.tables import current_ratings, read_table
 
 RATING_COLUMNS = ["user_id", "product_id", "rating", "rated_at"]
 
-CURRENT_RATINGS_SQL = """
+CURRENT_RATINGS_CTE = """
 current_r AS (
   SELECT * FROM ratings
   QUALIFY row_number() OVER (PARTITION BY user_id, product_id ORDER BY rated_at DESC, rating DESC NULLS LAST) = 1
@@ -31,7 +31,7 @@ def mean_rating_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MEAN_RATING_BY_PRODUCT_SQL = f"""
-WITH {CURRENT_RATINGS_SQL}
+WITH {CURRENT_RATINGS_CTE}
 SELECT c.product_id, p.title, count(*) AS raters, avg(c.rating) AS mean_rating
 FROM cur c LEFT JOIN products p USING (product_id) GROUP BY c.product_id, p.title
 """
@@ -46,7 +46,7 @@ def top_ratings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_RATINGS_PER_USER_SQL = f"""
-WITH {CURRENT_RATINGS_SQL},
+WITH {CURRENT_RATINGS_CTE},
 r AS (SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, rated_at DESC, product_id) AS INTEGER) AS rank,
              product_id, rating FROM cur)
 SELECT * FROM r WHERE rank <= 3
@@ -129,7 +129,7 @@ def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ITEM_SIMILARITY_SQL = f"""
-WITH {CURRENT_RATINGS_SQL},
+WITH {CURRENT_RATINGS_CTE},
 p AS (SELECT user_id, product_id FROM cur WHERE rating >= 4),
 n AS (SELECT product_id, count(*) AS n FROM p GROUP BY product_id),
 pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS co_users
@@ -149,7 +149,7 @@ def item_recommend(spark: SparkSession, data_dir: str, neighbours: int = 20, n:
 
 
 ITEM_RECOMMEND_SQL = f"""
-WITH {CURRENT_RATINGS_SQL},
+WITH {CURRENT_RATINGS_CTE},
 p AS (SELECT user_id, product_id, rating FROM cur WHERE rating >= 4),
 n AS (SELECT product_id, count(*) AS n FROM p GROUP BY product_id),
 pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS co_users

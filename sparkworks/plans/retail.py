@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from sparkworks.operators.relational import (adjacent_pairs, attach_one_row, remove_outliers,
                                              top_n_per_group, with_row_index)
-from sparkworks.sources.tables import (TRANSACTION_COLUMNS, clean_category, clean_location,
-                                       current_transactions, products_dim, read_table)
+from sparkworks.sources.tables import (TRANSACTION_COLUMNS, clean_location, current_transactions, products_dim,
+                                       read_table)
 
 MONEY = "decimal(38,2)"
 
@@ -25,7 +26,7 @@ def money_sum(col: str = "amount"):
 
 
 # Shared DuckDB text: the current version of each transaction.
-CURRENT_TRANSACTIONS_SQL = """
+CURRENT_TRANSACTIONS_CTE = """
 current_tx AS (
   SELECT * FROM transactions
   QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC) = 1
@@ -55,7 +56,7 @@ def purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PURCHASE_SUMMARY_SQL = f"""
-WITH {CURRENT_TRANSACTIONS_SQL},
+WITH {CURRENT_TRANSACTIONS_CTE},
 buys AS (SELECT * FROM current_tx WHERE quantity > 0),
 top AS (SELECT product_id, count(*) AS n FROM buys GROUP BY product_id ORDER BY n DESC, product_id LIMIT 1)
 SELECT (SELECT count(*) FROM buys) AS purchases,
@@ -79,13 +80,12 @@ def largest_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_transactions(spark, data_dir, ["transaction_id", "user_id", "amount"]).where("amount IS NOT NULL")
     top = cur.orderBy(F.col("amount").desc(), F.col("transaction_id").asc()).limit(20)
     # 20 rows: ranking them in one task is bounded work.
-    from pyspark.sql.window import Window
     w = Window.orderBy(F.col("amount").desc(), F.col("transaction_id").asc())
     return top.select(F.row_number().over(w).alias("rank"), "transaction_id", "user_id", "amount")
 
 
 LARGEST_PURCHASES_SQL = f"""
-WITH {CURRENT_TRANSACTIONS_SQL}
+WITH {CURRENT_TRANSACTIONS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY amount DESC, transaction_id) AS INTEGER) AS rank, transaction_id, user_id, amount
 FROM current_tx WHERE amount IS NOT NULL
 ORDER BY amount DESC, transaction_id LIMIT 20
@@ -106,7 +106,7 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_PRODUCTS_BY_REVENUE_SQL = f"""
-WITH {CURRENT_TRANSACTIONS_SQL},
+WITH {CURRENT_TRANSACTIONS_CTE},
 rev AS (SELECT product_id, CAST(sum(CAST(amount AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS revenue
         FROM current_tx WHERE amount IS NOT NULL GROUP BY product_id),
 ranked AS (
@@ -138,7 +138,7 @@ def product_location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRODUCT_LOCATION_COUNTS_SQL = f"""
-WITH {CURRENT_TRANSACTIONS_SQL},
+WITH {CURRENT_TRANSACTIONS_CTE},
 s AS (SELECT user_id, nullif(upper(trim(location_id)), '') AS location FROM shoppers)
 SELECT t.product_id, count(*) AS transactions, count(DISTINCT s.location) AS locations,
        count(*) FILTER (WHERE s.user_id IS NULL) AS unmatched
@@ -158,7 +158,7 @@ def revenue_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REVENUE_BY_CATEGORY_MONTH_SQL = f"""
-WITH {CURRENT_TRANSACTIONS_SQL}
+WITH {CURRENT_TRANSACTIONS_CTE}
 SELECT lower(trim(p.category)) AS category,
        CAST(date_trunc('month', CAST(timezone('UTC', t.ts) AS DATE)) AS DATE) AS month,
        CAST(sum(CAST(t.amount AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS revenue,
@@ -178,7 +178,7 @@ def daily_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_SALES_TOTALS_SQL = f"""
-WITH {CURRENT_TRANSACTIONS_SQL}
+WITH {CURRENT_TRANSACTIONS_CTE}
 SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS rows,
        CAST(coalesce(sum(CAST(amount AS DECIMAL(38,2))), 0) AS DECIMAL(38,2)) AS total,
        avg(amount) AS mean
@@ -206,7 +206,7 @@ def shopper_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SHOPPER_LIFETIME_VALUE_SQL = f"""
-WITH {CURRENT_TRANSACTIONS_SQL}
+WITH {CURRENT_TRANSACTIONS_CTE}
 SELECT t.user_id, s.age, upper(trim(s.location_id)) AS location_id,
        count(*) FILTER (WHERE t.quantity > 0) AS purchases,
        count(*) FILTER (WHERE t.quantity < 0) AS returns,
@@ -226,7 +226,7 @@ def remove_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REMOVE_AMOUNT_OUTLIERS_SQL = f"""
-WITH {CURRENT_TRANSACTIONS_SQL},
+WITH {CURRENT_TRANSACTIONS_CTE},
 c AS (SELECT * FROM current_tx WHERE amount IS NOT NULL),
 s AS (SELECT avg(amount) AS m, stddev_pop(amount) AS sd FROM c)
 SELECT c.transaction_id, c.user_id, c.product_id, c.quantity, c.amount, c.ts, c.ingested_at
@@ -245,7 +245,7 @@ def amount_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AMOUNT_SUMMARY_STATS_SQL = f"""
-WITH {CURRENT_TRANSACTIONS_SQL}
+WITH {CURRENT_TRANSACTIONS_CTE}
 SELECT lower(trim(p.category)) AS category, count(t.amount) AS n, avg(t.amount) AS mean,
        var_pop(t.amount) AS var_pop, stddev_pop(t.amount) AS stddev_pop,
        min(t.amount) AS min_amount, max(t.amount) AS max_amount
@@ -263,7 +263,7 @@ def user_purchase_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USER_PURCHASE_INDEX_SQL = f"""
-WITH {CURRENT_TRANSACTIONS_SQL}
+WITH {CURRENT_TRANSACTIONS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY ts, transaction_id) - 1 AS BIGINT) AS idx, transaction_id, ts FROM current_tx
 """
 
@@ -290,13 +290,12 @@ def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
               .select("user_id", "ts", "transaction_id", F.col("category").alias("state")))
     pairs = adjacent_pairs(states, "user_id", ["ts", "transaction_id"], "state", "from_state", "to_state")
     counts = pairs.groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("count"))
-    from pyspark.sql.window import Window
     total = F.sum("count").over(Window.partitionBy("from_state"))
     return counts.select("from_state", "to_state", "count", (F.col("count") / total).alias("probability"))
 
 
 CATEGORY_TRANSITIONS_SQL = f"""
-WITH {CURRENT_TRANSACTIONS_SQL},
+WITH {CURRENT_TRANSACTIONS_CTE},
 s AS (SELECT t.user_id, t.ts, t.transaction_id, lower(trim(p.category)) AS state
       FROM current_tx t JOIN products p USING (product_id)
       WHERE t.quantity > 0 AND p.category IS NOT NULL),
@@ -372,7 +371,7 @@ def write_partitioned_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WRITE_PARTITIONED_BY_MONTH_SQL = f"""
-WITH {CURRENT_TRANSACTIONS_SQL}
+WITH {CURRENT_TRANSACTIONS_CTE}
 SELECT *, CAST(year(timezone('UTC', ts)) AS INTEGER) AS year, CAST(month(timezone('UTC', ts)) AS INTEGER) AS month
 FROM current_tx WHERE year(timezone('UTC', ts)) = 2025 AND month(timezone('UTC', ts)) = 3
 """

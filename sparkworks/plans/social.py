@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sparkworks.operators import graph
 from sparkworks.sources.tables import clean_location, read_table
 
-UNDIRECTED_SQL = """
+UNDIRECTED_CTE = """
 und AS (SELECT DISTINCT least(src_id, dst_id) AS a, greatest(src_id, dst_id) AS b FROM follows WHERE src_id <> dst_id)"""
 
 
@@ -41,7 +41,7 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GRAPH_SUMMARY_SQL = f"""
-WITH {UNDIRECTED_SQL}
+WITH {UNDIRECTED_CTE}
 SELECT (SELECT count(*) FROM (SELECT user_id FROM shoppers UNION SELECT src_id FROM follows UNION SELECT dst_id FROM follows)) AS vertices,
        (SELECT count(*) FROM follows) AS edges,
        (SELECT count(*) FROM (SELECT DISTINCT src_id, dst_id FROM follows)) AS distinct_edges,
@@ -74,7 +74,7 @@ def triangle_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRIANGLE_LIST_SQL = f"""
-WITH {UNDIRECTED_SQL}
+WITH {UNDIRECTED_CTE}
 SELECT e1.a AS v1, e1.b AS v2, e2.b AS v3
 FROM und e1 JOIN und e2 ON e1.a = e2.a AND e1.b < e2.b JOIN und e3 ON e3.a = e1.b AND e3.b = e2.b
 """
@@ -95,7 +95,7 @@ def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRIANGLE_COUNT_SQL = f"""
-WITH {UNDIRECTED_SQL},
+WITH {UNDIRECTED_CTE},
 t AS (SELECT e1.a AS v1, e1.b AS v2, e2.b AS v3
       FROM und e1 JOIN und e2 ON e1.a = e2.a AND e1.b < e2.b JOIN und e3 ON e3.a = e1.b AND e3.b = e2.b),
 tv AS (SELECT v, count(*) AS n FROM (SELECT v1 AS v FROM t UNION ALL SELECT v2 FROM t UNION ALL SELECT v3 FROM t) GROUP BY v),
@@ -114,7 +114,7 @@ def common_friends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COMMON_FRIENDS_SQL = f"""
-WITH {UNDIRECTED_SQL},
+WITH {UNDIRECTED_CTE},
 adj AS (SELECT a AS u, b AS v FROM und UNION ALL SELECT b, a FROM und),
 c AS (SELECT e.a, e.b, list_sort(list(x.v)) AS common
       FROM und e JOIN adj x ON x.u = e.a JOIN adj y ON y.u = e.b AND y.v = x.v GROUP BY e.a, e.b)
@@ -129,7 +129,7 @@ def recommend_friends(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 
 
 RECOMMEND_FRIENDS_SQL = f"""
-WITH {UNDIRECTED_SQL},
+WITH {UNDIRECTED_CTE},
 adj AS (SELECT a AS u, b AS v FROM und UNION ALL SELECT b, a FROM und),
 m AS (SELECT x.v AS u, y.v AS cand, count(*) AS mutual FROM adj x JOIN adj y ON x.u = y.u AND x.v <> y.v GROUP BY 1, 2),
 c AS (SELECT m.* FROM m WHERE NOT EXISTS (SELECT 1 FROM adj WHERE adj.u = m.u AND adj.v = m.cand))
@@ -164,7 +164,7 @@ def edge_common_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EDGE_COMMON_FEATURES_SQL = f"""
-WITH {UNDIRECTED_SQL},
+WITH {UNDIRECTED_CTE},
 f AS (SELECT user_id, CASE WHEN nullif(trim(location_id), '') IS NOT NULL THEN 1 ELSE 0 END AS f1,
              CASE WHEN age IS NOT NULL THEN 1 ELSE 0 END AS f2, CASE WHEN age >= 30 THEN 1 ELSE 0 END AS f3 FROM shoppers)
 SELECT CAST(coalesce(x.f1, 0) * coalesce(y.f1, 0) + coalesce(x.f2, 0) * coalesce(y.f2, 0) + coalesce(x.f3, 0) * coalesce(y.f3, 0) AS INTEGER) AS weight,

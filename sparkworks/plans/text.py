@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sparkworks.operators.relational import top_n_per_group, with_row_index
+from sparkworks.operators.relational import with_row_index
 from sparkworks.operators.text import (NON_WHITESPACE_CHAR, body_of, code_points, explode_tokens,
                                        neighbour_pairs, tokens)
 from sparkworks.session import work_path
@@ -23,7 +23,7 @@ from sparkworks.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 # DuckDB text: each post once, its body, and its words.
-POST_WORDS_SQL = """
+POST_WORDS_CTE = """
 p AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY text) = 1),
 b AS (SELECT post_id, topic, split, CASE WHEN strpos(text, chr(10) || chr(10)) > 0
                             THEN substr(text, strpos(text, chr(10) || chr(10)) + 2) ELSE '' END AS body FROM p),
@@ -53,7 +53,7 @@ def sorted_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SORTED_WORD_COUNT_SQL = f"""
-WITH {POST_WORDS_SQL}
+WITH {POST_WORDS_CTE}
 SELECT row_number() OVER (ORDER BY count(*) DESC, word) AS rank, word, count(*) AS count FROM w GROUP BY word
 """
 
@@ -66,7 +66,7 @@ def word_count_min_length(spark: SparkSession, data_dir: str, n: int = 3) -> Dat
 
 
 WORD_COUNT_MIN_LENGTH_SQL = f"""
-WITH {POST_WORDS_SQL},
+WITH {POST_WORDS_CTE},
 s AS (SELECT regexp_replace(word, '[,.;]$', '') AS word FROM w)
 SELECT word, count(*) AS count FROM s WHERE length(word) >= 3 GROUP BY word
 """
@@ -81,7 +81,7 @@ def doc_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DOC_WORD_COUNT_SQL = f"""
-WITH {POST_WORDS_SQL}
+WITH {POST_WORDS_CTE}
 SELECT post_id, word, count(*) AS count,
        CAST(row_number() OVER (PARTITION BY post_id ORDER BY count(*) DESC, word) AS INTEGER) AS rank
 FROM w GROUP BY post_id, word

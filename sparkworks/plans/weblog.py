@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from sparkworks.session import work_path
 from sparkworks.sources.tables import read_table
 from sparkworks.sources.weblog import COMBINED_LOG_PATTERN, PARSED_COLUMNS, parse_lines, parsed_requests
 
+log = logging.getLogger(__name__)
+
 # DuckDB text of the same parse, for checking the Spark jobs.
-PARSED_WEBLOG_SQL = f"""
+PARSED_WEBLOG_CTE = f"""
 m AS (
   SELECT source, line,
          regexp_matches(line, '{COMBINED_LOG_PATTERN}') AS ok,
@@ -49,7 +53,7 @@ def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col("kind") == "request").select(*PARSED_COLUMNS)
 
 
-PARSE_ACCESS_LOG_SQL = f"WITH {PARSED_WEBLOG_SQL} SELECT * FROM requests"
+PARSE_ACCESS_LOG_SQL = f"WITH {PARSED_WEBLOG_CTE} SELECT * FROM requests"
 
 
 def log_query_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +70,7 @@ def log_query_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOG_QUERY_STATS_SQL = f"""
-WITH {PARSED_WEBLOG_SQL}
+WITH {PARSED_WEBLOG_CTE}
 SELECT CASE WHEN "user" IS NULL THEN NULL ELSE ip END AS ip, "user",
        CASE WHEN "user" IS NULL THEN NULL ELSE query END AS query,
        count(*) AS requests, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS bytes
@@ -86,7 +90,7 @@ def status_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STATUS_BY_HOUR_SQL = f"""
-WITH {PARSED_WEBLOG_SQL}
+WITH {PARSED_WEBLOG_CTE}
 SELECT source, date_trunc('hour', ts) AS hour, count(*) AS requests,
        count(*) FILTER (WHERE status >= 500) AS errors, count(*) FILTER (WHERE status = 404) AS not_found,
        CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes, count(DISTINCT ip) AS distinct_ips
@@ -100,21 +104,27 @@ def mean_bytes_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.groupBy("source").agg(F.count(F.lit(1)).alias("lines"), F.avg("bytes").alias("mean_bytes"))
 
 
-MEAN_BYTES_PER_FILE_SQL = f"WITH {PARSED_WEBLOG_SQL} SELECT source, count(*) AS lines, avg(bytes) AS mean_bytes FROM requests GROUP BY source"
+MEAN_BYTES_PER_FILE_SQL = f"WITH {PARSED_WEBLOG_CTE} SELECT source, count(*) AS lines, avg(bytes) AS mean_bytes FROM requests GROUP BY source"
 
 
 def load_log_with_error_budget(spark: SparkSession, data_dir: str, ratio: float = 0.1) -> DataFrame:
     """Bytes and requests per status, published only if bad lines stay under ``ratio`` of good ones.
 
-    The good/bad counts are one aggregate; the per-status result is written
-    to the shared folder only when the budget holds, and the returned frame is
-    empty otherwise.
+    One scan of the log aggregates per (valid, status); that small table is
+    materialised in the shared folder, the good and bad line counts are read
+    from it, and the per-status result is published only when the budget holds.
+    The returned frame is empty otherwise.
     """
     parsed = parse_lines(_weblog(spark, data_dir)).select("_valid", "status", "bytes")
-    counts = parsed.agg(F.count_if("_valid").alias("good"), F.count_if(~F.col("_valid")).alias("bad")).first()
-    per_status = (parsed.where("_valid").groupBy("status")
-                  .agg(F.count(F.lit(1)).alias("requests"),
-                       F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes")))
+    summary_path = work_path(spark, "log-budget")
+    (parsed.groupBy("_valid", "status")
+     .agg(F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"))
+     .write.mode("error").parquet(summary_path))
+    summary = spark.read.parquet(summary_path)
+    counts = summary.agg(F.coalesce(F.sum(F.when(F.col("_valid"), F.col("requests"))), F.lit(0)).alias("good"),
+                         F.coalesce(F.sum(F.when(~F.col("_valid"), F.col("requests"))), F.lit(0)).alias("bad")).first()
+    log.info("access log: %d good lines, %d bad lines", counts["good"], counts["bad"])
+    per_status = summary.where("_valid").select("status", "requests", "bytes")
     if counts["bad"] < ratio * counts["good"]:
         path = work_path(spark, "status-bytes")
         per_status.write.mode("error").parquet(path)
@@ -123,7 +133,7 @@ def load_log_with_error_budget(spark: SparkSession, data_dir: str, ratio: float
 
 
 LOAD_LOG_WITH_ERROR_BUDGET_SQL = f"""
-WITH {PARSED_WEBLOG_SQL},
+WITH {PARSED_WEBLOG_CTE},
 c AS (SELECT count(*) FILTER (WHERE ok AND try_strptime(f.raw, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL) AS good,
              count(*) AS total FROM m)
 SELECT status, count(*) AS requests, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
@@ -189,7 +199,7 @@ def query_terms_udtf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUERY_TERMS_UDTF_SQL = f"""
-WITH {PARSED_WEBLOG_SQL},
+WITH {PARSED_WEBLOG_CTE},
 q AS (SELECT ip, ts, list_filter(string_split(query, ' '), lambda x: x <> '') AS terms FROM requests WHERE query IS NOT NULL)
 SELECT ip, ts, CAST(i - 1 AS INTEGER) AS pos, terms[i] AS term FROM q, range(1, len(terms) + 1) AS r(i)
 """
