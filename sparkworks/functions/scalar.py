@@ -70,3 +70,14 @@ def scale_elements(features: Column, weights: list[float]) -> Column:
     """Element-wise product of an array with a fixed weight vector."""
     w = F.array(*[F.lit(float(x)) for x in weights])
     return F.zip_with(features, w, lambda x, y: x * y)
+
+
+def json_map_columns(json_text: Column, key: str) -> list[Column]:
+    """Parse a JSON object into a string map, test for ``key``, list its entries, serialise it back."""
+    m = F.from_json(json_text, "map<string,string>")
+    return [
+        m.alias("attributes"),
+        F.when(m.isNotNull(), F.map_contains_key(m, key)).alias("has_key"),
+        F.array_sort(F.map_entries(m)).alias("entries"),
+        F.to_json(m).alias("json"),
+    ]

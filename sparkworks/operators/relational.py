@@ -146,3 +146,11 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return (df.withColumn("_one", F.lit(1))
             .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one", "left")
             .drop("_one"))
+
+
+def upsert_by_key(base: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``updates`` replace base rows with the same key; other base rows stay.
+
+    ``updates`` must be unique by key (reduce it to one row per key first).
+    """
+    return base.join(updates.select(*keys), keys, "left_anti").unionByName(updates)

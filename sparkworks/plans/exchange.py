@@ -244,3 +244,37 @@ SELECT 'vertex', id, CAST(NULL AS BIGINT) FROM (SELECT src_id AS id FROM follows
 def labeled_point_text(lines: DataFrame) -> DataFrame:
     """Parse 'y,x1 x2 ...' lines into label and feature array."""
     return formats.parse_labeled_points(lines)
+
+
+def product_attribute_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product attributes as JSON objects (null fields omitted), parsed back as maps and queried."""
+    from sparkworks.functions.scalar import json_map_columns
+    products = read_table(spark, data_dir, "products", ["product_id", "category", "brand"])
+    as_json = products.select("product_id", F.to_json(F.struct("category", "brand")).alias("doc"))
+    return as_json.select("product_id", *json_map_columns(F.col("doc"), "brand")[1:])
+
+
+PRODUCT_ATTRIBUTE_MAPS_SQL = """
+SELECT product_id, brand IS NOT NULL AS has_key,
+       list_sort(list_filter([['brand', brand], ['category', category]], lambda e: e[2] IS NOT NULL)) AS entries,
+       CASE WHEN category IS NULL AND brand IS NULL THEN '{}'
+            WHEN brand IS NULL THEN '{"category":' || to_json(category) || '}'
+            WHEN category IS NULL THEN '{"brand":' || to_json(brand) || '}'
+            ELSE '{"category":' || to_json(category) || ',"brand":' || to_json(brand) || '}' END AS json
+FROM products
+"""
+
+
+def shoppers_delimited_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shoppers as '|'-delimited text without quoting, parsed back positionally (fields trimmed, typed)."""
+    shoppers = read_table(spark, data_dir, "shoppers", ["user_id", "handle", "age", "location_id"])
+    path = work_path(spark, "shoppers-delimited")
+    line = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in shoppers.columns])
+    shoppers.select(line.alias("value")).write.mode("error").text(path)
+    return formats.parse_delimited(spark.read.text(path), "\\|",
+                                   "user_id bigint, handle string, age int, location_id string")
+
+
+SHOPPERS_DELIMITED_ROUNDTRIP_SQL = """
+SELECT user_id, nullif(trim(handle), '') AS handle, age, nullif(trim(location_id), '') AS location_id FROM shoppers
+"""

@@ -276,3 +276,31 @@ def libsvm_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LIBSVM_ROUNDTRIP_SQL = "SELECT CAST(flag AS DOUBLE) AS label, features FROM points WHERE features IS NOT NULL"
+
+
+def points_qr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tall-skinny QR of the feature matrix: R (8 rows) and the distributed Q, row ids kept.
+
+    R comes from MLlib's tall-skinny QR (per-partition factorisations merged
+    up a tree); Q = A R^-1 is a row-wise product computed where each point is.
+    """
+    rows = _matrix_rows(spark, data_dir, ["point_id", "features"])
+    r = linalg.tall_skinny_r(rows, "features")
+    r_rows = spark.createDataFrame([("r", i, [float(x) for x in r[i]]) for i in range(r.shape[0])],
+                                   "kind string, row bigint, values array<double>")
+    q_rows = rows.select(F.lit("q").alias("kind"), F.col("point_id").alias("row"),
+                         linalg.times_matrix(F.col("features"), np.linalg.inv(r)).alias("values"))
+    return r_rows.unionByName(q_rows)
+
+
+def points_coordinate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature matrix in coordinate form: (point_id, dimension, value) for non-zero cells."""
+    rows = _matrix_rows(spark, data_dir, ["point_id", "features"])
+    return linalg.matrix_entries(rows, "point_id", "features").select(
+        F.col("i").alias("point_id"), F.col("j").alias("dim"), "value")
+
+
+POINTS_COORDINATE_ENTRIES_SQL = f"""
+WITH {POINT_CELLS_CTE}
+SELECT point_id, dim, x AS value FROM cells WHERE x <> 0
+"""

@@ -210,3 +210,27 @@ def cluster_exemplars(spark: SparkSession, data_dir: str, k: int = 2, n: int = 5
     return members.join(best, "user_id").select(
         "cluster", F.col("member_rank").cast("int").alias("member_rank"), "user_id", "distance",
         F.col("product_rank").cast("int").alias("product_rank"), "product_id", "rating")
+
+
+def ratings_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2025-07-01") -> DataFrame:
+    """Merge later ratings into an earlier snapshot by (user, product): the classic keyed upsert.
+
+    The snapshot holds the current rating of every pair as of ``cutoff``; the
+    update batch holds the current rating of every pair re-rated since.  After
+    the upsert the table equals the current ratings over all rows.
+    """
+    from sparkworks.operators.relational import upsert_by_key
+    from sparkworks.sources.tables import latest_per_key
+    ratings = read_table(spark, data_dir, "ratings", RATING_COLUMNS)
+    order = [F.col("rated_at").desc(), F.col("rating").desc_nulls_last()]
+    before = latest_per_key(ratings.where(F.col("rated_at") < F.lit(cutoff).cast("timestamp")),
+                            ["user_id", "product_id"], order)
+    after = latest_per_key(ratings.where(F.col("rated_at") >= F.lit(cutoff).cast("timestamp")),
+                           ["user_id", "product_id"], order)
+    return upsert_by_key(before, after, ["user_id", "product_id"]).select(*RATING_COLUMNS)
+
+
+RATINGS_UPSERT_SQL = """
+SELECT user_id, product_id, rating, rated_at FROM ratings
+QUALIFY row_number() OVER (PARTITION BY user_id, product_id ORDER BY rated_at DESC, rating DESC NULLS LAST) = 1
+"""
