@@ -9,7 +9,7 @@ a celebrity with a huge degree has few out-edges and generates few wedges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -143,10 +143,10 @@ def pagerank(edges: DataFrame, tol: float = 1e-4, max_iter: int = 200, damping:
     """Unnormalised PageRank: r(v) = (1 - d) + d * sum over u -> v of r(u) / outdeg(u), from r = 1.
 
     Each round joins the cached weighted edges with the current ranks and sums
-    per destination; the new rank table is checkpointed to the shared
-    checkpoint folder, so the plan does not grow with the number of rounds,
-    and the largest change is collected as an observed metric of the same
-    job.  Stops when no rank moves by more than ``tol``.
+    per destination; the new rank table, with the previous rank beside it, is
+    checkpointed to the shared checkpoint folder, so the plan does not grow
+    with the number of rounds, and the largest change is read from it.
+    Stops when no rank moves by more than ``tol``.
     """
     spark = edges.sparkSession
     from sparkworks.session import shared_root
@@ -164,13 +164,11 @@ def pagerank(edges: DataFrame, tol: float = 1e-4, max_iter: int = 200, damping:
         by_src = ranks.select(F.col("v").alias("src"), "r").repartition(parts, "src")
         contrib = (weighted.join(by_src, "src")
                    .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("_w")).alias("_s")))
-        change = Observation()
         new = (ranks.withColumnRenamed("r", "_old").join(contrib, "v", "left")
                .select("v", (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("_s", F.lit(0.0))).alias("r"), "_old")
-               .observe(change, F.max(F.abs(F.col("r") - F.col("_old"))).alias("delta"))
                .checkpoint())
-        # The largest change is observed while the checkpoint is written: one job per round.
-        delta = change.get["delta"]
+        # The largest change is read from the checkpointed round (a scan of one small table).
+        delta = new.agg(F.max(F.abs(F.col("r") - F.col("_old")))).first()[0]
         ranks = new.select("v", "r")
         if delta is None or delta <= tol:
             break

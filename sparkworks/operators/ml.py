@@ -27,6 +27,16 @@ from sparkworks.operators.linalg import times_matrix
 log = logging.getLogger(__name__)
 
 
+def regression_error(df: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
+    """Mean squared error of predictions (one aggregate)."""
+    return df.agg(F.avg((F.col(label) - F.col(prediction)) ** 2)).first()[0]
+
+
+def classification_accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
+    """Share of rows whose prediction equals the label (one aggregate)."""
+    return df.agg(F.avg((F.col(label) == F.col(prediction)).cast("double"))).first()[0]
+
+
 def with_vector(df: DataFrame, array_col: str = "features", name: str = "fv") -> DataFrame:
     return df.withColumn(name, array_to_vector(F.col(array_col)))
 

@@ -6,12 +6,16 @@ A user may rate a product several times; the *current* rating of a
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.operators.relational import attach_one_row, top_n_per_group, with_row_index
 from sparkworks.sources.tables import current_ratings, read_table
 
+log = logging.getLogger(__name__)
+
 RATING_COLUMNS = ["user_id", "product_id", "rating", "rated_at"]
 
 CURRENT_RATINGS_CTE = """
@@ -170,9 +174,12 @@ FROM sc QUALIFY rank <= 30
 
 def als_rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-10 matrix factorisation of current ratings; every training pair predicted back."""
+    from sparkworks.operators.ml import regression_error
     from sparkworks.operators.recommend import als_fit_predict
     cur = current_ratings(spark, data_dir).select("user_id", "product_id", "rating")
-    return als_fit_predict(cur)
+    scored = als_fit_predict(cur).cache()
+    log.info("als_rating_error training mean squared error %.4f", regression_error(scored, "rating"))
+    return scored
 
 
 def als_recommend(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
