@@ -263,3 +263,55 @@ def ordinary_least_squares(points: DataFrame) -> tuple[list[float], float, DataF
 
 def project_rows(df: DataFrame, vec: str, matrix: np.ndarray) -> DataFrame:
     return df.withColumn("_proj", times_matrix(F.col(vec), matrix))
+
+
+
+def multinomial_naive_bayes(train: DataFrame, test: DataFrame, doc: str, label: str, words: str,
+                            smoothing: float = 1.0, smoothed_prior: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Multinomial naive Bayes built from distributed aggregates and joins.
+
+    Model: per class the log prior log(n_c / N) (or log((n_c + a) / (N + K a))
+    with ``smoothed_prior``) and, per training word, the log likelihood
+    log((count(c, w) + a) / (total(c) + a V)) with V the training vocabulary.
+    A document's score for class c is
+    prior(c) - L log(total(c) + a V) + L log(a) + sum over its words seen in c of
+    count(w) (log(count(c, w) + a) - log(a)), with L the number of its word
+    occurrences inside the vocabulary (unseen words are ignored).  Only
+    (class, word) pairs that occur in training are joined, so the work follows
+    the sparse counts; the best class wins, ties to the smaller name.
+    Returns (predictions with ``doc``, ``label``, ``predicted``; the per-class table).
+    """
+    from sparkworks.operators.relational import attach_one_row, top_n_per_group
+    a = float(smoothing)
+    counts = (train.select(label, F.explode(words).alias("_w")).groupBy(label, "_w")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    vocab = counts.select("_w").distinct()
+    sizes = attach_one_row(vocab.agg(F.count(F.lit(1)).alias("_v")),
+                           train.agg(F.count(F.lit(1)).alias("_N"), F.count_distinct(label).alias("_K")))
+    docs = train.groupBy(label).agg(F.count(F.lit(1)).alias("_d"))
+    totals = counts.groupBy(label).agg(F.sum("_n").alias("_t"))
+    prior = (F.log((F.col("_d") + a) / (F.col("_N") + F.col("_K") * a)) if smoothed_prior
+             else F.log(F.col("_d") / F.col("_N")))
+    classes = attach_one_row(docs.join(totals, label, "left"), sizes).select(
+        label, prior.alias("log_prior"),
+        F.log(F.coalesce("_t", F.lit(0)) + a * F.col("_v")).alias("log_norm"))
+    # Test word counts restricted to the training vocabulary.
+    test_counts = (test.select(doc, F.explode(words).alias("_w")).join(vocab, "_w", "left_semi")
+                   .groupBy(doc, "_w").agg(F.count(F.lit(1)).alias("_c")))
+    lengths = test_counts.groupBy(doc).agg(F.sum("_c").alias("_L"))
+    seen = (test_counts.join(counts, "_w")
+            .groupBy(doc, label).agg(F.sum(F.col("_c") * (F.log(F.col("_n") + a) - F.log(F.lit(a)))).alias("_s")))
+    # Every test document is scored against every class: the class table is a
+    # handful of rows, attached to each document as one broadcast array.
+    class_list = classes.agg(F.collect_list(F.struct(label, "log_prior", "log_norm")).alias("_classes"))
+    per_doc = (attach_one_row(test.select(doc).distinct(), class_list)
+               .select(doc, F.explode("_classes").alias("_k")).select(doc, "_k.*")
+               .join(lengths, doc, "left").join(seen, [doc, label], "left"))
+    length = F.coalesce("_L", F.lit(0))
+    score = (F.col("log_prior") - length * F.col("log_norm") + length * F.log(F.lit(a))
+             + F.coalesce("_s", F.lit(0.0)))
+    best = top_n_per_group(per_doc.withColumn("_score", score), [doc],
+                           [F.col("_score").desc(), F.col(label).asc()], 1, "_r")
+    truth = test.select(doc, label)
+    predictions = best.select(doc, F.col(label).alias("predicted")).join(truth, doc).select(doc, label, "predicted")
+    return predictions, classes

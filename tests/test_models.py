@@ -100,3 +100,13 @@ def test_word2vec_similarities_descend(spark, sf001):
     assert len(rows) == 40
     sims = [r["similarity"] for r in rows]
     assert all(-1 <= s <= 1 for s in sims) and all(a >= b for a, b in zip(sims, sims[1:]))
+
+
+def test_naive_bayes_job_equals_the_explicit_formula(spark, sf001):
+    from sparkworks.operators.ml import multinomial_naive_bayes
+    from sparkworks.operators.text import tokens
+    bodies = text.post_bodies(spark, sf001).select("post_id", "topic", "split", tokens(F.lower("body")).alias("words"))
+    explicit, _ = multinomial_naive_bayes(bodies.where("split = 'train'"), bodies.where("split = 'test'"),
+                                          "post_id", "topic", "words")
+    job = text.topic_naive_bayes(spark, sf001)
+    assert sorted(tuple(r) for r in explicit.collect()) == sorted(tuple(r) for r in job.collect())
