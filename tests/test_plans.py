@@ -30,3 +30,21 @@ def test_results_do_not_depend_on_partitions(spark, sf001):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     b = retail.shopper_lifetime_value(spark, sf001).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_global_top_n_is_pre_limited_before_the_single_task(spark, sf001):
+    df = retail.top_products_by_revenue(spark, sf001)
+    df.collect()
+    plan = _plan(df)
+    assert "WindowGroupLimit" in plan
+
+
+def test_current_versions_are_pre_limited_per_map_task(spark, sf001):
+    plan = _plan(retail.purchase_summary(spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_dimension_join_is_broadcast_by_size(spark, sf001):
+    df = retail.revenue_by_category_month(spark, sf001)
+    df.collect()
+    assert "BroadcastHashJoin" in _plan(df)
