@@ -31,6 +31,12 @@ def write_sorted(df: DataFrame, order, path: str, partitions: int | None = None)
     df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).write.mode("error").parquet(path)
 
 
+def file_order(col: str) -> list[Column]:
+    """Sort keys for Spark's output file names 'part-<partition>-<id>-c<part>.<ext>'."""
+    return [F.regexp_extract(F.col(col), r"^part-(\d+)", 1).try_cast("long"),
+            F.regexp_extract(F.col(col), r"-c(\d+)\.", 1).try_cast("long"), F.col(col)]
+
+
 def read_sorted_with_index(spark, path: str, name: str = "idx") -> DataFrame:
     """Read files written by :func:`write_sorted` with a gap-free 0-based index.
 
@@ -43,10 +49,12 @@ def read_sorted_with_index(spark, path: str, name: str = "idx") -> DataFrame:
     located = stored.select("*", F.col("_metadata.file_name").alias("_file"),
                             F.col("_metadata.row_index").alias("_row"))
     per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per file: a window over this small table is cheap.
+    # One row per file: a window over this small table is cheap.  Files are
+    # ordered by their numeric partition and part numbers, which keeps the
+    # order right past 99999 partitions, where the names stop sorting as text.
     offsets = per_file.select(
         "_file",
-        (F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)))
+        (F.sum("_n").over(Window.orderBy(*file_order("_file")).rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset")).fillna(0, ["_offset"])
     return (located.join(F.broadcast(offsets), "_file")
             .select((F.col("_offset") + F.col("_row")).cast("bigint").alias(name), *data_cols))
@@ -154,3 +162,15 @@ def upsert_by_key(base: DataFrame, updates: DataFrame, keys: list[str]) -> DataF
     ``updates`` must be unique by key (reduce it to one row per key first).
     """
     return base.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+
+
+def sorted_within_keys(df: DataFrame, keys: list[str], order, partitions: int | None = None) -> DataFrame:
+    """Long-form secondary sort: rows range-partitioned by (keys, order) and sorted in each partition.
+
+    Each key's values come out contiguous and in order without gathering a
+    key into one array, so a key with billions of values streams through
+    several tasks; read the partitions in order (or write them) to consume.
+    """
+    cols = [*(F.col(k) for k in keys), *_as_columns(order)]
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)

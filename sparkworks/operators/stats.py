@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sparkworks.functions.distributions import chi_square_upper_p, student_t_two_sided_p
-from sparkworks.operators.relational import attach_one_row, write_sorted
+from sparkworks.operators.relational import attach_one_row, file_order, write_sorted
 from sparkworks.session import work_path
 
 
@@ -38,7 +38,8 @@ def cumulative_counts(df: DataFrame, order: list[str], count_col: str, name: str
                             F.col("_metadata.row_index").alias("_row"))
     per_file = located.groupBy("_file").agg(F.sum(count_col).alias("_t"))
     offsets = per_file.select(
-        "_file", F.coalesce(F.sum("_t").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
+        "_file", F.coalesce(F.sum("_t").over(Window.orderBy(*file_order("_file"))
+                                          .rowsBetween(Window.unboundedPreceding, -1)),
                             F.lit(0)).alias("_offset"))
     inside = F.sum(count_col).over(Window.partitionBy("_file").orderBy("_row")
                                    .rowsBetween(Window.unboundedPreceding, 0))

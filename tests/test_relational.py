@@ -80,3 +80,12 @@ def test_outliers_strict_population_bound(spark):
     mean = sum(values) / len(values)
     sd = math.sqrt(sum((v - mean) ** 2 for v in values) / len(values))
     assert sorted(kept) == sorted(v for v in values if abs(v - mean) < 3 * sd)
+
+
+def test_sorted_within_keys_orders_each_partition(spark):
+    from sparkworks.operators.relational import sorted_within_keys
+    rows = [(k % 3, (k * 7) % 11) for k in range(60)]
+    df = spark.createDataFrame(rows, "k int, v int")
+    parts = sorted_within_keys(df, ["k"], ["v"], partitions=4).rdd.glom().collect()
+    flat = [(r["k"], r["v"]) for p in parts for r in p]
+    assert flat == sorted(rows)
