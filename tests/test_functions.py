@@ -10,7 +10,7 @@ from sparkworks.operators.relational import upsert_by_key
 from sparkworks.operators.sampling import random_table
 
 
-def test_vincenty_reference_distance():
+def test_vincenty_known_distance():
     # Flinders Peak to Buninyong, the classic check value of the inverse formula.
     d = vincenty_metres([-37.95103341666667], [144.42486788888888], [-37.65282113888889], [143.92649552777777])
     assert abs(d[0] - 54972.271) < 0.01
