@@ -50,7 +50,9 @@ def item_based_scores(sims: DataFrame, prefs: DataFrame, rated: DataFrame, neigh
                .select("user_id", F.col("j").alias("product_id"), (F.col("s") * F.col("rating")).alias("_c")))
     unseen = contrib.join(rated.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
     scores = unseen.groupBy("user_id", "product_id").agg(F.sum("_c").alias("score"))
-    top = top_n_per_group(scores, ["user_id"], [F.col("score").desc(), F.col("product_id").asc()], n)
+    # Scores are sums of products in no fixed order; rounding the ranking key
+    # to 9 decimals lets mathematically equal scores tie (then the smaller id wins).
+    top = top_n_per_group(scores, ["user_id"], [F.round("score", 9).desc(), F.col("product_id").asc()], n)
     return top.select("user_id", F.col("rank").cast("int").alias("rank"), "product_id", "score")
 
 

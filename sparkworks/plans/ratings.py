@@ -149,7 +149,9 @@ def item_recommend(spark: SparkSession, data_dir: str, neighbours: int = 20, n:
     cur = current_ratings(spark, data_dir)
     prefs = cur.where("rating >= 4").select("user_id", "product_id", "rating")
     sims = cooccurrence_similarity(prefs.select("user_id", "product_id"), "user_id", "product_id")
-    return item_based_scores(sims, prefs, cur.select("user_id", "product_id"), neighbours, n)
+    # Any rating row of a pair, whatever its value, marks the product as already rated.
+    rated = read_table(spark, data_dir, "ratings", ["user_id", "product_id"]).distinct()
+    return item_based_scores(sims, prefs, rated, neighbours, n)
 
 
 ITEM_RECOMMEND_SQL = f"""
@@ -164,9 +166,9 @@ both_dir AS (SELECT product_a AS i, product_b AS j, s FROM sim UNION ALL SELECT
 nb AS (SELECT * FROM both_dir QUALIFY row_number() OVER (PARTITION BY i ORDER BY s DESC, j) <= 20),
 sc AS (SELECT p.user_id, nb.j AS product_id, sum(nb.s * p.rating) AS score
        FROM p JOIN nb ON p.product_id = nb.i
-       WHERE NOT EXISTS (SELECT 1 FROM cur r WHERE r.user_id = p.user_id AND r.product_id = nb.j)
+       WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = p.user_id AND r.product_id = nb.j)
        GROUP BY 1, 2)
-SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS INTEGER) AS rank,
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, product_id) AS INTEGER) AS rank,
        product_id, score
 FROM sc QUALIFY rank <= 30
 """
