@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sparkworks.operators.linalg import times_matrix
 
 log = logging.getLogger(__name__)
 
@@ -261,11 +260,6 @@ def ordinary_least_squares(points: DataFrame) -> tuple[list[float], float, DataF
     return list(model.coefficients.toArray()), float(model.intercept), preds
 
 
-def project_rows(df: DataFrame, vec: str, matrix: np.ndarray) -> DataFrame:
-    return df.withColumn("_proj", times_matrix(F.col(vec), matrix))
-
-
-
 def multinomial_naive_bayes(train: DataFrame, test: DataFrame, doc: str, label: str, words: str,
                             smoothing: float = 1.0, smoothed_prior: bool = False) -> tuple[DataFrame, DataFrame]:
     """Multinomial naive Bayes built from distributed aggregates and joins.

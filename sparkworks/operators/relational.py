@@ -27,8 +27,10 @@ def write_sorted(df: DataFrame, order, path: str, partitions: int | None = None)
     further columns; each range is sorted and written as one file.
     """
     cols = _as_columns(order)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).write.mode("error").parquet(path)
+    # Without an explicit count, adaptive execution sizes the ranges from the
+    # data (merging only adjacent ranges, so the order holds).
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    ranged.sortWithinPartitions(*cols).write.mode("error").parquet(path)
 
 
 def file_order(col: str) -> list[Column]:

@@ -32,11 +32,6 @@ def code_points(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)(.)"), 1)
 
 
-def count_values(df: DataFrame, col: str, name: str = "count") -> DataFrame:
-    """Frequency of each value of ``col`` (null is a group)."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias(name))
-
-
 def explode_tokens(df: DataFrame, text: Column, keep: list[str], pos: str | None = None,
                    token: str = "token", pattern: str = ASCII_WHITESPACE_RUN) -> DataFrame:
     """One row per token, optionally with its 0-based position."""
