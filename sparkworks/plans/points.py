@@ -164,14 +164,15 @@ def column_similarities(spark: SparkSession, data_dir: str, threshold: float = 0
     return exact.select("method", F.col("i").cast("int"), F.col("j").cast("int"), "value").unionByName(sampled)
 
 
-def _eigen_of(spark: SparkSession, data_dir: str, long: DataFrame, k: int):
+def _top_eigen(long: DataFrame, k: int):
+    """Top-k eigenpairs of an 8 x 8 matrix given in long form (64 values reach the driver)."""
     return linalg.top_eigen(linalg.to_numpy(long, DIMS), k)
 
 
 def pca(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Top-k principal components of the sample covariance; rows projected without centring."""
     rows = _matrix_rows(spark, data_dir)
-    _, components = _eigen_of(spark, data_dir, linalg.covariance_long(rows, "features", DIMS), k)
+    _, components = _top_eigen(linalg.covariance_long(rows, "features", DIMS), k)
     return rows.select("point_id", "label", "flag", linalg.times_matrix(F.col("features"), components).alias("projected"))
 
 
@@ -182,7 +183,7 @@ def svd(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     row-wise product, so each point's row of U is computed where the point is.
     """
     rows = _matrix_rows(spark, data_dir, ["point_id", "features"])
-    values, v = _eigen_of(spark, data_dir, linalg.gram_matrix(rows, "features", DIMS), k)
+    values, v = _top_eigen(linalg.gram_matrix(rows, "features", DIMS), k)
     s = np.sqrt(np.clip(values, 0.0, None))
     u_matrix = v / np.where(s > 0, s, np.inf)
     s_row = spark.createDataFrame([("s", 0, [float(x) for x in s])], "kind string, row bigint, values array<double>")
