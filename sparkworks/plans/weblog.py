@@ -210,8 +210,11 @@ def compact_log_files(spark: SparkSession, data_dir: str, target_bytes: int = 12
     from sparkworks.sources.files import compact_files
     log = _weblog(spark, data_dir)
     path = work_path(spark, "compacted-log")
-    size = log.agg(F.sum(F.length("line") + F.length("source") + 2).alias("b")).first()["b"] or 0
-    compact_files(log, path, target_bytes, int(size))
+    # Stored size of the input files, listed without reading their contents
+    # (the binary-file source only reads bytes when the content column is used).
+    stored = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+              .load(f"{data_dir.rstrip('/')}/weblog.parquet").agg(F.sum("length")).first()[0] or 0)
+    compact_files(log, path, target_bytes, int(stored))
     return spark.read.parquet(path).select("source", "line")
 
 
