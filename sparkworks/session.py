@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes.  UTC makes date and hour buckets independent of
 # the machine; AQE re-plans joins and partition counts from runtime sizes and
@@ -81,3 +81,14 @@ def shared_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared root for one job's output."""
     return f"{shared_root(spark)}/sparkworks/{name}/{uuid.uuid4().hex}"
+
+
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """Store a table as Parquet below the shared root and read it back.
+
+    Later jobs then start from the files: a lost executor costs one read, not the
+    work before it.
+    """
+    path = work_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
