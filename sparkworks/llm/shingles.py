@@ -8,6 +8,8 @@ without words (or a null text) has none.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 WORDS = 5
@@ -37,37 +39,41 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _block_hashes(raw: bytes) -> np.ndarray:
-    """One hash per word: a polynomial over its bytes, from differences of a running sum."""
+def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per run of bytes: a polynomial over them, from differences of a running sum."""
     global _UP, _DOWN
-    if len(raw) >= len(_UP):
-        size = 2 * len(raw)
+    if len(codes) >= len(_UP):
+        size = 2 * len(codes)
         _UP, _DOWN = _powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size)
-    codes = np.frombuffer(raw, np.uint8)
-    inside = np.zeros(len(codes) + 2, np.int8)
-    inside[1:-1] = _IN_WORD[codes]
-    edges = np.flatnonzero(np.diff(inside))
-    starts, ends = edges[::2], edges[1::2]
     running = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[codes] * _UP[:len(codes)], out=running[1:])
     return mix((running[ends] - running[starts]) * _DOWN[starts] + (ends - starts).astype(np.uint64) * _ODD)
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """The hash of every word of a text, in order."""
-    if not text:
-        return np.empty(0, np.uint64)
-    raw = text.encode("utf-8", "surrogatepass").lower()
-    if len(raw) <= BLOCK:
-        return _block_hashes(raw)
-    parts, start = [], 0
+def word_edges(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a block start and end."""
+    inside = np.zeros(len(codes) + 2, np.int8)
+    inside[1:-1] = _IN_WORD[codes]
+    edges = np.flatnonzero(np.diff(inside))
+    return edges[::2], edges[1::2]
+
+
+def blocks(raw: bytes) -> Iterator[np.ndarray]:
+    """The bytes of a text in blocks that end with a word."""
+    start = 0
     while start < len(raw):
         end = start + BLOCK
         while end < len(raw) and _IN_WORD[raw[end]]:
             end += 1
-        parts.append(_block_hashes(raw[start:end]))
+        yield np.frombuffer(raw, np.uint8, min(end, len(raw)) - start, start)
         start = end
-    return np.concatenate(parts)
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """The hash of every word of a text, in order."""
+    raw = (text or "").encode("utf-8", "surrogatepass").lower()
+    found = [run_hashes(codes, *word_edges(codes)) for codes in blocks(raw)]
+    return found[0] if len(found) == 1 else np.concatenate(found or [np.empty(0, np.uint64)])
 
 
 def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
