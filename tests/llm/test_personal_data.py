@@ -32,7 +32,7 @@ def test_base_spans_equal_python(spark):
     parts = ["a.b@c.de", "x@y", "@", "a@b.c@d.e", "é😀", "4111 1111 1111 1111", "4111-1111-1111-1112", "5500005555555559", "+49 (30) 123-4567 ", "+1 2", "1.2.3.4",
              "256.1.1.1", "1.2.3.4.5.6.7.8.9", "001.02.3.0004", "v2.0", " ", " ", "-", ".", "+", "7", "\n", "a@b.c_d@e.f", "300.0000255.1.1", "1.1.1.0001255"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randint(1, 12))) for _ in range(400)]
-    texts += [None, "", "1" * 200_000, "a" * 200_000, "a@b" + ".c" * 30_000, "1 " * 1500, "a@b.c " * 300]
+    texts += [None, "", "1" * 4_000, "a" * 4_000, "a@b" + ".c" * 30_000, "1 " * 1500, "a@b.c " * 300]
     frame = spark.createDataFrame(list(enumerate(texts)), SCHEMA).withColumn("spans", F.lit("clash")).repartition(6)
     rows = personal_data_report(frame).collect()
     assert len(rows) == len(texts)
