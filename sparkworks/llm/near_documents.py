@@ -263,22 +263,6 @@ def _apart_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pairs(pa.Table.from_batches(held).combine_chunks())
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sets really are similar."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                common, union = jaccard(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64))
-                keep.append(common * 100 >= union * PERCENT)
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    return (pairs.distinct()
-            .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
-            .select("a", "b", "of_a", "of_b").mapInArrow(check, "a long, b long"))
-
-
 def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Shingle sets of the wanted documents, without moving texts.
 
@@ -303,6 +287,24 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text", slot.alias("slot")).mapInArrow(read, "doc_id long, shingles binary")
 
 
+def _links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose sets really are similar; only documents in a pair have their sets moved."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y in zip(batch.column(2), batch.column(3)):
+                common, union = jaccard(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64))
+                keep.append(common * 100 >= union * PERCENT)
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    pairs = written(pairs.distinct(), "similar-by-points")
+    sets = written(_sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "shingle-sets")
+    return (pairs
+            .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
+            .select("a", "b", "of_a", "of_b").mapInArrow(check, "a long, b long"))
+
+
 def near_document_groups(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id.
 
@@ -317,11 +319,10 @@ def near_document_groups(docs: DataFrame) -> DataFrame:
                     .select(F.explode("leading").alias("shingle"), "doc_id", "n_shingles")
                     .repartition("shingle").sortWithinPartitions("shingle", "n_shingles")
                     .mapInArrow(_shared, "shingle long, doc_id long, n_shingles long"), "shared-shingles")
-    sets = written(_sets_of(docs, first), "shingle-sets")
     runs = first.join(features.select("doc_id", "counts"), "doc_id").select("shingle", "doc_id", "n_shingles", "counts")
 
     hubs = written(_links(runs.repartition("shingle").sortWithinPartitions("shingle")
-                          .mapInArrow(_hub_pairs, "a long, b long"), sets), "hub-links")
+                          .mapInArrow(_hub_pairs, "a long, b long"), docs), "hub-links")
     tied = connected_components(hubs, "a", "b")
 
     placed = first.join(tied.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
@@ -336,7 +337,7 @@ def near_document_groups(docs: DataFrame) -> DataFrame:
                     F.when(F.col("piece") == F.col("other"), 0).when(F.col("piece") < F.col("other"), 1).otherwise(2).alias("side"),
                     "doc_id", "n_shingles", "counts", "component"))
     late = _links(rest.repartition("run").sortWithinPartitions("run", "n_shingles")
-                  .mapInArrow(_apart_pairs, "a long, b long"), sets)
+                  .mapInArrow(_apart_pairs, "a long, b long"), docs)
     groups = connected_components(hubs.unionByName(late), "a", "b").select(F.col("node").alias("leader"), "component")
     return (features.select("doc_id", "n_shingles", "digest").join(leaders, "digest", "left")
             .join(groups, "leader", "left")

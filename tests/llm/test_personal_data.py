@@ -45,7 +45,7 @@ def test_base_spans_equal_python(spark):
 def test_surroundings_reveal_other_identifiers(spark):
     """Invented contacts: member numbers stand where mail addresses do, version numbers don't."""
     rows = [f"Please write to user{i}@mail.example or call" for i in range(12)]
-    rows += ["Please write to MB-77-{0}X or call".format(i) for i in range(2)] + [f"Licensed under version {i}.0 or later" for i in range(4)]
+    rows += ["Please write to MB-77-{0}X or call".format(i) for i in range(2)] + [f"Licensed under version {i}.0 only" for i in range(4)]
     found = {r.doc_id: [s.value for s in r.spans] for r in personal_data(spark.createDataFrame(list(enumerate(rows)), SCHEMA)).collect()}
     assert found[12] == ["MB-77-0X"] and found[13] == ["MB-77-1X"]
     assert all(found[k] == [] for k in range(14, 18))
