@@ -12,7 +12,7 @@ documents which are connected already:
    Documents that share a leading shingle form the leaves of a tree of points (neighbours in size
    together, a leaf known by the largest value of each coordinate), and leaves or pairs whose bound
    is too low are passed over.
-4. What is left is compared shingle by shingle.  Groups of many near copies are first tied
+4. What is left is compared by finer points, then shingle by shingle.  Groups of many near copies are first tied
    together through a few members; only documents still apart are then compared with each other.
 """
 
@@ -31,6 +31,7 @@ from sparkworks.session import written
 
 PERCENT = 80            # least Jaccard similarity, in hundredths
 GROUPS = 256            # coordinates of a point
+FINE_GROUPS = 2048      # coordinates of the finer points that long documents need
 LEAF = 32               # points in a leaf of the tree
 HUBS = 4                # members of a run that all its others are compared with first
 COMMON_SHINGLES = 200_000   # the most widespread shingles that are put last; changes speed only
@@ -280,15 +281,24 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             at = batch.column(2).to_numpy()
             batch = batch.filter(pa.array((held.value[at // 8] >> (at % 8).astype(np.uint8) & 1).astype(bool)))
+            sets = [shingle_set(t.as_py()) for t in batch.column(1)]
+            fine = [np.minimum(np.bincount((s >> np.uint64(53)).astype(np.int64), minlength=FINE_GROUPS), 255).astype(np.uint8) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([shingle_set(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())],
-                ["doc_id", "shingles"])
+                [batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([f.tobytes() for f in fine], pa.binary())],
+                ["doc_id", "shingles", "fine"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text", slot.alias("slot")).mapInArrow(read, "doc_id long, shingles binary")
+    return docs.select(F.col("doc_id").cast("long"), "text", slot.alias("slot")).mapInArrow(read, "doc_id long, shingles binary, fine binary")
 
 
 def _links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose sets really are similar; only documents in a pair have their sets moved."""
+    """The pairs whose sets really are similar; sets move only for pairs that finer points can't part."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, FINE_GROUPS) for i in (2, 3))
+            low = np.minimum(a, b)
+            keep = _enough(low.sum(axis=1, dtype=np.int64), batch.column(4).to_numpy()) | (low == 255).any(axis=1)
+            yield batch.select([0, 1]).filter(pa.array(keep))
+
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -297,12 +307,15 @@ def _links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 keep.append(common * 100 >= union * PERCENT)
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    def joined(rows: DataFrame, column: str) -> DataFrame:
+        for side in ("a", "b"):
+            rows = rows.join(sets.select(F.col("doc_id").alias(side), F.col(column).alias(f"of_{side}"), F.octet_length("shingles").alias(f"size_{side}")), side)
+        return rows.select("a", "b", "of_a", "of_b", ((F.col("size_a") + F.col("size_b")) / 8).cast("long").alias("sizes"))
+
     pairs = written(pairs.distinct(), "similar-by-points")
     sets = written(_sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), "shingle-sets")
-    return (pairs
-            .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
-            .select("a", "b", "of_a", "of_b").mapInArrow(check, "a long, b long"))
+    close = written(joined(pairs, "fine").mapInArrow(near, "a long, b long"), "similar-by-finer-points")
+    return joined(close, "shingles").mapInArrow(check, "a long, b long")
 
 
 def near_document_groups(docs: DataFrame) -> DataFrame:
