@@ -31,7 +31,7 @@ def cooccurrence_similarity(prefs: DataFrame, user: str, item: str) -> DataFrame
     nb = n.select(F.col(item).alias("product_b"), F.col("_n").alias("_nb"))
     return (pairs.join(na, "product_a").join(nb, "product_b")
             .select("product_a", "product_b", "co_users",
-                    (F.col("co_users") / F.sqrt(F.col("_na") * F.col("_nb"))).alias("similarity")))
+                    (F.col("co_users") / F.sqrt(F.col("_na").cast("double") * F.col("_nb"))).alias("similarity")))
 
 
 def item_based_scores(sims: DataFrame, prefs: DataFrame, rated: DataFrame, neighbours: int, n: int) -> DataFrame:

@@ -17,10 +17,11 @@ from sparkworks.session import work_path
 
 
 def pearson(x: str | Column, y: str | Column) -> Column:
-    """Sample Pearson correlation; null for fewer than two rows or a constant side."""
+    """Sample Pearson correlation, within [-1, 1]; null for fewer than two rows or a constant side."""
     x = F.col(x) if isinstance(x, str) else x
     y = F.col(y) if isinstance(y, str) else y
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    return F.when(F.abs(r).between(1.0, 1.01), F.signum(r)).otherwise(r)  # rounding can pass 1
 
 
 def cumulative_counts(df: DataFrame, order: list[str], count_col: str, name: str = "cum") -> DataFrame:
@@ -123,8 +124,8 @@ def chi_square_independence(df: DataFrame, a: str, b: str) -> DataFrame:
     margins = cells.agg(F.sum("_o").alias("_n"))
     dims = attach_one_row(rows.agg(F.count(F.lit(1)).alias("_ka")), cols.agg(F.count(F.lit(1)).alias("_kb")))
     joined = attach_one_row(cells.join(rows, a).join(cols, b), margins)
-    e = F.col("_ra") * F.col("_cb") / F.col("_n")
-    partial = joined.agg(F.sum(F.col("_o") * F.col("_o") / e).alias("_s"), F.first("_n").alias("_n"))
+    e = F.col("_ra").cast("double") * F.col("_cb") / F.col("_n")
+    partial = joined.agg(F.sum(F.col("_o").cast("double") * F.col("_o") / e).alias("_s"), F.first("_n").alias("_n"))
     result = attach_one_row(partial, dims).select(
         (F.col("_s") - F.col("_n")).alias("statistic"),
         ((F.col("_ka") - 1) * (F.col("_kb") - 1)).cast("int").alias("degrees"))

@@ -19,7 +19,7 @@ NON_WHITESPACE_CHAR = "([^\\p{Z}\\t\\n\\x0B\\f\\r\\x{85}])"
 
 def body_of(text_col: str) -> Column:
     pos = F.instr(F.col(text_col), "\n\n")
-    return F.when(pos > 0, F.substring(F.col(text_col), pos + 2, 1 << 30)).otherwise(F.lit(""))
+    return F.when(pos > 0, F.substring(F.col(text_col), pos + 2, F.length(text_col))).otherwise(F.lit(""))
 
 
 def tokens(text: Column, pattern: str = ASCII_WHITESPACE_RUN) -> Column:

@@ -33,7 +33,7 @@ def export_csv_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     return (spark.read.schema(SHOPPER_SCHEMA).option("header", True)
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("escape", '"').csv(path))
+            .option("multiLine", True).option("escape", '"').csv(path))
 
 
 EXPORT_CSV_GZIP_SQL = "SELECT user_id, handle, age, location_id, signup_at FROM shoppers"
@@ -58,7 +58,9 @@ def parse_json_typed(lines: DataFrame, line: str = "value") -> DataFrame:
     drops those and records whose fields are missing or of the wrong type.
     """
     schema = "transaction_id string, user_id bigint, product_id bigint, quantity int, amount double"
-    parsed = lines.select(F.from_json(F.col(line), schema, {"mode": "PERMISSIVE"}).alias("r")).select("r.*")
+    record = F.try_parse_json(F.col(line))
+    is_text = F.schema_of_variant(F.try_variant_get(record, "$.transaction_id", "variant")) == "STRING"  # from_json reads numbers as text too
+    parsed = lines.where(is_text).select(F.from_json(F.col(line), schema, {"mode": "PERMISSIVE"}).alias("r")).select("r.*")
     return parsed.where(F.col("transaction_id").isNotNull() & F.col("user_id").isNotNull()
                         & F.col("amount").isNotNull())
 

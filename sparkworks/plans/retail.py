@@ -21,8 +21,8 @@ MONEY = "decimal(38,2)"
 
 
 def money_sum(col: str = "amount"):
-    """Exact sum of a money column (nulls ignored) as ``decimal(38,2)``."""
-    return F.sum(F.col(col).cast(MONEY)).cast(MONEY)
+    """Exact sum of a money column (nulls ignored), rounded to ``decimal(38,2)`` at the end only."""
+    return F.sum(F.col(col).cast("decimal(38,10)")).cast(MONEY)
 
 
 # Shared DuckDB text: the current version of each transaction.

@@ -174,11 +174,12 @@ def load_post_files(spark: SparkSession, folder: str) -> DataFrame:
     from sparkworks.sources.files import read_whole_files
     files = read_whole_files(spark, folder)
     parts = F.split("path", "/")
-    subject = F.regexp_extract("content", "(?m)^Subject: (.*)$", 1)
+    header = F.substring_index("content", "\n\n", 1)
+    subject = F.regexp_extract(header, "(?m)^Subject: (.*)$", 1)
     return files.select(
         F.element_at(parts, -2).alias("topic"),
         F.element_at(parts, -1).cast("bigint").alias("post_id"),
-        F.when(F.col("content").rlike("(?m)^Subject: "), F.trim(subject)).alias("subject"),
+        F.when(header.rlike("(?m)^Subject: "), F.trim(subject)).alias("subject"),
         body_of("content").alias("body"))
 
 

@@ -79,6 +79,6 @@ def products_dim(spark: SparkSession, data_dir: str, columns: list[str] | None =
 
 
 def clean_location(col="location_id"):
-    """Location code trimmed and upper-cased; blank becomes null."""
-    c = F.upper(F.trim(F.col(col) if isinstance(col, str) else col))
+    """Location code without surrounding white space and upper-cased; blank becomes null."""
+    c = F.upper(F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+$", ""))
     return F.when(c == "", None).otherwise(c)

@@ -63,7 +63,8 @@ def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
     bytes_text = field(9)
     return step2.select(
         *df.columns,
-        (F.col("_f").isNotNull() & F.col("_ts").isNotNull()).alias("_valid"),
+        (F.col("_f").isNotNull() & F.col("_ts").isNotNull()
+         & ((bytes_text == "-") | bytes_text.try_cast("bigint").isNotNull())).alias("_valid"),
         field(1).alias("ip"),
         _dash_null(field(3)).alias("user"),
         F.col("_ts").alias("ts"),
@@ -71,7 +72,7 @@ def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
         path.alias("path"),
         search_query(path).alias("query"),
         field(8).cast("int").alias("status"),
-        F.when(bytes_text == "-", None).otherwise(bytes_text).cast("bigint").alias("bytes"),
+        bytes_text.try_cast("bigint").alias("bytes"),
         _dash_null(field(10)).alias("referrer"),
         _dash_null(field(11)).alias("agent"),
     )
