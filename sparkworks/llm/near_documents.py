@@ -36,6 +36,7 @@ LEAF = 32               # points in a leaf of the tree
 HUBS = 4                # members of a run that all its others are compared with first
 COMMON_SHINGLES = 200_000   # the most widespread shingles that are put last; changes speed only
 RUN_BLOCK = 4096        # rows of a run compared in one piece; longer runs become pairs of pieces
+LOTS = 4                # tasks over which the runs of one group are spread
 SIEVE_BITS = 1 << 26
 
 _FULL = 15              # a coordinate of 15 stands for 15 or more
@@ -341,15 +342,17 @@ def near_document_groups(docs: DataFrame) -> DataFrame:
     placed = first.join(tied.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     apart = (placed.groupBy("shingle").agg(F.count("*").alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("shingle", F.ceil(F.col("rows") / RUN_BLOCK).cast("int").alias("pieces")))
+             .where("low < high").select("shingle", "low", F.ceil(F.col("rows") / RUN_BLOCK).cast("int").alias("pieces")))
     piece = F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int")
     rest = (placed.join(apart, "shingle").withColumn("piece", piece)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
             .join(features.select("doc_id", "counts"), "doc_id")
             .select(F.xxhash64("shingle", F.least("piece", "other"), F.greatest("piece", "other")).alias("run"),
                     F.when(F.col("piece") == F.col("other"), 0).when(F.col("piece") < F.col("other"), 1).otherwise(2).alias("side"),
-                    "doc_id", "n_shingles", "counts", "component"))
-    late = _links(rest.repartition("run").sortWithinPartitions("run", "n_shingles")
+                    "doc_id", "n_shingles", "counts", "component",
+                    F.xxhash64("low", F.pmod("shingle", F.lit(LOTS)), F.least("piece", "other"), F.greatest("piece", "other")).alias("lot")))
+    # runs of one group of near copies repeat its pairs; side by side, each pair leaves a task once
+    late = _links(rest.repartition("lot").sortWithinPartitions("run", "n_shingles")
                   .mapInArrow(_apart_pairs, "a long, b long"), docs)
     groups = connected_components(hubs.unionByName(late), "a", "b").select(F.col("node").alias("leader"), "component")
     return (features.select("doc_id", "n_shingles", "digest").join(leaders, "digest", "left")
