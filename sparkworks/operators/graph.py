@@ -9,6 +9,8 @@ a celebrity with a huge degree has few out-edges and generates few wedges.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,38 +141,41 @@ def friend_suggestions(und: DataFrame, n: int, hub_degree: int | None = None) ->
                       F.col("v").alias("candidate"), F.col("mutual").cast("bigint").alias("mutual"))
 
 
-def pagerank(edges: DataFrame, tol: float = 1e-4, max_iter: int = 200, damping: float = 0.85) -> DataFrame:
+CHECK_EVERY = 5         # rounds of PageRank between two looks at the largest change
+
+
+def pagerank(edges: DataFrame, tol: float = 1e-4, max_iter: int | None = None, damping: float = 0.85) -> DataFrame:
     """Unnormalised PageRank: r(v) = (1 - d) + d * sum over u -> v of r(u) / outdeg(u), from r = 1.
 
     Each round joins the cached weighted edges with the current ranks and sums
     per destination; the new rank table, with the previous rank beside it, is
     checkpointed to the shared checkpoint folder, so the plan does not grow
-    with the number of rounds, and the largest change is read from it.
-    Stops when no rank moves by more than ``tol``.
+    with the number of rounds.  Every fifth round the largest change is read
+    from it; the job ends when no rank moved by more than ``tol``.  With
+    ``max_iter``, ranks that still move after so many rounds are an error.
     """
     spark = edges.sparkSession
     from sparkworks.session import shared_root
     shared_root(spark)
     e = edges.select("src", "dst").distinct()
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    # Edges are hash-partitioned by source once and cached; each round only
-    # the (much smaller) rank table is shuffled to meet them.
-    weighted = (e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("_out")).alias("_w"))
-                .repartition(parts, "src").cache())
+    # No fixed partitioning: a source with very many edges may be split at run time.
+    weighted = e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("_out")).alias("_w")).cache()
     vertices = e.select(F.col("src").alias("v")).unionByName(e.select(F.col("dst").alias("v"))).distinct()
     ranks = vertices.select("v", F.lit(1.0).alias("r")).checkpoint()
-    for _ in range(max_iter):
-        by_src = ranks.select(F.col("v").alias("src"), "r").repartition(parts, "src")
+    for turn in itertools.count(1):
+        by_src = ranks.select(F.col("v").alias("src"), "r")
         contrib = (weighted.join(by_src, "src")
                    .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("_w")).alias("_s")))
         new = (ranks.withColumnRenamed("r", "_old").join(contrib, "v", "left")
                .select("v", (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("_s", F.lit(0.0))).alias("r"), "_old")
                .checkpoint())
-        # The largest change is read from the checkpointed round (a scan of one small table).
-        delta = new.agg(F.max(F.abs(F.col("r") - F.col("_old")))).first()[0]
         ranks = new.select("v", "r")
-        if delta is None or delta <= tol:
-            break
+        if turn % CHECK_EVERY == 0 or turn == max_iter:
+            delta = new.agg(F.max(F.abs(F.col("r") - F.col("_old")))).first()[0]
+            if delta is None or delta <= tol:
+                break
+            if turn == max_iter:
+                raise RuntimeError(f"ranks still change by {delta} after {turn} rounds")
     weighted.unpersist()
     return ranks

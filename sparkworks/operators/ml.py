@@ -13,9 +13,9 @@ import logging
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
-                                       MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier)
+                                       MultilayerPerceptronClassifier, RandomForestClassifier)
 from pyspark.ml.clustering import GaussianMixture, KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer, Word2Vec
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, IsotonicRegression, LinearRegression
 from pyspark.sql import DataFrame
@@ -42,29 +42,6 @@ def with_vector(df: DataFrame, array_col: str = "features", name: str = "fv") ->
 
 # ---------------------------------------------------------------- text models
 
-def naive_bayes_topics(posts: DataFrame, model_path: str) -> tuple[DataFrame, float]:
-    """Multinomial naive Bayes (smoothing 1) on word counts over the training vocabulary.
-
-    Labels are indexed in alphabetical order, so an exact tie between classes
-    goes to the alphabetically smaller topic.  Returns test predictions and
-    the test accuracy; the fitted pipeline is saved to ``model_path``.
-    """
-    train = posts.where(F.col("split") == "train")
-    test = posts.where(F.col("split") == "test")
-    indexer = StringIndexer(inputCol="topic", outputCol="label", stringOrderType="alphabetAsc")
-    counts = CountVectorizer(inputCol="words", outputCol="tf", vocabSize=1 << 24, minDF=1.0)
-    nb = NaiveBayes(featuresCol="tf", labelCol="label", smoothing=1.0, modelType="multinomial")
-    model = Pipeline(stages=[indexer, counts, nb]).fit(train)
-    model.write().save(model_path)
-    model = PipelineModel.load(model_path)
-    labels = model.stages[0].labels
-    scored = model.stages[2].transform(model.stages[1].transform(test))
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    out = names.transform(scored).select("post_id", "topic", "predicted")
-    acc = out.agg(F.avg((F.col("topic") == F.col("predicted")).cast("double"))).first()[0] or 0.0
-    return out, acc
-
-
 def multinomial_topics(posts: DataFrame, features: int = 1 << 16) -> DataFrame:
     """Ten-class logistic regression on hashed word counts; predicts the test posts."""
     train = posts.where(F.col("split") == "train")
@@ -261,11 +238,10 @@ def ordinary_least_squares(points: DataFrame) -> tuple[list[float], float, DataF
 
 
 def multinomial_naive_bayes(train: DataFrame, test: DataFrame, doc: str, label: str, words: str,
-                            smoothing: float = 1.0, smoothed_prior: bool = False) -> tuple[DataFrame, DataFrame]:
+                            model_path: str, smoothing: float = 1.0) -> DataFrame:
     """Multinomial naive Bayes built from distributed aggregates and joins.
 
-    Model: per class the log prior log(n_c / N) (or log((n_c + a) / (N + K a))
-    with ``smoothed_prior``) and, per training word, the log likelihood
+    Model: per class the log prior log(n_c / N) and, per training word, the log likelihood
     log((count(c, w) + a) / (total(c) + a V)) with V the training vocabulary.
     A document's score for class c is
     prior(c) - L log(total(c) + a V) + L log(a) + sum over its words seen in c of
@@ -273,22 +249,25 @@ def multinomial_naive_bayes(train: DataFrame, test: DataFrame, doc: str, label:
     occurrences inside the vocabulary (unseen words are ignored).  Only
     (class, word) pairs that occur in training are joined, so the work follows
     the sparse counts; the best class wins, ties to the smaller name.
-    Returns (predictions with ``doc``, ``label``, ``predicted``; the per-class table).
+    Training rows without a label are left out.  The model is two tables below the new folder
+    ``model_path``, read back for scoring: ``words`` (label, word, count) and ``classes`` (label,
+    log_prior, log_norm).  Returns ``doc``, ``label`` and ``predicted`` of each test row.
     """
     from sparkworks.operators.relational import attach_one_row, top_n_per_group
     a = float(smoothing)
-    counts = (train.select(label, F.explode(words).alias("_w")).groupBy(label, "_w")
-              .agg(F.count(F.lit(1)).alias("_n")))
+    spark, train = train.sparkSession, train.where(F.col(label).isNotNull())
+    (train.select(label, F.explode(words).alias("word")).groupBy(label, "word").count()
+     .write.parquet(f"{model_path}/words"))
+    counts = spark.read.parquet(f"{model_path}/words").select(label, F.col("word").alias("_w"), F.col("count").alias("_n"))
     vocab = counts.select("_w").distinct()
     sizes = attach_one_row(vocab.agg(F.count(F.lit(1)).alias("_v")),
-                           train.agg(F.count(F.lit(1)).alias("_N"), F.count_distinct(label).alias("_K")))
+                           train.agg(F.count(F.lit(1)).alias("_N")))
     docs = train.groupBy(label).agg(F.count(F.lit(1)).alias("_d"))
     totals = counts.groupBy(label).agg(F.sum("_n").alias("_t"))
-    prior = (F.log((F.col("_d") + a) / (F.col("_N") + F.col("_K") * a)) if smoothed_prior
-             else F.log(F.col("_d") / F.col("_N")))
-    classes = attach_one_row(docs.join(totals, label, "left"), sizes).select(
-        label, prior.alias("log_prior"),
-        F.log(F.coalesce("_t", F.lit(0)) + a * F.col("_v")).alias("log_norm"))
+    attach_one_row(docs.join(totals, label, "left"), sizes).select(
+        label, F.log(F.col("_d") / F.col("_N")).alias("log_prior"),
+        F.log(F.coalesce("_t", F.lit(0)) + a * F.col("_v")).alias("log_norm")).write.parquet(f"{model_path}/classes")
+    classes = spark.read.parquet(f"{model_path}/classes")
     # Test word counts restricted to the training vocabulary.
     test_counts = (test.select(doc, F.explode(words).alias("_w")).join(vocab, "_w", "left_semi")
                    .groupBy(doc, "_w").agg(F.count(F.lit(1)).alias("_c")))
@@ -307,5 +286,4 @@ def multinomial_naive_bayes(train: DataFrame, test: DataFrame, doc: str, label:
     best = top_n_per_group(per_doc.withColumn("_score", score), [doc],
                            [F.col("_score").desc(), F.col(label).asc()], 1, "_r")
     truth = test.select(doc, label)
-    predictions = best.select(doc, F.col(label).alias("predicted")).join(truth, doc).select(doc, label, "predicted")
-    return predictions, classes
+    return best.select(doc, F.col(label).alias("predicted")).join(truth, doc).select(doc, label, "predicted")

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from sparkworks.operators.relational import with_row_index
 from sparkworks.operators.text import (NON_WHITESPACE_CHAR, body_of, code_points, explode_tokens,
                                        neighbour_pairs, tokens)
-from sparkworks.session import work_path
+from sparkworks.session import work_path, written
 from sparkworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -213,11 +213,12 @@ SELECT w AS word FROM (SELECT unnest(string_split(regexp_replace(subject, '\\r\\
 
 def topic_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes on lower-cased word counts: train posts in, test predictions out."""
-    from sparkworks.operators.ml import naive_bayes_topics
+    from sparkworks.operators.ml import classification_accuracy, multinomial_naive_bayes
     bodies = post_bodies(spark, data_dir).select("post_id", "topic", "split",
                                                  tokens(F.lower("body")).alias("words"))
-    predictions, accuracy = naive_bayes_topics(bodies, work_path(spark, "naive-bayes"))
-    log.info("topic_naive_bayes test accuracy %.4f", accuracy)
+    predictions = written(multinomial_naive_bayes(bodies.where("split = 'train'"), bodies.where("split = 'test'"),
+                                                  "post_id", "topic", "words", work_path(spark, "naive-bayes")), "topics")
+    log.info("topic_naive_bayes test accuracy %.4f", classification_accuracy(predictions, "topic", "predicted") or 0.0)
     return predictions
 
 

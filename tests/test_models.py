@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparkworks.plans import points, ratings, text
@@ -102,11 +103,36 @@ def test_word2vec_similarities_descend(spark, sf001):
     assert all(-1 <= s <= 1 for s in sims) and all(a >= b for a, b in zip(sims, sims[1:]))
 
 
-def test_naive_bayes_job_equals_the_explicit_formula(spark, sf001):
+def test_naive_bayes_priors_of_unequal_classes(spark, tmp_path):
+    from math import log
+
     from sparkworks.operators.ml import multinomial_naive_bayes
+    train = spark.createDataFrame([("a", ["x", "y"]), ("b", ["x", "z"]), ("b", ["x"]), ("b", []), (None, ["q"])], "topic string, words array<string>")
+    test = spark.createDataFrame([(1, "b", []), (2, "a", ["y", "y", "unseen"]), (3, "b", ["z"])], "id int, topic string, words array<string>")
+    got = multinomial_naive_bayes(train, test, "id", "topic", "words", str(tmp_path / "model"))
+    assert {r["id"]: r["predicted"] for r in got.collect()} == {1: "b", 2: "a", 3: "b"}
+    classes = {r["topic"]: (r["log_prior"], r["log_norm"]) for r in spark.read.parquet(str(tmp_path / "model/classes")).collect()}
+    assert classes == {"a": pytest.approx((log(1 / 4), log(2 + 3))), "b": pytest.approx((log(3 / 4), log(3 + 3)))}
+
+
+def test_topic_job_equals_a_plain_loop(spark, sf0001):
+    from collections import Counter, defaultdict
+    from math import log
+
     from sparkworks.operators.text import tokens
-    bodies = text.post_bodies(spark, sf001).select("post_id", "topic", "split", tokens(F.lower("body")).alias("words"))
-    explicit, _ = multinomial_naive_bayes(bodies.where("split = 'train'"), bodies.where("split = 'test'"),
-                                          "post_id", "topic", "words")
-    job = text.topic_naive_bayes(spark, sf001)
-    assert sorted(tuple(r) for r in explicit.collect()) == sorted(tuple(r) for r in job.collect())
+    posts = text.post_bodies(spark, sf0001).select("post_id", "topic", "split", tokens(F.lower("body")).alias("words")).collect()
+    words, sizes = defaultdict(Counter), Counter()
+    for p in posts:
+        if p["split"] == "train" and p["topic"] is not None:
+            sizes[p["topic"]] += 1
+            words[p["topic"]].update(p["words"] or [])
+    vocabulary = set().union(*words.values())
+
+    def score(topic, found):
+        norm = sum(words[topic].values()) + len(vocabulary)
+        return log(sizes[topic] / sum(sizes.values())) + sum(log((words[topic][w] + 1) / norm) for w in found if w in vocabulary)
+
+    want = {p["post_id"]: {t: score(t, p["words"] or []) for t in sizes} for p in posts if p["split"] == "test"}
+    got = {r["post_id"]: r["predicted"] for r in text.topic_naive_bayes(spark, sf0001).collect()}
+    assert got.keys() == want.keys() and want
+    assert all(want[i][t] >= max(want[i].values()) - 1e-9 for i, t in got.items())
