@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from sparkworks.llm.url_templates import RULES, judge_urls
@@ -27,5 +28,23 @@ def test_blocked_template_reaches_addresses_without_a_rule(spark):
     assert blocked == {u for u in urls if u.startswith("http://shop.example/offer/")}
 
 
+@pytest.mark.parametrize("times", [1, 8])
+def test_one_blocked_value_says_nothing_about_others(spark, times):
+    """However few pages a host has, a blocked language leaves the others alone; so does one blocked member."""
+    urls = [f"http://m.example.com/{w}/page{i}" for w, n in (("de", 15), ("fr", 7), ("es", 6), ("it", 1)) for i in range(n * times)]
+    urls += [f"http://n.example.com/{w}/{i}" for w, n in (("de", 9), ("fr", 1), ("es", 1)) for i in range(n)]
+    urls += [f"http://club.example/member{m}/{i}" for m in (1, 2, 3) for i in range(12 * times)]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), SCHEMA), [*RULES, ("block", "club.example", "/member1/")]).collect()
+    assert {urls[r.page_id] for r in found if r.verdict == "block"} == {u for u in urls if "/de/" in u or "/member1/" in u}
+
+
+def test_agreeing_values_decide_for_varying_names(spark):
+    names = [a + b for a in "abcdefgh" for b in "klmnopqr"]
+    urls = [f"http://shop.example/{part}/{n}" for part in ("offer", "news") for n in names] + ["http://shop.example/offer/terms"] * 40
+    rules = [("block", "shop.example", f"/offer/{c}") for c in "abc"]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), SCHEMA), rules).collect()
+    assert {urls[r.page_id] for r in found if r.verdict == "block"} == {f"http://shop.example/offer/{n}" for n in names}
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA), RULES).collect() == []
