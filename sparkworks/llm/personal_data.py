@@ -1,10 +1,11 @@
 """Personal data in texts: fixed patterns, and identifiers that their surroundings give away.
 
 E-mail and IP addresses, card and phone numbers are found by pattern.  They are the seeds of a
-bootstrap: the words before and after a seed are lexical patterns, and other words with digits (or
-an @) that stand in the same surroundings may be identifiers too.  Patterns and instances form a
-graph.  A pattern is as good as the average of its instances, an instance as good as the weaker of
-the patterns around it; after a few rounds, well-supported instances are reported as well.
+bootstrap: the word before a seed, the word after it (or the edge of the text) and the seed's shape
+are patterns, and other words with digits (or an @) that share some of them may be identifiers too.
+Patterns and values form a graph.  A pattern is as good as the average of its values, a value as good
+as the average of its patterns, where patterns seen at many places weigh more; after a few rounds,
+well-supported values are reported as well.
 Everything is built from DataFrame functions; only surroundings travel, never texts.
 """
 
@@ -17,8 +18,8 @@ from sparkworks.llm.decontamination import given
 from sparkworks.session import written
 
 ROUNDS = 3
-LEAST_SEEDS = 5         # different seeds that a pattern must have been seen with
-LEAST_SCORE = 0.75      # of an instance, from which it is reported
+HALF_WEIGHT = 5         # other places at which a pattern has half of its full weight
+LEAST_SCORE = 0.75      # of a value, from which it is reported
 AROUND = 64             # characters before and after an identifier that are read for its neighbours
 
 # The look-behinds only stop a search from starting inside a run of characters that it has already
@@ -27,7 +28,7 @@ _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 _IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-_OTHER = r"(?:\G|(?<!\S))[^\s0-9@]*+[0-9@]\S*+"
+_OTHER = r"(?:\G|(?<!\S))(?:[0-9]{4}(?:\x20[0-9]{4,6}){2,3}(?!\S)|[^\s0-9@]*+[0-9@]\S*+)"   # a number in groups is one word
 KINDS = ("email", "ip", "card", "phone")
 FOUND = "identifier"    # the kind of discovered spans
 
@@ -72,10 +73,16 @@ def base_spans(text: Column) -> Column:
 
 
 def _neighbours(text: Column, span: Column) -> list[Column]:
-    """The words just before and after a span, in lower case; empty at the ends of a text."""
+    """The words before and after the one that holds a span, in lower case; empty at the ends of a text."""
     before = F.substring(text, F.greatest(span["start"] - AROUND + 1, F.lit(1)), F.least(span["start"], F.lit(AROUND)))
     after = F.substring(text, span["stop"] + 1, F.lit(AROUND))
-    return [F.lower(F.regexp_extract(before, r"(\S+)\s+$", 1)).alias("before"), F.lower(F.regexp_extract(after, r"^\s+(\S+)", 1)).alias("after")]
+    return [F.lower(F.regexp_extract(before, r"(\S++)\s++\S*+$", 1)).alias("before"), F.lower(F.regexp_extract(after, r"^\S*+\s++(\S++)", 1)).alias("after")]
+
+
+def _shape(value: Column) -> Column:
+    """A value with 9 for each digit and a for each run of letters, without punctuation around it."""
+    inner = F.regexp_replace(value, r"^[^\p{L}0-9]++|(?<![^\p{L}0-9])[^\p{L}0-9]++$", "")
+    return F.regexp_replace(F.regexp_replace(inner, r"\p{L}++", "a"), "[0-9]", "9")
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
@@ -95,19 +102,22 @@ def discover(spans: DataFrame) -> DataFrame:
     """Identifiers among ``others`` of (doc_id, base, others): doc_id, start, stop and value."""
     seen = written(spans.select("doc_id", F.explode(F.concat("base", "others")).alias("s")).select("doc_id", "s.*")
                    .withColumn("seed", F.col("kind") != FOUND), "identifiers-in-context")
-    places = seen.groupBy("value", "before", "after").agg(F.max(F.col("seed").cast("double")).alias("score"))
-    places = written(places.withColumn("seed", F.col("score") == 1), "identifier-graph")
-    scores = places
+    places = seen.groupBy("value", "before", "after").agg(F.max("seed").alias("seed"))
+    sides = F.array(*(F.struct(F.lit(side).alias("side"), word.alias("pattern"))
+                      for side, word in (("before", F.col("before")), ("after", F.col("after")), ("shape", _shape(F.col("value"))))))
+    graph = places.select("value", "seed", F.explode(sides).alias("p")).groupBy("value", "p.side", "p.pattern").agg(F.count("*").alias("places"))
+    seeds = places.groupBy("value").agg(F.max("seed").alias("seed"))
+    graph = written(graph.join(seeds, "value").withColumn("score", F.col("seed").cast("double")), "identifier-graph")
     for _ in range(ROUNDS):
-        patterns = {}
-        for side in ("before", "after"):
-            patterns[side] = (scores.where(F.col(side) != "").groupBy(side, "value").agg(F.max("score").alias("score"), F.max("seed").alias("seed"))
-                              .groupBy(side).agg(F.avg("score").alias(f"{side}_score"), F.count_if("seed").alias("seeds"))
-                              .where(F.col("seeds") >= LEAST_SEEDS).drop("seeds"))
-        weaker = F.least(F.coalesce("before_score", F.lit(0.0)), F.coalesce("after_score", F.lit(0.0)))
-        scores = written(places.join(patterns["before"], "before", "left").join(patterns["after"], "after", "left")
-                         .select("value", "before", "after", "seed", F.when(F.col("seed"), 1.0).otherwise(weaker).alias("score")), "identifier-scores")
-    good = scores.where(~F.col("seed")).groupBy("value").agg(F.max("score").alias("score")).where(F.col("score") >= LEAST_SCORE).select("value")
+        patterns = written(graph.groupBy("side", "pattern").agg(
+            F.sum("score").alias("total"), F.count("*").alias("values"), (F.sum("places") - 1).alias("elsewhere")), "identifier-patterns")
+        weight = F.col("places") * F.col("elsewhere") / (F.col("elsewhere") + HALF_WEIGHT)
+        others = (F.col("total") - F.col("score")) / F.col("values")    # a value doesn't vouch for itself
+        scores = (graph.where(~F.col("seed")).join(patterns, ["side", "pattern"]).groupBy("value")
+                  .agg(F.sum(weight * others).alias("support"), F.sum(weight).alias("weight"))
+                  .select("value", F.when(F.col("weight") > 0, F.col("support") / F.col("weight")).otherwise(0.0).alias("new")))
+        graph = written(graph.join(scores, "value", "left").withColumn("score", F.coalesce("new", "score")).drop("new"), "identifier-scores")
+    good = written(graph.where(F.col("score") >= LEAST_SCORE).select("value").distinct(), "good-identifiers")
     return seen.where(~F.col("seed")).join(good, "value", "left_semi").select("doc_id", "start", "stop", "value")
 
 

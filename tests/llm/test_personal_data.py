@@ -51,6 +51,20 @@ def test_surroundings_reveal_other_identifiers(spark):
     assert all(found[k] == [] for k in range(14, 18))
 
 
+def test_shape_and_text_edges_reveal_identifiers(spark):
+    """Card-like numbers made up for this test: those that fail the checksum have no words, or no known ones, around them."""
+    rng = random.Random(3)
+    numbers = ["".join(rng.choice("0123456789") for _ in range(16)) for _ in range(400)]
+    good, bad = [n for n in numbers if luhn(n)], [n for n in numbers if not luhn(n)][:8]
+    grouped = lambda n: " ".join(n[i:i + 4] for i in range(0, 16, 4))
+    rows = [f"{'abcdefghij'[i % 10]}{'klmnopq'[i % 7]} {grouped(n) if i % 2 else n} noted" for i, n in enumerate(good)]
+    others = [bad[0], f"{bad[1]} first", f"last {bad[2]}", f"one {bad[3]} two", f"three {grouped(bad[4])} four"]
+    plain = [f"In {year} the {w} Version {year % 7}.0 came" for year in range(1990, 2020) for w in ("new", "old")]
+    found = {r.doc_id: [s.value for s in r.spans if s.kind == "identifier"] for r in personal_data(spark.createDataFrame(list(enumerate(rows + others + plain)), SCHEMA)).collect()}
+    assert [found[len(rows) + k] for k in range(5)] == [[bad[0]], [bad[1]], [bad[2]], [bad[3]], [grouped(bad[4])]]
+    assert not any(found[k] for k in range(len(rows) + len(others), len(found)))
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     rows = [(1, "é a@b.de, +49 30 1234567!", "x"), (2, None, "y"), (3, "none", None), (4, "4111111111111111", "z")]
     found = redacted(spark.createDataFrame(rows, "doc_id long, text string, start string"))
