@@ -4,7 +4,8 @@ Menus, scripts, adverts and the like are left out of the tree first, by element
 Every other node gets a density: its characters per tag, raised or lowered by how much of it is
 link text compared with the whole page.  A node's score is the sum of its children's densities; the
 best node is the core of the article.  The lowest density on the way from it up to the body is the
-threshold at which neighbouring parts count as article too.
+threshold at which neighbouring parts count as article too; headings and text with few links that
+lie next to or between such parts belong to it as well, however short they are.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ _BLOCK = frozenset(
 _LEFT_OUT = frozenset(
     "applet audio button canvas datalist dialog embed footer form frame frameset head iframe input map menu nav noframes noscript "
     "object optgroup option script select style svg template textarea title video aside".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _SPACED = frozenset(("br", "td", "th", "img"))  # these part words without ending a block
 # elements that an opening tag ends when it finds them open, and those at which the search stops
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -144,8 +146,37 @@ def _measure(nodes: list[_Node]) -> None:
             node.parent.score += node.density
 
 
-def _article(nodes: list[_Node]) -> list[_Node]:
-    """The subtrees that make up the article, in page order."""
+def _with_neighbours(parts: list[_Node | str], core: _Node, threshold: float) -> list[_Node | str]:
+    """What belongs to the article among the parts of a node that holds its core."""
+    runs: list[list[_Node | str]] = []     # a block stands alone, text and inline elements between blocks together
+    inline = False
+    for part in parts:
+        alone = isinstance(part, _Node) and (part is core or part.tag in _BLOCK)
+        if alone or not inline:
+            runs.append([])
+        runs[-1].append(part)
+        inline = not alone
+    chosen, fits, heads = set(), [], []
+    for i, run in enumerate(runs):
+        nodes = [p for p in run if isinstance(p, _Node) and not p.skipped]
+        chars = sum(n.chars for n in nodes) + sum(len("".join(p.split())) for p in run if isinstance(p, str))
+        few_links = sum(n.link_chars for n in nodes) * 2 < chars
+        heads.append(not chars or any(n.tag in _HEADINGS for n in nodes))
+        fits.append(heads[-1] or few_links)
+        if core in run or few_links and any(n.density >= threshold for n in nodes):
+            chosen.add(i)
+    first, last = min(chosen), max(chosen)
+    while first > 0 and fits[first - 1]:
+        first -= 1
+    while last + 1 < len(runs) and fits[last + 1]:
+        last += 1
+    while last not in chosen and heads[last]:   # the heading of something that is left out
+        last -= 1
+    return [p for i, run in enumerate(runs) if i in chosen or first <= i <= last and fits[i] for p in run]
+
+
+def _article(nodes: list[_Node]) -> _Node:
+    """The subtree that is the article; parts that don't belong to it are taken out."""
     best = max(nodes, key=lambda n: n.score)
     if not best.score:
         best = nodes[0]
@@ -154,15 +185,11 @@ def _article(nodes: list[_Node]) -> list[_Node]:
         path.append(path[-1].parent)
     for node in reversed(path):  # the outermost article element stands for the whole article
         if node.tag == "article":
-            return [node]
+            return node
     threshold = min(n.density for n in path if n.tag != "html" or len(path) == 1)
-    chosen = {id(best)}
-    for node in path[1:]:
-        for part in node.parts:
-            if isinstance(part, _Node) and not part.skipped and part not in path and part.chars and \
-                    part.density >= threshold and part.link_chars * 2 < part.chars:
-                chosen.add(id(part))
-    return [n for n in nodes if id(n) in chosen]
+    for core, node in zip(path, path[1:]):
+        node.parts = _with_neighbours(node.parts, core, threshold)
+    return path[-1]
 
 
 def _blocks(top: _Node) -> Iterator[str]:
@@ -197,7 +224,7 @@ def main_text(html: str | None) -> str:
     tree.feed(html)
     tree.close()
     _measure(tree.nodes)
-    return "\n".join(block for node in _article(tree.nodes) for block in _blocks(node))
+    return "\n".join(_blocks(_article(tree.nodes)))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

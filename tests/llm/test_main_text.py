@@ -25,6 +25,14 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+def test_short_parts_beside_the_text():
+    """Title, lead and a short section stand outside the element that holds most of the text."""
+    links = "<ul><li><a href=a>One of the other pages</a><li><a href=b>Another of the pages</a></ul>"
+    page = (f"<body><div>{links}<h1>A title of about forty characters, no more</h1><p>{LINE[:150]}</p><div>{f'<p>{LINE}</p>' * 5}</div>"
+            f"<section><h2>Later</h2><p>One short paragraph.</p></section>See <a href=c>this</a> as well.<h2>More pages</h2>{links}</div></body>")
+    assert main_text(page) == "\n".join(["A title of about forty characters, no more", LINE[:150].strip(), *[PROSE] * 5, "Later", "One short paragraph.", "See this as well."])
+
+
 def test_every_row_keeps_its_columns(spark):
     pages = spark.createDataFrame([(1, "<p>a</p>", "old"), (2, None, None), (2, None, None)], "page_id long, html string, text string")
     assert sorted(extract_main_text(pages).select("page_id", "text").collect()) == [(1, "a"), (2, ""), (2, "")]
