@@ -1,6 +1,8 @@
 """Main text of web pages by composite text density.
 
-Menus, scripts, adverts and the like are left out of the tree first, by element and by class name.
+Menus, scripts, adverts and the like are left out of the tree first, by element and by class name;
+wrappers that are named like them but hold the article or most of the text stay, and their children
+are judged.
 Every other node gets a density: its characters per tag, raised or lowered by how much of it is
 link text compared with the whole page.  A node's score is the sum of its children's densities; the
 best node is the core of the article.  The lowest density on the way from it up to the body is the
@@ -37,37 +39,41 @@ _CLUTTER = frozenset(
     "consent disclaimer disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notification pagination pager popup promo "
     "promoted related replies respond share sharing sidebar skip social sponsor sponsored subscribe subscription toolbar widget".split())
 _ROLES = frozenset("navigation banner contentinfo complementary search alert dialog menu menubar toolbar form alertdialog".split())
+_TALK = frozenset("comment comments disqus replies respond".split())  # these can be longer than the article
 _KEPT = frozenset(("html", "body", "main", "article"))
 _WITHOUT = frozenset(("no", "has", "with", "without", "js", "is"))
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "score")
+    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "score", "clutter", "plain")
 
-    def __init__(self, tag: str, parent: _Node | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: _Node | None, skipped: bool, clutter: str = ""):
+        self.tag, self.parent, self.skipped, self.clutter = tag, parent, skipped, clutter
         self.parts: list[_Node | str] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.chars = self.tags = self.link_chars = self.link_tags = self.plain = 0
         self.density = self.score = 0.0
 
 
-def _is_clutter(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    if tag in _LEFT_OUT:
-        return True
-    if tag in _KEPT or not attrs:
-        return False
+def _clutter(tag: str, attrs: list[tuple[str, str | None]]) -> str:
+    """Whether an element is clutter: "always", "named" if it may be a wrapper of the article, "talk" for comments, or ""."""
+    if tag in _LEFT_OUT and tag != "form":
+        return "always"
+    found = "named" if tag == "form" else ""
     for name, value in attrs:
         value = (value or "").lower()
-        if name == "hidden" or name == "role" and value in _ROLES or name == "aria-hidden" and value == "true":
-            return True
-        if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-            return True
+        if tag in _KEPT and name not in ("class", "id"):
+            continue
+        if name == "hidden" or name == "aria-hidden" and value == "true" or \
+                name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
+            return "always"
+        if name == "role" and value in _ROLES:
+            found = found or "named"
         if name in ("class", "id"):
             for word in value.split():
                 parts = [p for p in re.split(r"[^a-z]+", word) if p]
                 if parts and parts[0] not in _WITHOUT and (parts[0] in _CLUTTER or parts[-1] in _CLUTTER):
-                    return True
-    return False
+                    found = "talk" if found == "talk" or parts[0] in _TALK or parts[-1] in _TALK else "named"
+    return found
 
 
 class _Tree(HTMLParser):
@@ -95,7 +101,8 @@ class _Tree(HTMLParser):
             return
         parent = self.open[-1]
         header = tag == "header" and not any(n.tag in ("article", "main") for n in self.open)
-        node = _Node(tag, parent, parent.skipped or header or _is_clutter(tag, attrs))
+        clutter = "always" if header else _clutter(tag, attrs)
+        node = _Node(tag, parent, parent.skipped or clutter == "always", clutter)
         parent.parts.append(node)
         self.nodes.append(node)
         if tag not in _VOID:
@@ -119,6 +126,35 @@ class _Tree(HTMLParser):
             self.open[-1].parts.append(data)
 
 
+def _leave_out(nodes: list[_Node]) -> None:
+    """Skip elements named like clutter, except those around the article or most of its text outside links.
+
+    Without an article or main element, the whole page counts as the article here."""
+    for node in reversed(nodes):
+        if node.skipped or node.tag == "a":
+            continue
+        node.plain += sum(len(p) - p.count(" ") for p in node.parts if isinstance(p, str))
+        if node.parent is not None:
+            node.parent.plain += node.plain
+    inside = {id(nodes[0]): False}
+    for node in nodes[1:]:
+        inside[id(node)] = inside[id(node.parent)] or bool(node.clutter) and node.tag not in _KEPT
+    around, whole = set(), nodes[0]
+    for tag in ("main", "article"):    # the longest one, and one outside all clutter if there is any
+        found = [n for n in nodes if n.tag == tag and not n.skipped and not n.clutter and n.plain]
+        node = max(found, key=lambda n: (not inside[id(n)], n.plain), default=None)
+        whole = node or whole
+        while node is not None:
+            around.add(id(node))
+            node = node.parent
+    within = {id(whole)}
+    for node in nodes[1:]:
+        if id(node.parent) in within:
+            within.add(id(node))
+        wrapper = id(node) in around or node.clutter == "named" and id(node) in within and node.plain * 2 > whole.plain
+        node.skipped = node.skipped or node.parent.skipped or bool(node.clutter) and node.tag not in _KEPT and not wrapper
+
+
 def _measure(nodes: list[_Node]) -> None:
     """Densities and scores, children before parents."""
     for node in reversed(nodes):
@@ -223,6 +259,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _leave_out(tree.nodes)
     _measure(tree.nodes)
     return "\n".join(_blocks(_article(tree.nodes)))
 

@@ -33,6 +33,20 @@ def test_short_parts_beside_the_text():
     assert main_text(page) == "\n".join(["A title of about forty characters, no more", LINE[:150].strip(), *[PROSE] * 5, "Later", "One short paragraph.", "See this as well."])
 
 
+@pytest.mark.parametrize("wrapper", ["div class='site right-sidebar'", "form action=/", "div role=form", "div class='elementor-widget'"])
+@pytest.mark.parametrize("core", ["article", "main", "div"])
+def test_wrappers_named_like_clutter(wrapper, core):
+    text = f"<{core}><h1>Title</h1><p>{LINE}</p><p>{LINE}</p></{core}>"
+    beside = f"<div class=sidebar><p>{LINE}</p></div><div class=comments><article class=comment-body><p>{LINE}</p></article></div>"
+    page = f"<body><{wrapper}><div class=widget>{text}</div>{beside if core != 'div' else ''}</{wrapper.split()[0]}></body>"
+    assert main_text(page) == f"Title\n{PROSE}\n{PROSE}"
+
+
+def test_clutter_may_be_longer_than_the_article():
+    assert main_text(f"<body><div class=ad>{LINE}</div><article><h1>Title</h1><div class=text-widget><p>Short.</p></div></article></body>") == "Title\nShort."
+    assert main_text(f"<body><div><p>{LINE}</p></div><div class=comments><p>{LINE * 5}</p></div></body>") == PROSE
+
+
 def test_every_row_keeps_its_columns(spark):
     pages = spark.createDataFrame([(1, "<p>a</p>", "old"), (2, None, None), (2, None, None)], "page_id long, html string, text string")
     assert sorted(extract_main_text(pages).select("page_id", "text").collect()) == [(1, "a"), (2, ""), (2, "")]
