@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.session import written
 
-DEPTH = 3                   # segments kept apart; what follows is part of every template
+LEAST_DEPTH = 3             # segments kept apart at least; rules on deeper paths need more
 PRIOR_LABELS = 2.0          # weight of the assumption that half of the labels are blocked
 LEAST_PURITY = 0.9          # smoothed share of blocked labels, and of blocked values, from which a template is blocked
 DEVIATIONS = 2.0            # branches closer than this many standard deviations are alike
@@ -54,10 +54,10 @@ def rule_for(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def _segments(path: Column) -> list[Column]:
+def _segments(path: Column, depth: int) -> list[Column]:
     """The first segments of a path; empty where it has ended."""
     segments = F.filter(F.split(path, "/"), lambda s: s != "")
-    return [F.coalesce(F.get(segments, F.lit(i)), F.lit("")) for i in range(DEPTH)]
+    return [F.coalesce(F.get(segments, F.lit(i)), F.lit("")) for i in range(depth)]
 
 
 def _standing_values(tree: DataFrame, above: list[str], segment: str) -> DataFrame:
@@ -72,21 +72,21 @@ def _standing_values(tree: DataFrame, above: list[str], segment: str) -> DataFra
     return values.join(others, above, "left").where(F.col("out") | ~F.col("vary")).select(*above, segment)
 
 
-def blocked_paths(urls: DataFrame) -> DataFrame:
+def blocked_paths(urls: DataFrame, depth: int) -> DataFrame:
     """Hosts and first segments (s0, s1, ...) of the paths whose template is blocked.
 
     ``urls`` has host, the segments and the number ``blocked`` (1, 0 or null for unlabelled)."""
-    segments = [f"s{i}" for i in range(DEPTH)]
-    leaf = [f"t{i}" for i in range(DEPTH)]
+    segments = [f"s{i}" for i in range(depth)]
+    leaf = [f"t{i}" for i in range(depth)]
     tree = written(urls.groupBy("host", *segments).agg(
         F.count("*").alias("rows"), F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked")), "path-segments")
-    for i in range(DEPTH):  # from the root down: values that vary share one branch
+    for i in range(depth):  # from the root down: values that vary share one branch
         above = ["host", *leaf[:i]]
         standing = _standing_values(tree, above, segments[i]).withColumn("stands", F.lit(True))
         tree = tree.join(standing, [*above, segments[i]], "left").withColumn(
             leaf[i], F.when(F.col("stands") | (F.col(segments[i]) == ""), F.col(segments[i])).otherwise(WILDCARD)).drop("stands")
         tree = written(tree, "path-templates")
-    for i in reversed(range(DEPTH)):  # from the leaves up: labelled branches with like labels become one
+    for i in reversed(range(depth)):  # from the leaves up: labelled branches with like labels become one
         around = ["host", *leaf[:i], *leaf[i + 1:]]
         branch = (tree.where(F.col(leaf[i]) != WILDCARD).groupBy(*around, leaf[i])
                   .agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k")).where("n > 0"))
@@ -114,14 +114,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     ``pages`` has page_id and url; other columns are ignored.  Null urls and those without :// have
     an empty host and path and are allowed, as is every template without labels."""
+    depth = max([LEAST_DEPTH, *(1 + len([s for s in start.split("/") if s]) for _, _, start in rules)])  # one more than the deepest rule
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     fits = rule_for(F.col("host"), F.col("path"), rules)
-    urls = urls.select("*", fits.alias("fits"), *(s.alias(f"s{i}") for i, s in enumerate(_segments(F.col("path")))))
+    urls = urls.select("*", fits.alias("fits"), *(s.alias(f"s{i}") for i, s in enumerate(_segments(F.col("path"), depth))))
     urls = urls.withColumn("blocked", F.when(F.col("fits").isNotNull(), (F.col("fits.verdict") == "block").cast("int")))
-    templates = blocked_paths(urls).withColumn("template_blocked", F.lit(True))
+    templates = blocked_paths(urls, depth).withColumn("template_blocked", F.lit(True))
     own = F.when(F.col("template_blocked"), "block").otherwise("allow")
-    return (urls.join(templates, ["host", *(f"s{i}" for i in range(DEPTH))], "left")
+    return (urls.join(templates, ["host", *(f"s{i}" for i in range(depth))], "left")
             .select("page_id", "host", "path", F.col("fits.rule").alias("rule"), F.coalesce("fits.verdict", own).alias("verdict")))
 
 

@@ -46,5 +46,11 @@ def test_agreeing_values_decide_for_varying_names(spark):
     assert {urls[r.page_id] for r in found if r.verdict == "block"} == {f"http://shop.example/offer/{n}" for n in names}
 
 
+def test_rules_on_deep_paths_leave_their_neighbours(spark):
+    urls = [f"http://shop.example/a/b/c/{w}/{i}" for w in ("bad", "news") for i in range(20)]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), SCHEMA), [("block", "shop.example", "/a/b/c/bad/")]).collect()
+    assert {urls[r.page_id] for r in found if r.verdict == "block"} == set(urls[:20])
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA), RULES).collect() == []
