@@ -26,6 +26,7 @@ PRIOR = 1.5                 # a context seen c times counts as prior * c ** 0.9
 GROWTH = 0.9
 LOT_TOKENS = 2_000_000
 BUCKET_TOKENS = 2_000_000
+APART = 20                  # two n-grams share a key with a chance of 2 ** -20; single words practically never
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _END = np.uint64(0x2545F4914F6CDD1D)  # follows the last word of each text
@@ -90,31 +91,31 @@ def _unpack_rising(raw: bytes, count: int) -> np.ndarray:
 class _Lot:
     """The n-grams of one lot: per order, its distinct ones by context and word, and that at each token."""
 
-    def __init__(self, row: dict, order: int):
+    def __init__(self, row: dict, order: int, corpus: int):
         self.ids, present = np.frombuffer(row["doc_ids"], np.int64).reshape(2, -1)
         self.present = present.astype(bool)
         self.held_out = np.frombuffer(row["held_out"], bool)
         self.lengths = np.frombuffer(row["lengths"], np.int64)
-        self.tokens = _unpack(row["tokens"], np.uint32, row["n"]).astype(np.int64)
+        self.tokens = _unpack(row["tokens"], np.uint32, row["n"]).astype(np.int32)
         words = np.frombuffer(row["vocabulary"], np.uint64)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.parents, self.words = [np.zeros(len(words), np.int64)], [np.arange(len(words))]
+        self.parents, self.words = [np.zeros(len(words), np.int32)], [np.arange(len(words), dtype=np.int32)]
         self.at = [self.tokens]                         # the n-gram that ends at each token, -1 if it would start before its text
-        keys = [mix(words) | np.uint64(1)]              # odd for words, even for longer n-grams
+        cut = np.uint64(max(1, 64 - APART - (order * corpus).bit_length()))  # shorter keys travel lighter
+        hashes = [words]
         for _ in range(1, order):
-            before = np.concatenate([[-1], self.at[-1][:-1]])
+            before = np.roll(self.at[-1], 1)
             before[self.starts] = -1
-            inside = np.flatnonzero(before >= 0)
-            pairs, number = np.unique(before[inside] * len(words) + self.tokens[inside], return_inverse=True)
-            at = np.full(len(self.tokens), -1)
-            at[inside] = number
-            self.parents.append(pairs // len(words))
-            self.words.append(pairs % len(words))
-            self.at.append(at)
-            keys.append(mix(keys[-1][self.parents[-1]] * _ODD + words[self.words[-1]]) & ~np.uint64(1))
-        self.sizes = [len(k) for k in keys]
-        self.keys = np.concatenate(keys)
-        self.order = np.argsort(self.keys)
+            inside = before >= 0
+            pairs, number = np.unique(before[inside] * np.int64(len(words)) + self.tokens[inside], return_inverse=True)
+            self.at.append(np.full(len(self.tokens), -1, np.int32))
+            self.at[-1][inside] = number
+            self.parents.append((pairs // len(words)).astype(np.int32))
+            self.words.append((pairs % len(words)).astype(np.int32))
+            hashes.append(mix(hashes[-1][self.parents[-1]] * _ODD + words[self.words[-1]]))
+        self.sizes = [len(h) for h in hashes]
+        self.keys = np.concatenate([mix(words) | np.uint64(1), *[h >> cut << cut for h in hashes[1:]]])  # odd for words alone
+        self.order = np.argsort(self.keys).astype(np.int32)
 
     def counts(self) -> np.ndarray:
         """How often each n-gram stands in the texts to learn from."""
@@ -137,7 +138,7 @@ class _Lot:
         trie = Trie(seen, weight[0])
         numbers = np.cumsum(seen) - 1
         for n in range(1, len(count)):
-            shorter = np.zeros(self.sizes[n], np.int64)  # the same words without the first
+            shorter = np.zeros(self.sizes[n], np.int32)  # the same words without the first
             inside = self.at[n] >= 0
             shorter[self.at[n][inside]] = self.at[n - 1][inside]
             context = self.parents[n]
@@ -186,11 +187,12 @@ def score_texts(docs: DataFrame, order: int = ORDER, prior: float = PRIOR) -> Da
     table gives no rows."""
     spark = docs.sparkSession
     lots = written(docs.select(F.col("doc_id").cast("long"), "text", F.col("held_out").cast("boolean")).mapInArrow(_to_lots, LOTS), "token-lots")
-    buckets = max(1, math.ceil((lots.agg(F.sum("n")).first()[0] or 0) / BUCKET_TOKENS))
+    corpus = lots.agg(F.sum("n")).first()[0] or 0
+    buckets = max(1, math.ceil(corpus / BUCKET_TOKENS))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            lot = _Lot(row, order)
+            lot = _Lot(row, order, corpus)
             keys, counts, borders = lot.keys[lot.order], lot.counts()[lot.order].astype(np.uint32), lot.borders(buckets)
             parts = list(zip(borders[:-1].tolist(), borders[1:].tolist()))
             yield pa.RecordBatch.from_arrays([
@@ -205,7 +207,7 @@ def score_texts(docs: DataFrame, order: int = ORDER, prior: float = PRIOR) -> Da
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            lot = _Lot(row, order)
+            lot = _Lot(row, order, corpus)
             found = np.empty(len(lot.keys), np.int64)
             found[lot.order] = np.concatenate([_unpack(p["totals"], np.int64, p["size"]) for p in row["parts"]])
             yield lot.score(found, tokens, distinct, prior)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 STEPS = 2048                # codes per power of ten
+PART = 1 << 17              # tokens that are looked up together
 
 
 class Pointers:
@@ -24,7 +25,7 @@ class Pointers:
 
     def start(self, group: np.ndarray) -> np.ndarray:
         """How many members the groups before this one have."""
-        number = np.maximum(group - 1, 0)  # the one that closes the group before
+        number = np.maximum(group.astype(np.int64) - 1, 0)  # the one that closes the group before
         at = np.searchsorted(self.ones, number, "right") - 1
         left, word, place = number - self.ones[at], self.words[at] if len(self.words) else at.astype(np.uint64), at * 64
         for width in (32, 16, 8, 4, 2, 1):
@@ -46,7 +47,7 @@ class Trie:
     the word in this context, and the log10 weight that shorter contexts have behind this node."""
 
     def __init__(self, known: np.ndarray, backoff: np.ndarray):
-        self.roots = np.where(known, np.cumsum(known) - 1, -1)  # node of each word
+        self.roots = np.where(known, np.cumsum(known) - 1, -1).astype(np.int32)  # node of each word
         self.backoffs = [to_codes(backoff[known])]
         self.pointers: list[Pointers] = []
         self.words: list[np.ndarray] = []
@@ -79,13 +80,12 @@ class Trie:
         ``log10`` has every token's probability without context."""
         node, value = self.roots[tokens], log10
         for level in range(len(self.words)):
-            context = np.concatenate([[-1], node[:-1]])
+            context = np.roll(node, 1)
             context[first] = -1
-            node = np.full(len(tokens), -1)
-            at = np.flatnonzero(context >= 0)
-            node[at] = self.successors(level, context[at], tokens[at])
-            value = value.copy()
-            value[at] -= self.backoffs[level][context[at]] / STEPS
-            at = np.flatnonzero(node >= 0)
-            value[at] = self.codes[level][node[at]] / -STEPS
+            node, value = np.full(len(tokens), -1, np.int32), value.copy()
+            known = np.flatnonzero(context >= 0)
+            for at in np.split(known, range(PART, len(known), PART)):
+                node[at] = self.successors(level, context[at], tokens[at])
+                value[at] = np.where(node[at] >= 0, self.codes[level][node[at]] / -STEPS,
+                                     value[at] - self.backoffs[level][context[at]] / STEPS)
         return value
