@@ -24,7 +24,7 @@ from sparkworks.session import written
 ORDER = 3
 PRIOR = 1.5                 # a context seen c times counts as prior * c ** 0.9 tokens more, dealt as in the shorter context
 GROWTH = 0.9
-LOT_TOKENS = 2_000_000
+LOT_TOKENS = 1_000_000
 BUCKET_TOKENS = 2_000_000
 APART = 20                  # two n-grams share a key with a chance of 2 ** -20; single words practically never
 
