@@ -21,9 +21,9 @@ from sparkworks.session import written
 
 LEAST_COSINE = 0.93
 SAMPLE = 20_000             # vectors that the centres are fitted on; every vector is assigned
-CELL = 1000                 # vectors that a cell should hold
-MOST_CELLS = 1024
-SLACK = 0.25                # a cell whose centre is this much less similar than the best is searched too
+CELL = 1000                 # vectors of one label that a cell should hold
+MOST_CENTRES = 1024         # beyond it, cells are divided by a second set of centres, for what the first leaves over
+SLACK = 0.1                 # a cell whose centre is this much less similar than the best is searched too
 BLOCK = 1500                # vectors on one side of a matrix product
 
 
@@ -47,18 +47,40 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.float64).reshape(len(column), -1)
 
 
-def fit_centres(vectors: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
-    """Spherical k-means; empty cells keep their centre."""
+def _nearness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return vectors @ centres.T - (centres * centres).sum(axis=1) / 2
+
+
+def fit_centres(vectors: np.ndarray, count: int, spherical: bool = True, rounds: int = 12) -> np.ndarray:
+    """K-means, by direction if spherical; empty cells keep their centre."""
     centres = vectors[np.random.default_rng(0).permutation(len(vectors))[:count]]
     for _ in range(rounds):
-        home = (vectors @ centres.T).argmax(axis=1)
+        home = _nearness(vectors, centres).argmax(axis=1)
         sums = np.zeros_like(centres)
         np.add.at(sums, home, vectors)
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(norms > 0, sums / np.maximum(norms, 1e-300), centres)
+        size = np.linalg.norm(sums, axis=1) if spherical else np.bincount(home, minlength=len(centres)).astype(float)
+        centres = np.where(size[:, None] > 0, sums / np.maximum(size, 1e-300)[:, None], centres)
     return centres
 
 
+class Cells:
+    """Cells for vectors of one length, from centres fitted on a sample."""
+
+    def __init__(self, sample: np.ndarray, count: int):
+        self.first = fit_centres(sample, min(count, MOST_CENTRES, len(sample)))
+        rest = sample - self.first[_nearness(sample, self.first).argmax(axis=1)]
+        self.second = fit_centres(rest, min(-(-count // MOST_CENTRES), MOST_CENTRES, len(sample)), spherical=False)
+
+    def of(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which cells each vector looks into: rows of the vectors, cells, and whether the vector is at home there."""
+        near = _nearness(vectors, self.first)
+        rows, first = np.nonzero(near >= near.max(axis=1, keepdims=True) - SLACK)
+        home = first == near.argmax(axis=1)[rows]
+        near = _nearness(vectors[rows] - self.first[first], self.second)
+        again, second = np.nonzero(near >= near.max(axis=1, keepdims=True) - SLACK)
+        return rows[again], first[again] * len(self.second) + second, home[again] & (second == near.argmax(axis=1)[again])
+
+
 def _compare(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     """Links of one block: per vector, the number of vectors at home here that it links with, and the
     smallest vector of the block that links lead to."""
@@ -69,9 +91,16 @@ def _compare(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     side, one = rows["side"].to_numpy(), rows["pieces_differ"].to_numpy()
     if one.any():
         linked &= side[:, None] != side[None, :]
-    home = rows["home"].to_numpy()
+    # A pair from two cells may meet in both: it counts in the lower one then, and for both vectors.
+    here, homes = rows["cell"].iloc[0], rows["home"].to_numpy()
+    home = homes == here
+    others, number = np.unique(homes, return_inverse=True)
+    looks = np.zeros((len(rows), len(others)), bool)
+    for i, cells in enumerate(rows["cells"]):
+        looks[i] = np.isin(others, cells)
     linked &= home[:, None] | home[None, :]
-    links = (linked & home[None, :]) @ rows["copies"].to_numpy()
+    elsewhere = home[:, None] & looks[:, number] & (homes < here)[None, :]
+    links = (linked & ~elsewhere & ~elsewhere.T) @ rows["copies"].to_numpy()
     low = np.arange(len(rows))
     partners = [np.flatnonzero(x) for x in linked]
     changed = True
@@ -91,7 +120,7 @@ def near_vector_groups(vectors: DataFrame, least: float = LEAST_COSINE) -> DataF
     Vectors are compared only when their labels are equal and not null.  Null, empty and zero vectors
     and those with null or non-finite components link with nothing, nor do vectors of different
     lengths.  ``kept`` marks the smallest vec_id of each group.  Every vector is indexed; centres are
-    fitted on at most ``SAMPLE`` vectors.  Other columns are ignored; an empty table gives no rows."""
+    fitted on about ``SAMPLE`` vectors of each length.  Other columns are ignored; an empty table gives no rows."""
     spark = vectors.sparkSession
     units = written(vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), F.col("embedding").cast("array<double>"))
                     .mapInArrow(unit_vectors, "vec_id long, label string, unit binary")
@@ -101,33 +130,37 @@ def near_vector_groups(vectors: DataFrame, least: float = LEAST_COSINE) -> DataF
     first = units.join(leaders.select(F.col("leader").alias("vec_id"), "copies"), "vec_id")
 
     size = F.octet_length("unit")
-    centres = {}
-    for length, count in first.groupBy(size).count().orderBy(F.desc("count"), size).limit(16).collect():
-        sample = _matrix(first.where(size == length).orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("unit").toPandas()["unit"])
-        centres[length] = fit_centres(sample, min(MOST_CELLS, max(1, count // CELL), len(sample)))
-    held = spark.sparkContext.broadcast(centres)
+    cells = {}
+    held = first.groupBy(size.alias("length"), "label").count().groupBy("length").agg(F.sum("count").alias("all"), F.max("count").alias("most"))
+    for length, count, most in held.orderBy(F.desc("all"), "length").limit(16).collect():
+        share = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(min(1.0, 1.2 * SAMPLE / count) * (1 << 30))
+        sample = _matrix(first.where((size == length) & share).select("vec_id", "unit").toPandas().sort_values("vec_id")["unit"])
+        cells[length] = Cells(sample, max(1, most // CELL)) if len(sample) else None
+    known = spark.sparkContext.broadcast(cells)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, cells, home = [], [], []
-            for i, unit in enumerate(batch.column("unit").to_pylist()):
-                near = held.value[len(unit)] @ np.frombuffer(unit) if len(unit) in held.value else np.ones(1)
-                best = int(near.argmax())
-                found = np.flatnonzero(near >= near[best] - SLACK)
-                rows.append(np.full(len(found), i))
-                cells.append(found)
-                home.append(found == best)
-            if rows:
-                taken = batch.take(pa.array(np.concatenate(rows)))
-                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(np.concatenate(cells)), pa.array(np.concatenate(home))],
-                                                 [*taken.schema.names, "cell", "home"])
+            units = batch.column("unit").to_pylist()
+            lengths = np.array([len(u) for u in units])
+            for length in np.unique(lengths):
+                at = np.flatnonzero(lengths == length)
+                vectors = np.frombuffer(b"".join(units[i] for i in at), np.float64).reshape(len(at), -1)
+                if known.value.get(length):
+                    rows, cell, home = known.value[length].of(vectors)
+                else:
+                    rows, cell, home = np.arange(len(at)), np.zeros(len(at), np.int64), np.ones(len(at), bool)
+                looks = np.split(cell, np.flatnonzero(np.diff(rows)) + 1)
+                taken = batch.take(pa.array(at[rows]))
+                yield pa.RecordBatch.from_arrays(
+                    [*taken.columns, pa.array(cell), pa.array(cell[home][rows]), pa.array([looks[i] for i in rows], pa.list_(pa.int64()))],
+                    [*taken.schema.names, "cell", "home", "cells"])
 
     key = ["label", "length", "cell"]
     placed = written(first.select("vec_id", "label", "copies", "unit").mapInArrow(
-        assign, "vec_id long, label string, copies long, unit binary, cell long, home boolean").withColumn("length", size), "vector-cells")
-    cells = placed.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("pieces"))
+        assign, "vec_id long, label string, copies long, unit binary, cell long, home long, cells array<long>").withColumn("length", size), "vector-cells")
+    sizes = placed.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("pieces"))
     piece = F.pmod(F.xxhash64("vec_id"), F.col("pieces")).cast("int")
-    blocks = (placed.join(cells, key).withColumn("side", piece)
+    blocks = (placed.join(sizes, key).withColumn("side", piece)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
               .withColumn("one", F.least("side", "other")).withColumn("two", F.greatest("side", "other"))
               .withColumn("pieces_differ", F.col("one") < F.col("two")))

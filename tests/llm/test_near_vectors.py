@@ -25,10 +25,11 @@ def brute_force(rows):
     return found
 
 
-@pytest.mark.parametrize("block", [1500, 20])
-def test_links_equal_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize("block,centres", [(1500, 1024), (20, 1024), (1500, 2)])
+def test_links_equal_brute_force(spark, monkeypatch, block, centres):
     monkeypatch.setattr(near_vectors, "BLOCK", block)
-    monkeypatch.setattr(near_vectors, "CELL", 100)
+    monkeypatch.setattr(near_vectors, "CELL", 50)
+    monkeypatch.setattr(near_vectors, "MOST_CENTRES", centres)  # 2: two levels of cells
     rng = np.random.default_rng(5)
     rows = []
     for _ in range(150):
