@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.llm.word_tokens import WordTokens
+from sparkworks.llm.word_tokens import word_tokens
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
@@ -114,8 +114,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, l
     ``docs`` has doc_id and text; other columns are ignored.  Every document ends with an end id, so
     null and empty texts are one token long.  ``ids`` holds the piece's token ids as little-endian
     unsigned 32-bit numbers; sequence numbers are unique, not consecutive.  An empty table gives no rows."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())  # as large as its vocabulary
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(tokenizer_file)
+        words = word_tokens(tokenizer.value)
         first = TaskContext.get().partitionId() << 36
         held_ids: list[int] = []
         held: list[np.ndarray] = []

@@ -7,6 +7,8 @@ distinct piece are kept in a hash table of numpy arrays and copied from there.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 from sparkworks.llm.shingles import blocks, run_hashes, word_edges
@@ -20,12 +22,12 @@ _MARK[list(b".,;:!?|%$*#&()")] = True
 
 
 class WordTokens:
-    """Encodes texts; remembers the pieces it has seen."""
+    """Encodes texts by a tokenizer given as JSON; remembers the pieces it has seen."""
 
-    def __init__(self, path: str):
+    def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = Tokenizer.from_str(tokenizer)
         self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that end a run of letters
         for token, number in self.tokenizer.get_vocab().items():
             self.last[number] = token.endswith("</w>")
@@ -143,3 +145,9 @@ class WordTokens:
                 joined, members, size = [], [], 0
         flush()
         return found
+
+
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer: str) -> WordTokens:
+    """The one table of a worker process, which its tasks fill together."""
+    return WordTokens(tokenizer)
