@@ -53,8 +53,47 @@ def vincenty_metres(lat1, lon1, lat2, lon2, max_iter: int = 200, tol: float = 1e
     return np.where(done, dist, np.nan)
 
 
+def _halfway(lat, lon, turn) -> tuple[np.ndarray, np.ndarray]:
+    """The point a quarter of the globe away from (lat, lon), in the direction ``turn``; in degrees."""
+    phi, lam = np.radians(lat), np.radians(lon)
+    east, north = np.sin(turn), np.cos(turn)
+    x = -np.sin(phi) * np.cos(lam) * north - np.sin(lam) * east
+    y = -np.sin(phi) * np.sin(lam) * north + np.cos(lam) * east
+    return np.degrees(np.arcsin(np.clip(np.cos(phi) * north, -1, 1))), np.degrees(np.arctan2(y, x))
+
+
+def _opposite_metres(lat1, lon1, lat2, lon2, directions: int = 64, rounds: int = 40) -> np.ndarray:
+    """Distances of nearly opposite points: the shortest way through any point halfway round.
+
+    Both halves are short enough for the formula.  The best of some directions is narrowed down by
+    golden sections; the length is flat there, so it is exact long before the direction is."""
+    def length(turn):
+        at = _halfway(lat1, lon1, turn)
+        return vincenty_metres(lat1, lon1, *at) + vincenty_metres(*at, lat2, lon2)
+
+    step = 2 * np.pi / directions
+    best = np.argmin([length(np.full(len(lat1), k * step)) for k in range(directions)], axis=0) * step
+    low, high, golden = best - step, best + step, (np.sqrt(5) - 1) / 2
+    for _ in range(rounds):
+        one, two = high - golden * (high - low), low + golden * (high - low)
+        left = length(one) < length(two)
+        low, high = np.where(left, low, one), np.where(left, two, high)
+    return length((low + high) / 2)
+
+
+def geodesic_metres(lat1, lon1, lat2, lon2) -> np.ndarray:
+    """Distances in metres for all pairs of points, nearly opposite ones included; NaN for NaN."""
+    points = [np.asarray(x, dtype=float) for x in (lat1, lon1, lat2, lon2)]
+    points[3] = points[1] + (points[3] - points[1] + 180) % 360 - 180  # the short way round
+    found = vincenty_metres(*points)
+    left = np.flatnonzero(np.isnan(found) & ~np.isnan(sum(points)))
+    if len(left):
+        found[left] = _opposite_metres(*[x[left] for x in points])
+    return found
+
+
 @pandas_udf(DoubleType())
 def geodesic_distance(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
-    """Metres between two points; null for null input or when the formula does not converge."""
-    d = vincenty_metres(lat1, lon1, lat2, lon2)
+    """Metres between two points; null for null input."""
+    d = geodesic_metres(lat1, lon1, lat2, lon2)
     return pd.Series(d).where(~np.isnan(d), None)
