@@ -10,10 +10,14 @@ a celebrity with a huge degree has few out-edges and generates few wedges.
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkworks.operators.relational import top_n_per_group, with_row_index
+from sparkworks.session import written
+
 
 def undirected_edges(edges: DataFrame, src: str = "src_id", dst: str = "dst_id") -> DataFrame:
     """Distinct unordered pairs (a < b), self-loops dropped."""
@@ -61,10 +65,9 @@ def common_neighbours(und: DataFrame) -> DataFrame:
     the lists come from the triangle list: each triangle contributes its third
     vertex to each of its three edges.
     """
-    t = triangles(und)
-    per_edge = (t.select(F.col("v1").alias("a"), F.col("v2").alias("b"), F.col("v3").alias("c"))
-                .unionByName(t.select(F.col("v1").alias("a"), F.col("v3").alias("b"), F.col("v2").alias("c")))
-                .unionByName(t.select(F.col("v2").alias("a"), F.col("v3").alias("b"), F.col("v1").alias("c"))))
+    edge = lambda a, b, c: F.struct(F.col(a).alias("a"), F.col(b).alias("b"), F.col(c).alias("c"))
+    edges = F.array(edge("v1", "v2", "v3"), edge("v1", "v3", "v2"), edge("v2", "v3", "v1"))
+    per_edge = triangles(und).select(F.inline(edges))
     lists = per_edge.groupBy("a", "b").agg(F.array_sort(F.collect_list("c")).alias("common"))
     empty = F.array().cast("array<bigint>")
     return und.join(lists, ["a", "b"], "left").select("a", "b", F.coalesce("common", empty).alias("common"))
@@ -92,41 +95,48 @@ def friend_suggestions(und: DataFrame, n: int, hub_degree: int | None = None) ->
     all pairs of a hub's neighbourhood.  The default threshold is
     sqrt(2 |E|), which bounds both the light pairs (<= threshold * 2|E|) and
     the number of hubs (<= threshold).
-    """
-    import math
 
-    from sparkworks.operators.relational import top_n_per_group, with_row_index
+    A candidate not met through a light middle shares at most u's hubs.  So
+    u needs no class at all once its n-th candidate shares more than that,
+    and otherwise only classes that share as many hubs as the n-th candidate
+    has in common; such a class holds one of u's smallest hubs, all but that
+    many less one, and is looked up by these alone.
+    """
     adj = _both_directions(und)
     deg = degrees(und)
     if hub_degree is None:
         hub_degree = max(1, int(math.sqrt(2 * und.count())))
-    hubs = deg.where(F.col("deg") > hub_degree).select(F.col("v").alias("w"))
+    hubs = deg.where(F.col("deg") > hub_degree).select(F.col("v").alias("w"), F.struct("deg", F.col("v").alias("h")).alias("hub"))
 
-    light = adj.join(hubs, "w", "left_anti")
+    light = adj.join(hubs.select("w"), "w", "left_anti")
     pairs = (light.join(light.select("w", F.col("u").alias("v")), "w").where(F.col("u") != F.col("v"))
              .groupBy("u", "v").agg(F.count(F.lit(1)).alias("_ml")))
     adjacent = adj.select(F.col("w").alias("u"), F.col("u").alias("v"))
-    sig = (adj.join(hubs, "w", "left_semi").groupBy("u")
-           .agg(F.array_sort(F.collect_list("w")).alias("sig")))
+    sig = adj.join(hubs, "w").groupBy("u").agg(F.array_sort(F.collect_list("hub"))["h"].alias("sig"))  # smallest hubs first
     sig_u = sig.select("u", F.col("sig").alias("_su"))
     sig_v = sig.select(F.col("u").alias("v"), F.col("sig").alias("_sv"))
 
-    explicit = (pairs.join(adjacent, ["u", "v"], "left_anti")
+    explicit = written(pairs.join(adjacent, ["u", "v"], "left_anti")
                 .join(sig_u, "u", "left").join(sig_v, "v", "left")
                 .select("u", "v", (F.col("_ml") + F.coalesce(F.size(F.array_intersect("_su", "_sv")), F.lit(0)))
-                        .alias("mutual")))
+                        .alias("mutual")), "candidates")
+    last = (top_n_per_group(explicit, ["u"], [F.col("mutual").desc()], n).where(F.col("rank") == n)
+            .select("u", F.col("mutual").alias("_last")))
+    needed = F.coalesce("_last", F.lit(1))
+    open_users = sig_u.join(last, "u", "left").where(F.size("_su") >= needed).select("u", "_su", needed.cast("int").alias("_need"))
 
     # Signature classes: members ranked by id inside each class.
     members = with_row_index(sig.select(F.col("sig").alias("cls"), F.col("u").alias("v")), ["cls", "v"], "_i")
     starts = members.groupBy("cls").agg(F.min("_i").alias("_start"))
     ranked = members.join(starts, "cls").select("cls", "v", (F.col("_i") - F.col("_start") + 1).alias("_rank"))
     class_hubs = sig.select(F.col("sig").alias("cls")).distinct().select("cls", F.explode("cls").alias("h"))
-    touched = (sig_u.select("u", "_su", F.explode("_su").alias("h")).join(class_hubs, "h")
-               .select("u", "cls", F.size(F.array_intersect("_su", "cls")).alias("_k")).distinct())
+    smallest = F.slice("_su", F.lit(1), F.size("_su") - F.col("_need") + 1)
+    touched = (open_users.select("u", "_su", "_need", F.explode(smallest).alias("h")).join(class_hubs, "h")
+               .withColumn("_k", F.size(F.array_intersect("_su", "cls"))).where("_k >= _need").select("u", "cls", "_k").distinct())
     excluded = (adjacent.unionByName(pairs.select("u", "v"))
                 .unionByName(adj.select(F.col("w").alias("u"), F.col("w").alias("v")))
                 .distinct())
-    per_class = (excluded.join(sig_v, "v").groupBy("u", F.col("_sv").alias("cls"))
+    per_class = (excluded.join(open_users.select("u"), "u", "left_semi").join(sig_v, "v").groupBy("u", F.col("_sv").alias("cls"))
                  .agg(F.count(F.lit(1)).alias("_e")))
     fetch = (touched.join(per_class, ["u", "cls"], "left")
              .select("u", "cls", "_k", F.explode(F.sequence(F.lit(1).cast("long"),
@@ -141,6 +151,15 @@ def friend_suggestions(und: DataFrame, n: int, hub_degree: int | None = None) ->
                       F.col("v").alias("candidate"), F.col("mutual").cast("bigint").alias("mutual"))
 
 
+def with_shared_hubs(pairs: DataFrame, und: DataFrame, u: str, v: str, hub_degree: int) -> DataFrame:
+    """Pairs of vertices with ``via_hubs``, the number of neighbours they share that have more than ``hub_degree``."""
+    hubs = degrees(und).where(F.col("deg") > hub_degree).select(F.col("v").alias("w"))
+    adj = _both_directions(und).join(hubs, "w", "left_semi")
+    both = (pairs.select(u, v).join(adj.withColumnRenamed("u", u), u).join(adj.withColumnRenamed("u", v), ["w", v])
+            .groupBy(u, v).agg(F.count(F.lit(1)).alias("via_hubs")))
+    return pairs.join(both, [u, v], "left").fillna(0, ["via_hubs"])
+
+
 CHECK_EVERY = 5         # rounds of PageRank between two looks at the largest change
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.operators import graph
+from sparkworks.operators.components import connected_components
+from sparkworks.session import written
 from sparkworks.sources.tables import clean_location, read_table
 
 UNDIRECTED_CTE = """
@@ -138,6 +140,43 @@ FROM c QUALIFY rank <= 10
 """
 
 
+HUB_DEGREE = 12             # a user with more friends than this is a hub
+
+
+def recommend_friends_at_scale(spark: SparkSession, data_dir: str, n: int = 10, hub_degree: int = HUB_DEGREE) -> DataFrame:
+    """The suggestions of :func:`recommend_friends`, and how many of the shared friends are hubs.
+
+    ``hub_degree`` changes ``via_hubs`` only: hubs count in full, as users, candidates and shared friends."""
+    und = written(_friendships(spark, data_dir), "friendships")
+    found = written(graph.friend_suggestions(und, n), "suggestions")
+    return graph.with_shared_hubs(found, und, "user_id", "candidate", hub_degree).select(
+        "user_id", "rank", "candidate", "mutual", "via_hubs")
+
+
+RECOMMEND_FRIENDS_AT_SCALE_SQL = f"""
+WITH {UNDIRECTED_CTE},
+adj AS (SELECT a AS u, b AS v FROM und UNION ALL SELECT b, a FROM und),
+d AS (SELECT u, count(*) AS deg FROM adj GROUP BY u),
+m AS (SELECT x.v AS u, y.v AS cand, count(*) AS mutual, count(*) FILTER (d.deg > {HUB_DEGREE}) AS via_hubs
+      FROM adj x JOIN adj y ON x.u = y.u AND x.v <> y.v JOIN d ON d.u = x.u GROUP BY 1, 2),
+c AS (SELECT m.* FROM m WHERE NOT EXISTS (SELECT 1 FROM adj WHERE adj.u = m.u AND adj.v = m.cand))
+SELECT u AS user_id, CAST(row_number() OVER (PARTITION BY u ORDER BY mutual DESC, cand) AS INTEGER) AS rank, cand AS candidate, mutual, via_hubs
+FROM c QUALIFY rank <= 10
+"""
+
+
+def friend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's connected group of friends: its smallest user_id and its size.
+
+    Users without friendships are groups of one."""
+    follows = read_table(spark, data_dir, "follows", ["src_id", "dst_id"])
+    users = (read_table(spark, data_dir, "shoppers", ["user_id"]).unionByName(follows.select(F.col("src_id").alias("user_id")))
+             .unionByName(follows.select(F.col("dst_id").alias("user_id"))).distinct())
+    groups = connected_components(follows, "src_id", "dst_id").select(F.col("node").alias("user_id"), "component")
+    placed = written(users.join(groups, "user_id", "left").select("user_id", F.coalesce("component", "user_id").alias("group_id")), "friend-groups")
+    return placed.join(placed.groupBy("group_id").agg(F.count("*").alias("size")), "group_id").select("user_id", "group_id", "size")
+
+
 def pagerank(spark: SparkSession, data_dir: str, tol: float = 1e-4) -> DataFrame:
     """Unnormalised PageRank over distinct directed follows (no self-loops), with handles."""
     f = _follows(spark, data_dir).where(F.col("src_id") != F.col("dst_id")).select(

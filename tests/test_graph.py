@@ -2,11 +2,14 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from oracle import assert_same_rows
 from sparkworks.operators import graph
+from sparkworks.plans import social
 
 
 def _random_edges(seed=7, n=40, m=160):
@@ -44,9 +47,16 @@ def test_common_neighbours_match_brute_force(spark):
     assert got == {(a, b): sorted(adj[a] & adj[b]) for a, b in und}
 
 
-@pytest.mark.parametrize("hub_degree", [None, 2, 5, 1000])
-def test_friend_suggestions_match_brute_force(spark, hub_degree):
-    edges = _random_edges(11)
+def _many_hubs(seed=2, users=150, hubs=25):
+    """Users in small circles, each of whom also follows some of many hubs."""
+    rnd = random.Random(seed)
+    edges = [(u, users + h) for u in range(users) for h in rnd.sample(range(hubs), rnd.randrange(1, 7))]
+    return edges + [(u, u // 8 * 8 + k) for u in range(users) for k in range(8) if rnd.random() < 0.4 and u % 3]
+
+
+@pytest.mark.parametrize("hub_degree,edges", [(None, _random_edges(11)), (2, _random_edges(11)), (5, _random_edges(11)),
+                                              (1000, _random_edges(11)), (15, _many_hubs()), (4, _many_hubs(3))])
+def test_friend_suggestions_match_brute_force(spark, hub_degree, edges):
     df = spark.createDataFrame(edges, "src_id long, dst_id long")
     got = {(r["user_id"], r["rank"]): (r["candidate"], r["mutual"])
            for r in graph.friend_suggestions(graph.undirected_edges(df), 3, hub_degree).collect()}
@@ -80,3 +90,23 @@ def test_pagerank_matches_power_iteration(spark):
         r = 0.15 + 0.85 * s
     for v in nodes:
         assert abs(got[v] - r[idx[v]]) < 1e-6
+
+
+def test_friend_groups_reach_along_long_chains(spark, odd):
+    rows = social.friend_groups(spark, odd).collect()
+    follows = spark.read.parquet(f"{odd}/follows.parquet").select("src_id", "dst_id").collect()
+    group = {r.user_id: r.user_id for r in rows}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in follows:
+            low = min(group[a], group[b])
+            changed |= group[a] != low or group[b] != low
+            group[a] = group[b] = low
+    assert {r.user_id: r.group_id for r in rows} == group
+    sizes = Counter(group.values())
+    assert all(r.size == sizes[r.group_id] for r in rows)
+
+
+def test_hub_share_of_suggestions_on_repeated_rows(spark, odd):
+    assert_same_rows(social.recommend_friends_at_scale(spark, odd), social.RECOMMEND_FRIENDS_AT_SCALE_SQL, odd)
