@@ -6,12 +6,14 @@ global index over the distinct ids and mapped back after scoring.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.operators.relational import top_n_per_group, with_row_index
-from sparkworks.session import shared_root, work_path
+from sparkworks.session import shared_root, work_path, written
 
 
 def cooccurrence_similarity(prefs: DataFrame, user: str, item: str) -> DataFrame:
@@ -87,6 +89,40 @@ def als_fit_predict(ratings: DataFrame) -> DataFrame:
     return scored.select("user_id", "product_id", "rating", F.col("prediction").cast("double").alias("prediction"))
 
 
+def cross_validated(ratings: DataFrame, folds: int, shrink: float = 5.0) -> DataFrame:
+    """Predict the ratings of each fold by a factorisation of the other folds.
+
+    ``ratings`` has user_id, product_id, rating and fold.  The mean of the other folds, moved by what the
+    product and the user usually add to it, is the prediction for what those folds can't tell; the
+    factors explain the rest.  Users and products with few ratings stay close to the mean, unknown
+    ones at it, so every prediction is finite."""
+    shared_root(ratings.sparkSession)
+    data = written(ratings.join(dense_ids(ratings, "user_id", "_u"), "user_id").join(dense_ids(ratings, "product_id", "_p"), "product_id"), "rated")
+    kept = [*ratings.columns, "prediction"]
+
+    def usual(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.groupBy(key).agg((F.sum("left") / (F.count("*") + shrink)).alias(name))
+
+    predicted = []
+    for fold in range(folds):
+        others = data.where(F.col("fold") != fold)
+        mean = others.agg(F.avg("rating")).first()[0]
+        if mean is None:  # everything lies in this fold: there is nothing to learn from
+            predicted.append(data.where(F.col("fold") == fold).withColumn("prediction", F.lit(0.0)).select(*kept))
+            continue
+        others = others.withColumn("left", F.col("rating") - mean)
+        by_product = usual(others, "_p", "product_adds")
+        others = others.join(by_product, "_p").withColumn("left", F.col("left") - F.col("product_adds"))
+        by_user = usual(others, "_u", "user_adds")
+        others = written(others.join(by_user, "_u").select("_u", "_p", (F.col("left") - F.col("user_adds")).alias("rating")), "fold-rest")
+        model = _als(rank=5, iters=10, reg=0.2).fit(others)
+        told = model.transform(data.where(F.col("fold") == fold)).join(by_product, "_p", "left").join(by_user, "_u", "left")
+        factors = F.nanvl(F.col("prediction").cast("double"), F.lit(0.0))
+        base = mean + F.coalesce("product_adds", F.lit(0.0)) + F.coalesce("user_adds", F.lit(0.0))
+        predicted.append(written(told.withColumn("prediction", base + factors).select(*kept), "fold-predictions"))
+    return reduce(DataFrame.unionByName, predicted)
+
+
 def als_top_n(ratings: DataFrame, n: int) -> DataFrame:
     """Each user's ``n`` best items by predicted score, rated items included."""
     model, users, items, _ = _fit_saved(ratings)

@@ -78,6 +78,31 @@ def correlation_pair(df: DataFrame, x: str, y: str) -> DataFrame:
     return pear.unionByName(spear)
 
 
+def correlation_p_value(r: Column, n: Column) -> Column:
+    """Two-sided p-value of a correlation over ``n`` pairs: 0 for perfect ones, null for null."""
+    t = F.when(F.abs(r) < 1, F.abs(r) * F.sqrt((n - 2) / (1 - r * r)))
+    return F.when(F.abs(r) == 1, F.lit(0.0)).otherwise(student_t_two_sided_p(t, n - 2))
+
+
+def pairwise_rank_correlation(values: DataFrame, series: str, at: list[str], value: str) -> DataFrame:
+    """Spearman correlation of every two series over the points that both have, as (series_a, series_b, n, rho, p_value).
+
+    ``values`` has one row per series and point.  Ranks are taken anew within the shared points of each
+    pair, ties at their average; rho is null for fewer than three points or a constant side."""
+    a = values.select(*at, F.col(series).alias("series_a"), F.col(value).alias("x"))
+    b = values.select(*at, F.col(series).alias("series_b"), F.col(value).alias("y"))
+    pair = ["series_a", "series_b"]
+    shared = a.join(b, at).where("series_a < series_b")
+
+    def rank(side: str) -> Column:
+        equal = F.count("*").over(Window.partitionBy(*pair, side))
+        return F.rank().over(Window.partitionBy(*pair).orderBy(side)) + (equal - 1) / 2
+    found = shared.select(*pair, rank("x").alias("x"), rank("y").alias("y")).groupBy(*pair).agg(
+        F.count("*").alias("n"), pearson("x", "y").alias("rho"))
+    rho = F.when(F.col("n") >= 3, F.col("rho"))
+    return found.withColumn("rho", rho).withColumn("p_value", correlation_p_value(F.col("rho"), F.col("n")))
+
+
 def welch_t_test(df: DataFrame, key: str, is_a: str, value: str) -> DataFrame:
     """Welch's two-sample t-test per key; groups need two values each.
 

@@ -7,6 +7,7 @@ consumer reads back, so the result is the proof that the format round-trips.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -280,3 +281,73 @@ def shoppers_delimited_roundtrip(spark: SparkSession, data_dir: str) -> DataFram
 SHOPPERS_DELIMITED_ROUNDTRIP_SQL = """
 SELECT user_id, nullif(trim(handle), '') AS handle, age, nullif(trim(location_id), '') AS location_id FROM shoppers
 """
+
+
+def csv_without_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue as CSV without a header, loaded with every column as text."""
+    path = work_path(spark, "products-csv")
+    files.write_csv(read_table(spark, data_dir, "products", ["product_id", "title", "category", "brand", "list_price", "added_at"]),
+                    path, header=False)
+    return files.read_csv_as_text(spark, path)
+
+
+CSV_WITHOUT_SCHEMA_SQL = """
+SELECT CAST(product_id AS VARCHAR) AS c0, nullif(title, '') AS c1, nullif(category, '') AS c2, nullif(brand, '') AS c3,
+       CAST(list_price AS VARCHAR) AS c4, strftime(timezone('UTC', added_at), '%Y-%m-%dT%H:%M:%S.%fZ') AS c5
+FROM products
+"""
+
+
+def json_lines_as_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mail as gzip JSON lines, read as one key/value map per line by a reader that is told no field names."""
+    path = work_path(spark, "emails-json")
+    mail = read_table(spark, data_dir, "emails", ["msg_id", "sender", "subject", "body", "is_spam"])
+    mail.write.mode("error").option("compression", "gzip").option("ignoreNullFields", True).json(path)
+    maps = formats.read_json_map(spark, path)
+    return maps.select(F.col("attributes")["msg_id"].cast("bigint").alias("msg_id"), F.col("attributes").alias("fields"))
+
+
+JSON_LINES_AS_MAPS_SQL = """
+SELECT msg_id, map_from_entries(list_filter([
+  {'k': 'msg_id', 'v': CAST(msg_id AS VARCHAR)}, {'k': 'sender', 'v': sender}, {'k': 'subject', 'v': subject},
+  {'k': 'body', 'v': body}, {'k': 'is_spam', 'v': CAST(is_spam AS VARCHAR)}], lambda e: e.v IS NOT NULL)) AS fields
+FROM emails
+"""
+
+# The schema that mail statistics are exchanged under.
+MAIL_AVRO_SCHEMA = {
+    "type": "record", "name": "test_schema", "fields": [
+        {"name": "string", "type": "string"},
+        {"name": "simple_map", "type": {"type": "map", "values": "int"}},
+        {"name": "union_int_long_null", "type": ["long", "null"]},
+        {"name": "union_float_double", "type": "double"},
+        {"name": "inner_record", "type": {"type": "record", "name": "inner_name", "fields": [{"name": "value_field", "type": "string"}]}},
+        {"name": "array_of_boolean", "type": {"type": "array", "items": "boolean"}},
+        {"name": "bytes", "type": "bytes"}]}
+
+
+def avro_with_schema_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested records about each mail, written as Avro under a schema file and read back."""
+    folder = work_path(spark, "mail-avro")
+    spark.createDataFrame([(json.dumps(MAIL_AVRO_SCHEMA),)], "value string").coalesce(1).write.text(f"{folder}/schema")
+    schema_file = spark.read.text(f"{folder}/schema").select("_metadata.file_path").first()[0]
+    mail = read_table(spark, data_dir, "emails", ["msg_id", "received_at", "sender", "subject", "body", "is_spam"])
+    lengths = F.map_filter(F.create_map(F.lit("subject"), F.char_length("subject"), F.lit("body"), F.char_length("body")),
+                           lambda _, length: length.isNotNull())
+    files.write_avro_as(mail.select(
+        F.col("msg_id").cast("string").alias("string"), lengths.alias("simple_map"),
+        F.col("is_spam").cast("bigint").alias("union_int_long_null"), F.col("received_at").cast("double").alias("union_float_double"),
+        F.struct(F.col("sender").alias("value_field")).alias("inner_record"),
+        F.array(F.col("subject").isNotNull(), F.col("is_spam").isNotNull()).alias("array_of_boolean"),
+        F.encode("body", "UTF-8").alias("bytes")), f"{folder}/records", schema_file)
+    return files.read_avro(spark, f"{folder}/records")
+
+
+AVRO_WITH_SCHEMA_FILE_SQL = """
+SELECT CAST(msg_id AS VARCHAR) AS string,
+       map_from_entries(list_filter([{'k': 'subject', 'v': CAST(length(subject) AS INTEGER)},
+                                     {'k': 'body', 'v': CAST(length(body) AS INTEGER)}], lambda e: e.v IS NOT NULL)) AS simple_map,
+       CAST(is_spam AS BIGINT) AS union_int_long_null, epoch(received_at) AS union_float_double,
+       {'value_field': sender} AS inner_record, [subject IS NOT NULL, is_spam IS NOT NULL] AS array_of_boolean, encode(body) AS bytes
+FROM emails
+"""

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from sparkworks.functions.distributions import student_t_two_sided_p
 from sparkworks.functions.scalar import price_math_columns
 from sparkworks.operators.relational import trailing_mean, with_row_index
-from sparkworks.operators.stats import correlation_pair, pearson
+from sparkworks.operators.stats import correlation_pair, pairwise_rank_correlation, pearson
 from sparkworks.sources.tables import read_table
 
 QUOTE_COLUMNS = ["symbol", "ts", "price", "volume"]
@@ -47,6 +48,19 @@ def daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("symbol", "day", F.col("_last.price").alias("close")))
 
 
+def moving_average_by_days(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Per symbol and day with a close, the mean of its closes of the last ``days`` calendar days.
+
+    Days without a close are neither filled in nor counted.  A symbol has at most one close a day, so
+    its window stays small however many ticks it has."""
+    if days < 1:
+        raise ValueError("the window must be at least one day long")
+    number = F.unix_date("day")
+    window = Window.partitionBy("symbol").orderBy(number).rangeBetween(-(days - 1), 0)
+    return daily_closes(spark, data_dir).select(
+        "symbol", "day", "close", F.avg("close").over(window).alias("moving_avg"), F.count("close").over(window).alias("closes"))
+
+
 def _compact_number(x: Column) -> Column:
     """Up to 4 decimals without trailing zeros (12.5, 100)."""
     return F.regexp_replace(F.regexp_replace(F.format_string("%.4f", x), "0+$", ""), "\\.$", "")
@@ -65,6 +79,12 @@ DAILY_CLOSES_CTE = """
 q AS (SELECT DISTINCT symbol, ts, price, volume FROM quotes WHERE price IS NOT NULL),
 c AS (SELECT symbol, CAST(timezone('UTC', ts) AS DATE) AS day, arg_max(price, (ts, price)) AS close FROM q GROUP BY 1, 2)"""
 
+MOVING_AVERAGE_BY_DAYS_SQL = f"""
+WITH {DAILY_CLOSES_CTE}
+SELECT a.symbol, a.day, a.close, avg(b.close) AS moving_avg, count(*) AS closes
+FROM c a JOIN c b ON a.symbol = b.symbol AND b.day BETWEEN a.day - 6 AND a.day GROUP BY ALL
+"""
+
 QUOTE_DAILY_SERIES_SQL = f"""
 WITH {DAILY_CLOSES_CTE}
 SELECT symbol, count(*) AS days,
@@ -145,3 +165,13 @@ TEMPERATURE_SECONDARY_SORT_SQL = """
 SELECT year, month, list_sort(list(temperature)) AS temperatures, count(*) AS readings
 FROM temperatures WHERE temperature IS NOT NULL GROUP BY year, month
 """
+
+
+def station_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank correlation of the monthly mean temperatures of every two stations, over the months they share."""
+    readings = read_table(spark, data_dir, "temperatures", ["year", "month", "day", "temperature", "station_id"]).distinct()
+    monthly = (readings.where("temperature is not null").groupBy("station_id", "year", "month")
+               .agg(F.avg("temperature").alias("mean")))
+    return pairwise_rank_correlation(monthly, "station_id", ["year", "month"], "mean").select(
+        F.col("series_a").alias("station_a"), F.col("series_b").alias("station_b"), "n",
+        F.round("rho", 6).alias("rho"), F.round("p_value", 6).alias("p_value"))

@@ -184,6 +184,23 @@ def als_rating_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+def cross_validate_recommender(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Every current rating, predicted by a factorisation that hasn't seen its fold.
+
+    Folds are ``k`` stretches of equal size in time order.  The mean squared error of each fold and of
+    all is logged."""
+    from sparkworks.operators.recommend import cross_validated
+    cur = current_ratings(spark, data_dir).select("user_id", "product_id", "rating", "rated_at")
+    indexed = with_row_index(cur, ["rated_at", "user_id", "product_id"], name="_idx")
+    sized = attach_one_row(indexed, indexed.agg(F.count(F.lit(1)).alias("_n")))
+    folds = sized.select("user_id", "product_id", "rating", F.floor(F.col("_idx") * k / F.col("_n")).cast("int").alias("fold"))
+    predicted = cross_validated(folds, k)
+    error = F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)).alias("error")
+    for row in predicted.rollup("fold").agg(error).orderBy("fold").collect():  # one row per fold
+        log.info("cross-validation, fold %s: mean squared error %s", "all" if row.fold is None else row.fold, row.error)
+    return predicted
+
+
 def als_recommend(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Each user's top ten products by predicted score; rated products are not excluded."""
     from sparkworks.operators.recommend import als_top_n

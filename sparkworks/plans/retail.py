@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sparkworks.operators.relational import (adjacent_pairs, attach_one_row, remove_outliers,
+from sparkworks.operators.relational import (adjacent_pairs, attach_one_row, intersect_by_key, remove_outliers,
                                              top_n_per_group, with_row_index)
 from sparkworks.sources.tables import (TRANSACTION_COLUMNS, clean_location, current_transactions, products_dim,
                                        read_table)
@@ -282,12 +282,17 @@ def transaction_series_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
         F.transform("_s", lambda x: F.struct(x["ts"].alias("ts"), x["amount"].alias("amount"))).alias("series"))
 
 
+def _purchase_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category of each purchase, as the state its shopper is in then."""
+    cur = current_transactions(spark, data_dir, ["transaction_id", "user_id", "product_id", "quantity", "ts"]).where("quantity > 0")
+    return (cur.join(products_dim(spark, data_dir), "product_id")
+            .where(F.col("category").isNotNull())
+            .select("user_id", "ts", "transaction_id", F.col("category").alias("state")))
+
+
 def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markov transition counts and probabilities between consecutive purchase categories."""
-    cur = current_transactions(spark, data_dir, ["transaction_id", "user_id", "product_id", "quantity", "ts"]).where("quantity > 0")
-    states = (cur.join(products_dim(spark, data_dir), "product_id")
-              .where(F.col("category").isNotNull())
-              .select("user_id", "ts", "transaction_id", F.col("category").alias("state")))
+    states = _purchase_states(spark, data_dir)
     pairs = adjacent_pairs(states, "user_id", ["ts", "transaction_id"], "state", "from_state", "to_state")
     counts = pairs.groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy("from_state"))
@@ -306,6 +311,48 @@ SELECT from_state, to_state, count, count / sum(count) OVER (PARTITION BY from_s
 """
 
 
+def predict_next_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shopper the category bought last, and the one that most often follows it over all shoppers.
+
+    Ties go to the smaller name; both predictions are null where nothing ever followed."""
+    last = (_purchase_states(spark, data_dir).groupBy("user_id")
+            .agg(F.max(F.struct("ts", "transaction_id", "state"))["state"].alias("last_category")))
+    best = category_transitions(spark, data_dir).groupBy(F.col("from_state").alias("last_category")).agg(
+        F.min(F.struct(-F.col("count"), "to_state", "probability")).alias("next"))
+    return last.join(best, "last_category", "left").select(
+        "user_id", "last_category", F.col("next.to_state").alias("next_category"), F.col("next.probability").alias("probability"))
+
+
+PREDICT_NEXT_CATEGORY_SQL = f"""
+WITH {CURRENT_TRANSACTIONS_CTE},
+s AS (SELECT t.user_id, t.ts, t.transaction_id, lower(trim(p.category)) AS state
+      FROM current_tx t JOIN products p USING (product_id)
+      WHERE t.quantity > 0 AND p.category IS NOT NULL),
+n AS (SELECT *, lead(state) OVER (PARTITION BY user_id ORDER BY ts, transaction_id) AS next FROM s),
+c AS (SELECT state, next, count(*) AS count, count(*) / sum(count(*)) OVER (PARTITION BY state) AS share FROM n WHERE next IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY state ORDER BY count DESC, next) = 1)
+SELECT n.user_id, n.state AS last_category, b.next AS next_category, b.share AS probability
+FROM n LEFT JOIN b USING (state) WHERE n.next IS NULL
+"""
+
+
+def rows_of_shared_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All purchases and all ratings of the users who have both, one row each."""
+    bought = current_transactions(spark, data_dir, ["user_id", "product_id", "amount", "ts"]).select(
+        "user_id", F.lit("purchase").alias("side"), "product_id", F.col("amount").alias("value"), F.col("ts").alias("at"))
+    rated = read_table(spark, data_dir, "ratings", ["user_id", "product_id", "rating", "rated_at"]).select(
+        "user_id", F.lit("rating").alias("side"), "product_id", F.col("rating").alias("value"), F.col("rated_at").alias("at"))
+    return intersect_by_key(bought, rated, "user_id")
+
+
+ROWS_OF_SHARED_USERS_SQL = f"""
+WITH {CURRENT_TRANSACTIONS_CTE}
+SELECT user_id, 'purchase' AS side, product_id, amount AS value, ts AS at FROM current_tx SEMI JOIN ratings USING (user_id)
+UNION ALL
+SELECT user_id, 'rating', product_id, rating, rated_at FROM ratings SEMI JOIN current_tx USING (user_id)
+"""
+
+
 def merge_category_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shopper, monthly category-to-units maps merged by adding equal keys.
 

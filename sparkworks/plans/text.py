@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sparkworks.operators.relational import with_row_index
+from sparkworks.operators.relational import top_n_per_group, with_row_index
 from sparkworks.operators.text import (NON_WHITESPACE_CHAR, body_of, code_points, explode_tokens,
                                        neighbour_pairs, tokens)
 from sparkworks.session import work_path, written
@@ -169,6 +169,33 @@ SELECT post_id, CAST(i - 1 AS INTEGER) AS pos, ws[i] AS token FROM t, range(1, l
 """
 
 
+def post_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` words of each post that stand out most against all posts.
+
+    Words are runs of letters and digits of any script, in lower case.  A word scores its occurrences
+    times ln((posts + 1) / (posts with the word + 1)); ties go to the smaller word."""
+    bodies = post_bodies(spark, data_dir)
+    words = (bodies.select("post_id", F.explode(F.regexp_extract_all("body", F.lit(r"([\p{L}\p{Nd}]+)"))).alias("word"))
+             .groupBy("post_id", F.lower("word").alias("word")).agg(F.count("*").alias("occurrences")))
+    used = words.groupBy("word").agg(F.count("*").alias("posts"))
+    score = F.col("occurrences") * F.log((F.lit(bodies.count()) + 1) / (F.col("posts") + 1))
+    scored = words.join(used, "word").withColumn("score", F.round(score, 6))
+    return top_n_per_group(scored, ["post_id"], [F.col("score").desc(), "word"], n).select(
+        "post_id", F.col("rank").cast("int").alias("rank"), "word", "occurrences", "score")
+
+
+POST_KEYWORDS_SQL = """
+WITH p AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY text) = 1),
+b AS (SELECT post_id, CASE WHEN strpos(text, chr(10) || chr(10)) > 0
+                      THEN substr(text, strpos(text, chr(10) || chr(10)) + 2) ELSE '' END AS body FROM p),
+w AS (SELECT post_id, lower(unnest(regexp_extract_all(body, '[\\p{L}\\p{Nd}]+'))) AS word FROM b),
+c AS (SELECT post_id, word, count(*) AS occurrences FROM w GROUP BY 1, 2),
+s AS (SELECT *, round(occurrences * ln(((SELECT count(*) FROM p) + 1) / (count(*) OVER (PARTITION BY word) + 1)), 6) AS score FROM c)
+SELECT post_id, CAST(row_number() OVER (PARTITION BY post_id ORDER BY score DESC, word) AS INTEGER) AS rank, word, occurrences, score
+FROM s QUALIFY rank <= 10
+"""
+
+
 def load_post_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of article files laid out as '<topic>/<post_id>', one row per file."""
     from sparkworks.sources.files import read_whole_files

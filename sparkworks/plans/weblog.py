@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from sparkworks.operators.relational import attach_one_row
 from sparkworks.session import work_path
@@ -219,3 +220,32 @@ def compact_log_files(spark: SparkSession, data_dir: str, target_bytes: int = 12
 
 
 COMPACT_LOG_FILES_SQL = "SELECT source, line FROM weblog"
+
+
+def sessionize_weblog(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
+    """Sessions of each client IP: requests with no more than ``minutes`` between one and the next.
+
+    Requests of one ``minutes``-long stretch of the clock always share a session, so they are summed up
+    first; a crawler then has a few rows a day to put in order, not one per request."""
+    gap = minutes * 60
+    second = F.unix_timestamp("ts")
+    stretches = parsed_requests(_weblog(spark, data_dir)).groupBy("ip", F.floor(second / gap).alias("stretch")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("requests"), F.sum("bytes").alias("bytes"))
+    own = Window.partitionBy("ip").orderBy("stretch")
+    apart = F.unix_timestamp("first") - F.unix_timestamp(F.lag("last").over(own)) > gap
+    return (stretches.withColumn("starts", F.coalesce(apart, F.lit(False)).cast("int"))
+            .withColumn("session", F.sum("starts").over(own)).groupBy("ip", "session")
+            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("requests").alias("requests"),
+                 F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"))
+            .select("ip", "session_start", "session_end", "requests", "bytes",
+                    (F.unix_timestamp("session_end") - F.unix_timestamp("session_start")).alias("duration_s")))
+
+
+SESSIONIZE_WEBLOG_SQL = f"""
+WITH {PARSED_WEBLOG_CTE},
+g AS (SELECT ip, ts, bytes, coalesce(epoch(ts) - epoch(lag(ts) OVER (PARTITION BY ip ORDER BY ts)) > 1800, FALSE) AS starts FROM requests),
+n AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY ip ORDER BY ts) AS session FROM g)
+SELECT ip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes,
+       CAST(epoch(max(ts)) - epoch(min(ts)) AS BIGINT) AS duration_s
+FROM n GROUP BY ip, session
+"""

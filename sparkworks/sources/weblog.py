@@ -18,7 +18,7 @@ COMBINED_LOG_PATTERN = (
     r'"(\S+) (\S+) (\S+)" (\d{3}) (\d+|-)(?: "([^"]*)" "([^"]*)")?$'
 )
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
-_SEP = "\u0001"
+_SEP, _ESCAPE = "\u0001", "\u0002"  # where a line holds these itself, they are written as _ESCAPE and a letter meanwhile
 _FIELD_TEMPLATE = _SEP.join(f"${i}" for i in range(1, 12))
 PARSED_COLUMNS = ["source", "ip", "user", "ts", "method", "path", "query", "status", "bytes", "referrer", "agent"]
 
@@ -51,9 +51,12 @@ def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
     # so the regular expression and the time parse run once per line: a
     # filter on validity cannot be pushed below a generator and re-evaluate
     # them, and every output column reads the generated values.
-    fields = F.split(F.regexp_replace(value, COMBINED_LOG_PATTERN, _FIELD_TEMPLATE), _SEP)
+    marked = value.contains(_SEP) | value.contains(_ESCAPE)
+    escaped = F.replace(F.replace(value, F.lit(_ESCAPE), F.lit(_ESCAPE + "b")), F.lit(_SEP), F.lit(_ESCAPE + "a"))
+    fields = F.split(F.regexp_replace(F.when(marked, escaped).otherwise(value), COMBINED_LOG_PATTERN, _FIELD_TEMPLATE), _SEP)
+    restored = F.transform(fields, lambda f: F.replace(F.replace(f, F.lit(_ESCAPE + "a"), F.lit(_SEP)), F.lit(_ESCAPE + "b"), F.lit(_ESCAPE)))
     step1 = df.select("*", F.explode(F.array(
-        F.when((F.size(fields) == 11) & ~value.contains(_SEP), fields))).alias("_f"))
+        F.when(F.size(fields) == 11, F.when(marked, restored).otherwise(fields)))).alias("_f"))
 
     def field(i: int) -> Column:
         return F.get(F.col("_f"), i - 1)

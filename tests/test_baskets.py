@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from sparkworks.plans import baskets, retail
+from sparkworks.plans.baskets import rules_from_itemsets
 from sparkworks.sources.tables import current_transactions, products_dim
 
 
@@ -75,3 +76,11 @@ def test_merged_category_maps(spark, sf0001, purchases):
             want[user][category] += quantity or 0
     got = {r["user_id"]: {k: v or 0 for k, v in r["units"].items()} for r in retail.merge_category_maps(spark, sf0001).collect()}
     assert got == {user: dict(units) for user, units in want.items()} and got
+
+
+def test_rules_from_sets_of_any_size(spark):
+    sets = [(["a"], 10), (["b"], 8), (["c"], 4), (["b", "a"], 6), (["a", "c"], 3), (["b", "c"], 4), (["c", "a", "b"], 3)]
+    got = {(tuple(r.antecedent), r.consequent): r.confidence
+           for r in rules_from_itemsets(spark.createDataFrame(sets, "items array<string>, freq long"), 0.5).collect()}
+    assert got == {(("a",), "b"): 0.6, (("b",), "a"): 0.75, (("c",), "a"): 0.75, (("b",), "c"): 0.5, (("c",), "b"): 1.0,
+                   (("a", "b"), "c"): 0.5, (("a", "c"), "b"): 1.0, (("b", "c"), "a"): 0.75}

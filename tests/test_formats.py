@@ -87,3 +87,23 @@ def test_load_post_files_splits_headers_and_body(spark):
     from sparkworks.plans.text import load_post_files
     got = sorted(tuple(r) for r in load_post_files(spark, root).collect())
     assert got == [("rec.chess", 42, "Opening é", "body line\n\nmore"), ("rec.chess", 43, None, "")]
+
+
+def test_fastq_records_across_byte_ranges(spark, tmp_path):
+    # Records made up for the test; their quality lines look like other lines.
+    rows = [(f"@r{i}", "ACGT" * (i % 9 + 1), "+" if i % 2 else f"+r{i}", "@+I5" * (i % 9 + 1)) for i in range(500)]
+    for name, part in (("one", rows[:420]), ("two", rows[420:])):
+        (tmp_path / f"{name}.fastq").write_text("".join("\n".join(r) + "\n" for r in part))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700b")
+    try:
+        assert formats.read_text(spark, str(tmp_path)).rdd.getNumPartitions() > 20
+        got = formats.read_fastq(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(tuple(r) for r in got) == sorted(rows)
+
+
+def test_vector_text_with_spaces_signs_and_exponents(spark):
+    lines = ["[1,-2.5e3, +4]", " ( -1E-3 , [ 0.1 ,2 ] ) ", "[]", "(7,[])", "1,2", "(1,2)", "([1])"]
+    got = formats.parse_vector_text(spark.createDataFrame([(x,) for x in lines], "value string")).collect()
+    assert [tuple(r) for r in got] == [(None, [1.0, -2500.0, 4.0]), (-0.001, [0.1, 2.0]), (None, []), (7.0, []), (None, None), (None, None), (None, None)]

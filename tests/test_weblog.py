@@ -33,3 +33,9 @@ def test_invalid_lines_go_to_quarantine_whole(spark):
     bad = sorted((r["source"], r["line"]) for r in quarantine(df).collect())
     assert len(bad) == 5
     assert ("s2", "") in bad and ("s3", "\x00\x1f garbage") in bad
+
+
+def test_control_characters_stay_in_their_fields(spark):
+    line = VALID.replace("alice", "al\x01ce\x02a\x02").replace("curl/8", "\x01agent\x02b")
+    (row,) = parsed_requests(spark.createDataFrame([("s1", line)], "source string, line string")).collect()
+    assert (row["user"], row["status"], row["agent"]) == ("al\x01ce\x02a\x02", 200, "\x01agent\x02b")
