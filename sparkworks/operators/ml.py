@@ -9,6 +9,7 @@ in-memory model of the fitting job.
 from __future__ import annotations
 
 import logging
+import math
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,7 +18,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Li
 from pyspark.ml.clustering import GaussianMixture, KMeans, KMeansModel
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, IsotonicRegression, LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -81,9 +82,18 @@ def spam_filter(mail: DataFrame, model_path: str, features: int = 1 << 18) -> tu
                          F.when(prob >= 0.5, 1).otherwise(0).alias("predicted")), acc
 
 
-def nearest_words(sentences: DataFrame, query: str, n: int, seed: int = 42) -> DataFrame:
-    """Skip-gram word vectors (100 dims, window 5, min count 5); the ``n`` words closest to ``query``."""
-    w2v = Word2Vec(vectorSize=100, windowSize=5, minCount=5, inputCol="words", outputCol="v", seed=seed)
+WORDS_A_TASK = 2_000_000    # words that one task trains on in each round
+
+
+def nearest_words(sentences: DataFrame, query: str, n: int, seed: int = 42, partitions: int | None = None) -> DataFrame:
+    """Skip-gram word vectors (100 dims, window 5, min count 5); the ``n`` words closest to ``query``.
+
+    Each task trains on its share of the text and their vectors are merged after every round; the more
+    tasks share the work, the more rounds there are."""
+    if partitions is None:
+        partitions = math.ceil((sentences.agg(F.sum(F.size("words"))).first()[0] or 1) / WORDS_A_TASK)
+    w2v = Word2Vec(vectorSize=100, windowSize=5, minCount=5, inputCol="words", outputCol="v", seed=seed,
+                   numPartitions=partitions, maxIter=2 * partitions - 1)
     model = w2v.fit(sentences)
     syn = model.findSynonyms(query, n)
     w = Window.orderBy(F.col("similarity").desc(), F.col("word").asc())
@@ -144,14 +154,6 @@ def regression_tree_fit(points: DataFrame, depth: int = 5) -> DataFrame:
     return model.transform(data).select("point_id", "label", "prediction")
 
 
-def isotonic_fit(points: DataFrame) -> DataFrame:
-    """Non-decreasing least-squares fit of label on the first feature (pooled adjacent violators)."""
-    data = points.select("point_id", "label", F.get("features", 0).alias("x"))
-    data = data.withColumn("xv", array_to_vector(F.array("x")))
-    model = IsotonicRegression(featuresCol="xv", labelCol="label", isotonic=True).fit(data)
-    return model.transform(data).select("point_id", "x", "label", F.col("prediction").alias("fitted"))
-
-
 def neural_network(points: DataFrame, layers: list[int], seed: int = 42) -> DataFrame:
     """Feed-forward network trained on points with id mod 5 != 0 and scored on the rest."""
     data = with_vector(points).withColumn("label", F.col("flag").cast("double"))

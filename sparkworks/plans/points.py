@@ -243,8 +243,9 @@ def regression_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isotonic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monotone non-decreasing fit of label against the first feature."""
-    from sparkworks.operators.ml import isotonic_fit as fit
-    return fit(_matrix_rows(spark, data_dir))
+    from sparkworks.operators.isotonic import isotonic_fit as fit
+    rows = _matrix_rows(spark, data_dir).select("point_id", F.get("features", 0).alias("x"), "label")
+    return fit(rows, "x", "label")
 
 
 def neural_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

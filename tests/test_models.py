@@ -2,9 +2,12 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sparkworks.operators.isotonic import isotonic_fit
+from sparkworks.operators.ml import nearest_words
 from sparkworks.plans import points, ratings, text
 from sparkworks.sources.tables import current_ratings
 
@@ -35,6 +38,26 @@ def test_regression_tree_beats_the_mean(spark, sf001):
     assert r["mse"] < r["var"] and r["k"] <= 32
 
 
+def plain_isotonic(rows):
+    """The fit at each x as the largest over starts of the smallest over ends of the mean between."""
+    xs = sorted({x for x, _ in rows})
+    sums = np.array([sum(y for x, y in rows if x == v) for v in xs])
+    counts = np.array([sum(x == v for x, _ in rows) for v in xs])
+    return {v: max(min(sums[j:k].sum() / counts[j:k].sum() for k in range(i + 1, len(xs) + 1)) for j in range(i + 1)) for i, v in enumerate(xs)}
+
+
+@pytest.mark.parametrize("slope", [-1, 0, 0.2, 30])
+def test_isotonic_fit_over_ranges(spark, slope):
+    rng = np.random.default_rng(3)
+    rows = [(float(rng.integers(0, 45)), None) for _ in range(90)]
+    rows = [(x, slope * x + float(rng.normal() * 9)) for x, _ in rows]
+    frame = spark.createDataFrame([*rows, (None, 1.0), (3.0, None), (-5.5, None)], "x double, y double")
+    want = plain_isotonic(rows)
+    got = isotonic_fit(frame, "x", "y", ranges=6).collect()
+    assert len(got) == len(rows) + 3
+    assert all(r.fitted is None if r.x is None or r.y is None else abs(r.fitted - want[r.x]) < 1e-9 for r in got)
+
+
 def test_isotonic_fit_is_monotone(spark, sf001):
     rows = sorted((r["x"], r["fitted"]) for r in points.isotonic_fit(spark, sf001).collect())
     assert all(a[1] <= b[1] + 1e-12 for a, b in zip(rows, rows[1:]))
@@ -96,6 +119,14 @@ def test_text_classifiers(spark, sf001):
     assert 0.0 <= r[0] and r[1] <= 1.0
 
 
+def test_two_fits_agree_on_near_words(spark, sf001):
+    sentences = text.post_bodies(spark, sf001).select(text.tokens(F.lower("body")).alias("words"))
+    query = text.word2vec_synonyms(spark, sf001).first()["word"]
+    one, two = ({r.word for r in nearest_words(sentences, query, 10, seed).collect()} for seed in (1, 2))
+    assert len(one & two) >= 3
+    assert len(nearest_words(sentences, query, 10, 1, partitions=3).collect()) == 10
+
+
 def test_word2vec_similarities_descend(spark, sf001):
     rows = sorted(text.word2vec_synonyms(spark, sf001).collect(), key=lambda r: r["rank"])
     assert len(rows) == 40
