@@ -41,21 +41,25 @@ _CLUTTER = frozenset(
 _ROLES = frozenset("navigation banner contentinfo complementary search alert dialog menu menubar toolbar form alertdialog".split())
 _TALK = frozenset("comment comments disqus replies respond".split())  # these can be longer than the article
 _KEPT = frozenset(("html", "body", "main", "article"))
+_EDGE = frozenset("header copyright colophon legal imprint".split())  # at the edges of a page, unless they hold its title
+_BODY_PARTS = _HEADINGS | frozenset("p blockquote pre figure table ul ol dl".split())
+_LINK_LIST, _LINK_SHARE = 3, 0.8  # a block with so many links that make up so much of its text is a list of links
 _WITHOUT = frozenset(("no", "has", "with", "without", "js", "is"))
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "score", "clutter", "plain")
+    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "score", "clutter", "plain", "titled")
 
     def __init__(self, tag: str, parent: _Node | None, skipped: bool, clutter: str = ""):
         self.tag, self.parent, self.skipped, self.clutter = tag, parent, skipped, clutter
         self.parts: list[_Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = self.plain = 0
         self.density = self.score = 0.0
+        self.titled = tag == "h1"
 
 
 def _clutter(tag: str, attrs: list[tuple[str, str | None]]) -> str:
-    """Whether an element is clutter: "always", "named" if it may be a wrapper of the article, "talk" for comments, or ""."""
+    """Whether an element is clutter: "always", "named" if it may be a wrapper of the article, "talk" for comments, "edge" for a page's own header or imprint, or ""."""
     if tag in _LEFT_OUT and tag != "form":
         return "always"
     found = "named" if tag == "form" else ""
@@ -71,6 +75,8 @@ def _clutter(tag: str, attrs: list[tuple[str, str | None]]) -> str:
         if name in ("class", "id"):
             for word in value.split():
                 parts = [p for p in re.split(r"[^a-z]+", word) if p]
+                if parts and not found and parts[-1] in _EDGE and (len(parts) == 1 or parts[0] in ("site", "page")):
+                    found = "edge"
                 if parts and parts[0] not in _WITHOUT and (parts[0] in _CLUTTER or parts[-1] in _CLUTTER):
                     found = "talk" if found == "talk" or parts[0] in _TALK or parts[-1] in _TALK else "named"
     return found
@@ -83,14 +89,18 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [_Node("html", None, False)]
         self.open = [self.nodes[0]]
+        self.depths: dict[str, list[int]] = {}  # where in ``open`` each tag stands
 
-    def _close(self, tags: set[str], until: set[str]) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                del self.open[depth:]
-                return
-            if self.open[depth].tag in until:
-                return
+    def _deepest(self, tags: set[str] | frozenset[str]) -> int:
+        return max((self.depths[t][-1] for t in tags if self.depths.get(t)), default=0)
+
+    def _close(self, tags: set[str], until: set[str] | frozenset[str]) -> None:
+        """End the innermost of these elements and all in it, unless one of ``until`` lies in between."""
+        depth = self._deepest(tags)
+        if depth and depth > self._deepest(until):
+            for node in self.open[depth:]:
+                self.depths[node.tag].pop()
+            del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK:
@@ -100,12 +110,15 @@ class _Tree(HTMLParser):
         if tag in ("html", "body") and any(n.tag == tag for n in self.open[:3]):
             return
         parent = self.open[-1]
-        header = tag == "header" and not any(n.tag in ("article", "main") for n in self.open)
+        header = tag == "header" and not self._deepest({"article", "main"})
         clutter = "always" if header else _clutter(tag, attrs)
+        if clutter == "edge" and self._deepest({"article", "main"}):
+            clutter = ""
         node = _Node(tag, parent, parent.skipped or clutter == "always", clutter)
         parent.parts.append(node)
         self.nodes.append(node)
         if tag not in _VOID:
+            self.depths.setdefault(tag, []).append(len(self.open))
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -114,12 +127,7 @@ class _Tree(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in _VOID or tag in ("html", "body"):
             return
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
-                return
-            if self.open[depth].tag in ("td", "th", "table", "article", "body") and tag not in _BLOCK:
-                return
+        self._close({tag}, set() if tag in _BLOCK else {"td", "th", "table", "article", "body"} - {tag})
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1].skipped:
@@ -136,6 +144,7 @@ def _leave_out(nodes: list[_Node]) -> None:
         node.plain += sum(len(p) - p.count(" ") for p in node.parts if isinstance(p, str))
         if node.parent is not None:
             node.parent.plain += node.plain
+            node.parent.titled |= node.titled
     inside = {id(nodes[0]): False}
     for node in nodes[1:]:
         inside[id(node)] = inside[id(node.parent)] or bool(node.clutter) and node.tag not in _KEPT
@@ -151,7 +160,7 @@ def _leave_out(nodes: list[_Node]) -> None:
     for node in nodes[1:]:
         if id(node.parent) in within:
             within.add(id(node))
-        wrapper = id(node) in around or node.clutter == "named" and id(node) in within and node.plain * 2 > whole.plain
+        wrapper = id(node) in around or node.clutter == "edge" and node.titled or node.clutter in ("named", "edge") and id(node) in within and node.plain * 2 > whole.plain
         node.skipped = node.skipped or node.parent.skipped or bool(node.clutter) and node.tag not in _KEPT and not wrapper
 
 
@@ -182,8 +191,30 @@ def _measure(nodes: list[_Node]) -> None:
             node.parent.score += node.density
 
 
-def _with_neighbours(parts: list[_Node | str], core: _Node, threshold: float) -> list[_Node | str]:
-    """What belongs to the article among the parts of a node that holds its core."""
+def _drop_link_lists(top: _Node) -> None:
+    """Skip blocks that are little more than links, with the heading right above them."""
+    todo = [top]
+    while todo:
+        node, heading = todo.pop(), None
+        for part in node.parts:
+            if isinstance(part, str):
+                heading = None if part.strip() else heading
+                continue
+            if part.skipped:
+                continue
+            if part.tag in _BLOCK and part.link_tags >= _LINK_LIST and part.link_chars >= _LINK_SHARE * part.chars:
+                part.skipped = True
+                if heading is not None:
+                    heading.skipped = True
+            heading = part if part.tag in _HEADINGS and not part.skipped else None
+            if not part.skipped and part.link_tags >= _LINK_LIST:
+                todo.append(part)
+
+
+def _with_neighbours(parts: list[_Node | str], core: _Node, threshold: float, edge: bool) -> list[_Node | str]:
+    """What belongs to the article among the parts of a node that holds its core.
+
+    At the ``edge``, in the body itself, short parts must be of a kind that texts are made of."""
     runs: list[list[_Node | str]] = []     # a block stands alone, text and inline elements between blocks together
     inline = False
     for part in parts:
@@ -197,8 +228,8 @@ def _with_neighbours(parts: list[_Node | str], core: _Node, threshold: float) ->
         nodes = [p for p in run if isinstance(p, _Node) and not p.skipped]
         chars = sum(n.chars for n in nodes) + sum(len("".join(p.split())) for p in run if isinstance(p, str))
         few_links = sum(n.link_chars for n in nodes) * 2 < chars
-        heads.append(not chars or any(n.tag in _HEADINGS for n in nodes))
-        fits.append(heads[-1] or few_links)
+        heads.append(not chars or any(n.tag in _HEADINGS or n.titled and few_links for n in nodes))
+        fits.append(heads[-1] or few_links and (not edge or any(n.tag in _BODY_PARTS for n in nodes)))
         if core in run or few_links and any(n.density >= threshold for n in nodes):
             chosen.add(i)
     first, last = min(chosen), max(chosen)
@@ -221,10 +252,12 @@ def _article(nodes: list[_Node]) -> _Node:
         path.append(path[-1].parent)
     for node in reversed(path):  # the outermost article element stands for the whole article
         if node.tag == "article":
+            _drop_link_lists(node)
             return node
     threshold = min(n.density for n in path if n.tag != "html" or len(path) == 1)
     for core, node in zip(path, path[1:]):
-        node.parts = _with_neighbours(node.parts, core, threshold)
+        node.parts = _with_neighbours(node.parts, core, threshold, node.tag == "body")
+    _drop_link_lists(path[-1])
     return path[-1]
 
 

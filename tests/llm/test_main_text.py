@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +53,29 @@ def test_every_row_keeps_its_columns(spark):
     pages = spark.createDataFrame([(1, "<p>a</p>", "old"), (2, None, None), (2, None, None)], "page_id long, html string, text string")
     assert sorted(extract_main_text(pages).select("page_id", "text").collect()) == [(1, "a"), (2, ""), (2, "")]
     assert extract_main_text(pages.where(F.lit(False))).count() == 0
+
+
+PARAGRAPHS = "".join(f"<p>{'Sentence of the article, long enough to count. ' * 5}</p>" for _ in range(4))
+
+
+@pytest.mark.parametrize("wrap", ["<div>{}</div>", "<article>{}</article>"])
+def test_page_edges_and_link_lists_are_left_out(wrap):
+    # A page made up for this test.
+    links = "<h3>Read next</h3><ul>" + "".join(f"<li><a href=/{i}>Another story number {i}</a></li>" for i in range(6)) + "</ul>"
+    page = ("<body><div id=header>My site, since 1999</div>" + wrap.format("<h1>The title</h1>" + PARAGRAPHS + links)
+            + "<div class=copyright>Copyright, all rights reserved</div><div>Some address line</div></body>")
+    text = main_text(page)
+    assert text.startswith("The title\nSentence") and text.endswith("count.")
+    assert text.count("\n") == 4
+
+
+def test_header_with_the_title_stays():
+    assert main_text(f"<body><div class=header><h1>The title</h1></div><div>{PARAGRAPHS}</div></body>").startswith("The title\n")
+
+
+@pytest.mark.parametrize("page", ["<b>" * 100_000 + "text" + "</i>" * 100_000, "<i><table><td>" + "<b>" * 100_000 + "text" + "</i>" * 100_000,
+                                  "<div>" * 100_000 + "text" + "<p>" * 100_000])
+def test_many_unmatched_tags_take_seconds(page):
+    start = time.monotonic()
+    assert main_text(page) == "text"
+    assert time.monotonic() - start < 20
