@@ -25,7 +25,7 @@ ORDER = 3
 PRIOR = 1.5                 # a context seen c times counts as prior * c ** 0.9 tokens more, dealt as in the shorter context
 GROWTH = 0.9
 LOT_TOKENS = 1_000_000
-BUCKET_TOKENS = 2_000_000
+BUCKET_TOKENS = 1_000_000
 APART = 20                  # two n-grams share a key with a chance of 2 ** -20; single words practically never
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -133,18 +133,19 @@ class _Lot:
         chance = (count[0] + 1) / (tokens + distinct + 1)
         alone = np.log10(chance)
         seen = count[0] > 0
-        added = [prior * np.maximum(c, 1) ** GROWTH for c in count]
-        weight = [np.log10(a / (c + a)) for a, c in zip(added, count)]
-        trie = Trie(seen, weight[0])
+        added = prior * np.maximum(count[0], 1) ** GROWTH
+        trie = Trie(seen, np.log10(added / (count[0] + added)))
         numbers = np.cumsum(seen) - 1
         for n in range(1, len(count)):
             shorter = np.zeros(self.sizes[n], np.int32)  # the same words without the first
             inside = self.at[n] >= 0
             shorter[self.at[n][inside]] = self.at[n - 1][inside]
             context = self.parents[n]
-            chance = (count[n] + added[n - 1][context] * chance[shorter]) / (count[n - 1] + added[n - 1])[context]
+            chance = (count[n] + added[context] * chance[shorter]) / (count[n - 1] + added)[context]
+            added = prior * np.maximum(count[n], 1) ** GROWTH
             seen = count[n] > 0
-            trie.add_level(numbers[context[seen]], self.words[n][seen], np.log10(chance[seen]), weight[n][seen])
+            trie.add_level(numbers[context[seen]], self.words[n][seen], np.log10(chance[seen]),
+                           np.log10(added[seen] / (count[n][seen] + added[seen])))
             numbers = np.cumsum(seen) - 1
         scores = trie.score(self.tokens, self.starts, alone[self.tokens])
 

@@ -20,6 +20,8 @@ from sparkworks.session import written
 ROUNDS = 3
 HALF_WEIGHT = 5         # other places at which a pattern has half of its full weight
 LEAST_SCORE = 0.75      # of a value, from which it is reported
+GROUP = 128             # matches of a text that are numbered together
+PAGE = 2048
 AROUND = 64             # characters before and after an identifier that are read for its neighbours
 
 # The look-behinds only stop a search from starting inside a run of characters that it has already
@@ -35,16 +37,32 @@ FOUND = "identifier"    # the kind of discovered spans
 _SPAN = "struct<start:int,stop:int,value:string>"
 
 
+def _running(values: Column, start: Column) -> Column:
+    """The running sums of an array, beginning with ``start`` itself."""
+    return F.aggregate(values, F.array(start), lambda sums, v: F.concat(sums, F.array(F.element_at(sums, -1) + v)))
+
+
 def spans_of(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as array of (start, stop, value), in code points."""
-    def build(parts: Column) -> Column:
-        step = lambda state, i: given(state["at"] + F.length(F.get(parts["gaps"], i)), lambda start: F.struct(
-            (start + F.length(F.get(parts["hits"], i))).alias("at"),
-            F.concat(state["spans"], F.array(F.struct(start.alias("start"), (start + F.length(F.get(parts["hits"], i))).alias("stop"), F.get(parts["hits"], i).alias("value")))).alias("spans")))
-        empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-        return F.when(F.size(parts["hits"]) > 0, F.aggregate(F.sequence(F.lit(0), F.size(parts["hits"]) - 1), empty, step, lambda state: state["spans"])
-                      ).otherwise(F.array().cast(f"array<{_SPAN}>"))
-    return given(F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"), F.split(text, pattern, -1).alias("gaps")), build)
+    """Leftmost non-overlapping matches as array of (start, stop, value), in code points.
+
+    Starts are summed up within groups of matches and over the groups, so that no long array is built
+    element by element."""
+    def place(parts: Column) -> Column:
+        groups = F.sequence(F.lit(0), F.floor((F.size(parts["hits"]) - 1) / GROUP).cast("int"))
+        steps = F.transform(parts["hits"], lambda hit, i: F.length(F.get(parts["gaps"], i)) + F.length(hit))
+        return given(F.struct(parts["hits"].alias("hits"), parts["gaps"].alias("gaps"), groups.alias("groups"), steps.alias("steps")), number)
+
+    def number(parts: Column) -> Column:
+        of_group = lambda g: F.slice(parts["steps"], g * GROUP + 1, F.lit(GROUP))
+        total = F.transform(parts["groups"], lambda g: F.aggregate(of_group(g), F.lit(0), lambda a, b: a + b))
+        ends = given(_running(total, F.lit(0)), lambda before: F.flatten(F.transform(
+            parts["groups"], lambda g: F.slice(_running(of_group(g), F.get(before, g)), F.lit(2), F.lit(GROUP)))))
+        return F.transform(F.arrays_zip(parts["hits"].alias("value"), ends.alias("stop")), lambda s: F.struct(
+            (s["stop"] - F.length(s["value"])).alias("start"), s["stop"].alias("stop"), s["value"].alias("value")))
+
+    none = F.array().cast(f"array<{_SPAN}>")
+    return given(F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"), F.split(text, pattern, -1).alias("gaps")),
+                 lambda parts: F.when(F.size(parts["hits"]) > 0, place(parts)).otherwise(none))
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -72,10 +90,19 @@ def base_spans(text: Column) -> Column:
                       for kind, spans in zip(KINDS, found)))
 
 
-def _neighbours(text: Column, span: Column) -> list[Column]:
+def _pages(text: Column) -> Column:
+    """A text in pieces of ``PAGE`` characters, in which places are found without counting from its start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0))
+
+
+def _neighbours(pages: Column, span: Column) -> list[Column]:
     """The words before and after the one that holds a span, in lower case; empty at the ends of a text."""
-    before = F.substring(text, F.greatest(span["start"] - AROUND + 1, F.lit(1)), F.least(span["start"], F.lit(AROUND)))
-    after = F.substring(text, span["stop"] + 1, F.lit(AROUND))
+    def read(start: Column, count: Column) -> Column:
+        page = F.floor(start / PAGE).cast("int")
+        return F.substring(F.concat(F.coalesce(F.get(pages, page), F.lit("")), F.coalesce(F.get(pages, page + 1), F.lit(""))), start % PAGE + 1, count)
+
+    before = read(F.greatest(span["start"] - AROUND, F.lit(0)), F.least(span["start"], F.lit(AROUND)))
+    after = read(span["stop"], F.lit(AROUND))
     return [F.lower(F.regexp_extract(before, r"(\S++)\s++\S*+$", 1)).alias("before"), F.lower(F.regexp_extract(after, r"^\S*+\s++(\S++)", 1)).alias("after")]
 
 
@@ -90,10 +117,10 @@ def find_spans(docs: DataFrame) -> DataFrame:
 
     Each span has kind, start, stop and value; those of ``others`` have their neighbours as well."""
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text")).select("doc_id", "text", base_spans(F.col("text")).alias("base"))
+    rows = docs.select("doc_id", text.alias("text")).select("doc_id", "text", base_spans(F.col("text")).alias("base"), F.when(F.col("text").rlike("[0-9@]"), _pages(F.col("text"))).alias("pages"))
     words = F.when(F.col("text").rlike("[0-9@]"), spans_of(F.col("text"), _OTHER)).otherwise(F.array().cast(f"array<{_SPAN}>"))
     apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"]))
-    with_words = lambda s, kind: F.struct(kind.alias("kind"), *(s[f].alias(f) for f in ("start", "stop", "value")), *_neighbours(F.col("text"), s))
+    with_words = lambda s, kind: F.struct(kind.alias("kind"), *(s[f].alias(f) for f in ("start", "stop", "value")), *_neighbours(F.col("pages"), s))
     return rows.select("doc_id", F.transform("base", lambda s: with_words(s, s["kind"])).alias("base"),
                        F.transform(F.filter(words, apart), lambda s: with_words(s, F.lit(FOUND))).alias("others"))
 

@@ -1,10 +1,11 @@
 import hashlib
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
-from sparkworks.llm.personal_data import personal_data, personal_data_report, redacted
+from sparkworks.llm.personal_data import find_spans, personal_data, personal_data_report, redacted
 
 SCHEMA = "doc_id long, text string"
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -73,3 +74,14 @@ def test_redaction_keeps_rows_and_columns(spark):
 
 def test_empty_table(spark):
     assert personal_data_report(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_a_long_table_of_figures_takes_seconds(spark):
+    """Figures and one address made up for this test."""
+    rng = random.Random(3)
+    text = " ".join(f"{rng.randrange(10 ** 6)}.{rng.randrange(99)}" for _ in range(100_000)) + " write to ann@example.org please"
+    start = time.monotonic()
+    (row,) = find_spans(spark.createDataFrame([(1, text)], SCHEMA)).selectExpr("base", "size(others) as others").collect()
+    assert time.monotonic() - start < 60
+    assert row.others == 100_000
+    assert [(s.kind, text[s.start:s.stop], s.before, s.after) for s in row.base if s.kind == "email"] == [("email", "ann@example.org", "to", "please")]
