@@ -183,7 +183,10 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     empty texts are scored like any other.  If the labels know no second class, every score is the
     share of label 1 (0.5 without labels).  Other columns are ignored."""
     pools = written(pool_documents(docs, word_vectors(docs)), "document-vectors")
-    known = (pools.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
+    marked = labels.where("quality in (0, 1)").select("doc_id", "quality")
+    share = min(1.0, 1.2 * LABELLED / max(1, marked.count()))   # so that tasks don't each send a whole sample
+    few = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))
+    known = (pools.join(marked.where(few), "doc_id")
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED).toPandas())
     truth = known["quality"].to_numpy(int)
     if len(set(truth.tolist())) < 2:
