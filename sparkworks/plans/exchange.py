@@ -348,6 +348,6 @@ SELECT CAST(msg_id AS VARCHAR) AS string,
        map_from_entries(list_filter([{'k': 'subject', 'v': CAST(length(subject) AS INTEGER)},
                                      {'k': 'body', 'v': CAST(length(body) AS INTEGER)}], lambda e: e.v IS NOT NULL)) AS simple_map,
        CAST(is_spam AS BIGINT) AS union_int_long_null, epoch(received_at) AS union_float_double,
-       {'value_field': sender} AS inner_record, [subject IS NOT NULL, is_spam IS NOT NULL] AS array_of_boolean, encode(body) AS bytes
+       row(sender) AS inner_record, [subject IS NOT NULL, is_spam IS NOT NULL] AS array_of_boolean, encode(body) AS bytes
 FROM emails
 """

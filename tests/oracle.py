@@ -38,8 +38,6 @@ def _norm(v):
         return v
     if isinstance(v, bytearray):
         return bytes(v)
-    if hasattr(v, "asDict"):
-        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
