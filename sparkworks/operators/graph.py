@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.operators.relational import top_n_per_group, with_row_index
-from sparkworks.session import written
+from sparkworks.session import work_path, written
 
 
 def undirected_edges(edges: DataFrame, src: str = "src_id", dst: str = "dst_id") -> DataFrame:
@@ -73,7 +73,7 @@ def common_neighbours(und: DataFrame) -> DataFrame:
     return und.join(lists, ["a", "b"], "left").select("a", "b", F.coalesce("common", empty).alias("common"))
 
 
-def _both_directions(und: DataFrame) -> DataFrame:
+def neighbours(und: DataFrame) -> DataFrame:
     """Adjacency rows (w, u): u is a neighbour of w."""
     return und.select(F.col("a").alias("w"), F.col("b").alias("u")).unionByName(
         und.select(F.col("b").alias("w"), F.col("a").alias("u")))
@@ -102,7 +102,7 @@ def friend_suggestions(und: DataFrame, n: int, hub_degree: int | None = None) ->
     has in common; such a class holds one of u's smallest hubs, all but that
     many less one, and is looked up by these alone.
     """
-    adj = _both_directions(und)
+    adj = neighbours(und)
     deg = degrees(und)
     if hub_degree is None:
         hub_degree = max(1, int(math.sqrt(2 * und.count())))
@@ -154,12 +154,35 @@ def friend_suggestions(und: DataFrame, n: int, hub_degree: int | None = None) ->
 def with_shared_hubs(pairs: DataFrame, und: DataFrame, u: str, v: str, hub_degree: int) -> DataFrame:
     """Pairs of vertices with ``via_hubs``, the number of neighbours they share that have more than ``hub_degree``."""
     hubs = degrees(und).where(F.col("deg") > hub_degree).select(F.col("v").alias("w"))
-    adj = _both_directions(und).join(hubs, "w", "left_semi")
+    adj = neighbours(und).join(hubs, "w", "left_semi")
     both = (pairs.select(u, v).join(adj.withColumnRenamed("u", u), u).join(adj.withColumnRenamed("u", v), ["w", v])
             .groupBy(u, v).agg(F.count(F.lit(1)).alias("via_hubs")))
     return pairs.join(both, [u, v], "left").fillna(0, ["via_hubs"])
 
 
+def hops_from(und: DataFrame, start: DataFrame) -> DataFrame:
+    """Every vertex (v) reachable from those of ``start`` (v), with the fewest edges to one of them (hops).
+
+    The search widens by one edge a round, each stored in the shared folder.  A neighbour of the last
+    ring lies in that ring, in the one before it or in the next, so only two rings are compared."""
+    spark = und.sparkSession
+    folder = work_path(spark, "hops")
+    adjacent = written(neighbours(und), "neighbours")
+    schema = start.select("v").schema
+    before = spark.createDataFrame([], schema)
+    ring = start.select("v")
+    for hops in itertools.count():
+        path = f"{folder}/hops={hops}"
+        ring.write.parquet(path)
+        stored = spark.read.schema(schema).parquet(path)
+        if stored.isEmpty():
+            break
+        reached = adjacent.join(stored.withColumnRenamed("v", "w"), "w").select(F.col("u").alias("v")).distinct()
+        ring = reached.join(before.unionByName(stored), "v", "left_anti")
+        before = stored
+    return spark.read.schema(f"v {schema['v'].dataType.simpleString()}, hops int").parquet(folder)
+
+
 CHECK_EVERY = 5         # rounds of PageRank between two looks at the largest change
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkworks.session import written
+
 # ASCII white space: space, tab, newline, carriage return, vertical tab, form feed.
 ASCII_WHITESPACE_RUN = "[ \\t\\n\\r\\x0B\\f]+"
 # One code point that is not Unicode white space (separators plus the
@@ -27,6 +29,11 @@ def tokens(text: Column, pattern: str = ASCII_WHITESPACE_RUN) -> Column:
     return F.filter(F.split(text, pattern), lambda t: t != "")
 
 
+def letter_words(col: str) -> Column:
+    """Array of the longest runs of letters and decimal digits of any script."""
+    return F.regexp_extract_all(col, F.lit(r"([\p{L}\p{Nd}]+)"))
+
+
 def code_points(text: Column) -> Column:
     """Array of the code points of ``text`` as one-character strings."""
     return F.regexp_extract_all(text, F.lit("(?s)(.)"), 1)
@@ -57,3 +64,24 @@ def neighbour_pairs(words: Column, window: int) -> Column:
         return F.transform(js, lambda j: F.struct(F.get(words, i).alias("word"), F.get(words, j).alias("neighbour")))
 
     return F.flatten(F.transform(F.sequence(F.lit(0), n - 1), around))
+
+
+def matching_texts(searches: DataFrame, postings: DataFrame, text_id: str, texts: int) -> DataFrame:
+    """Every text that holds all words of a search, as rows (words, ``text_id``, score).
+
+    ``searches`` has distinct non-empty arrays ``words``; ``postings`` has one row (``text_id``, word,
+    occurrences) per text and word.  Texts are looked up by the rarest word of a search alone; the
+    other words are then checked one by one in the texts found, so a frequent word costs no more than
+    the rare one beside it.  A word adds its occurrences times ln((texts + 1) / (texts with it + 1))."""
+    postings = written(postings.select(text_id, "word", "occurrences"), "postings")
+    used = postings.groupBy("word").agg(F.count("*").alias("used"))
+    terms = searches.select("words", F.explode("words").alias("word")).join(used, "word")
+    rated = (terms.groupBy("words").agg(F.array_sort(F.collect_list(F.struct("used", "word"))).alias("terms"))
+             .where(F.size("terms") == F.size("words")))         # a word that no text has ends the search
+    first = F.col("terms")[0]
+    candidates = rated.withColumn("word", first["word"]).join(postings.select("word", text_id), "word").drop("word")
+    value = F.col("occurrences") * F.log((F.lit(texts) + 1) / (F.col("term.used") + 1))
+    return (candidates.select("words", text_id, F.explode("terms").alias("term")).withColumn("word", F.col("term.word"))
+            .join(postings, [text_id, "word"]).groupBy("words", text_id)
+            .agg(F.count("*").alias("held"), F.round(F.sum(value), 6).alias("score"))
+            .where(F.col("held") == F.size("words")).select("words", text_id, "score"))

@@ -175,3 +175,33 @@ def station_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairwise_rank_correlation(monthly, "station_id", ["year", "month"], "mean").select(
         F.col("series_a").alias("station_a"), F.col("series_b").alias("station_b"), "n",
         F.round("rho", 6).alias("rho"), F.round("p_value", 6).alias("p_value"))
+
+
+def consistent_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank product of monthly growth: the geometric mean of each symbol's places among all symbols.
+
+    Growth is the month's last price over that of the calendar month before; equal growth shares the
+    mean of its places.  Ticks are reduced to one close per symbol and month before anything is ranked."""
+    ticks = read_table(spark, data_dir, "quotes", ["symbol", "ts", "price"]).where("price > 0 and price < double('infinity')")
+    closes = (ticks.groupBy("symbol", F.trunc("ts", "month").alias("month"))
+              .agg(F.max(F.struct("ts", "price"))["price"].alias("close")))
+    history = Window.partitionBy("symbol").orderBy("month")
+    growth = (closes.withColumns({"before": F.lag("close").over(history), "last": F.lag("month").over(history)})
+              .where(F.col("last") == F.add_months("month", -1))
+              .select("symbol", "month", (F.col("close") / F.col("before")).alias("growth")))
+    equal = F.count("*").over(Window.partitionBy("month", "growth"))
+    place = F.rank().over(Window.partitionBy("month").orderBy(F.desc("growth"))) + (equal - 1) / 2
+    return growth.select("symbol", place.alias("place")).groupBy("symbol").agg(
+        F.count("*").alias("months"), F.exp(F.avg(F.log("place"))).alias("rank_product"))
+
+
+CONSISTENT_GAINERS_SQL = """
+WITH c AS (SELECT symbol, date_trunc('month', ts) AS month, price AS close FROM quotes
+           WHERE price > 0 AND isfinite(price)
+           QUALIFY row_number() OVER (PARTITION BY symbol, date_trunc('month', ts) ORDER BY ts DESC, price DESC) = 1),
+g AS (SELECT a.symbol, a.month, a.close / b.close AS growth
+      FROM c a JOIN c b ON a.symbol = b.symbol AND b.month = a.month - INTERVAL 1 MONTH),
+r AS (SELECT x.symbol, x.month, count(*) FILTER (WHERE y.growth > x.growth) + (count(*) FILTER (WHERE y.growth = x.growth) + 1) / 2 AS place
+      FROM g x JOIN g y ON x.month = y.month GROUP BY x.symbol, x.month)
+SELECT symbol, count(*) AS months, exp(avg(ln(place))) AS rank_product FROM r GROUP BY symbol
+"""

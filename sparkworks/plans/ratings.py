@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.operators.relational import attach_one_row, top_n_per_group, with_row_index
-from sparkworks.sources.tables import current_ratings, read_table
+from sparkworks.sources.tables import current_ratings, current_transactions, read_table
 
 log = logging.getLogger(__name__)
 
@@ -260,3 +260,32 @@ RATINGS_UPSERT_SQL = """
 SELECT user_id, product_id, rating, rated_at FROM ratings
 QUALIFY row_number() OVER (PARTITION BY user_id, product_id ORDER BY rated_at DESC, rating DESC NULLS LAST) = 1
 """
+
+
+def verified_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current rating with the user's latest purchase of the product up to then, null if there is none.
+
+    Ratings are unique per user and product, so a purchase meets at most one, and the join and the
+    choice of the latest purchase share one partitioning."""
+    buys = (current_transactions(spark, data_dir, ["transaction_id", "user_id", "product_id", "quantity", "ts"])
+            .where("quantity > 0").drop("quantity"))
+    rated = current_ratings(spark, data_dir)
+    pair = ["user_id", "product_id"]
+    before = rated.join(buys.withColumnsRenamed({c: f"bought_{c}" for c in pair}),
+                        (F.col("user_id") == F.col("bought_user_id")) & (F.col("product_id") == F.col("bought_product_id"))
+                        & (F.col("ts") <= F.col("rated_at")), "left")
+    latest_first = F.struct((-F.unix_micros("ts")).alias("age"), "transaction_id", "ts")
+    return (before.groupBy(*pair, "rating", "rated_at")
+            .agg(F.min(F.when(F.col("ts").isNotNull(), latest_first)).alias("best"))
+            .select(*pair, "rating", "rated_at", "best.transaction_id", F.col("best.ts").alias("bought_at")))
+
+
+VERIFIED_RATINGS_SQL = """
+WITH b AS (SELECT * FROM (SELECT * FROM transactions QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC) = 1)
+           WHERE quantity > 0),
+r AS (SELECT * FROM (SELECT * FROM ratings QUALIFY row_number() OVER (PARTITION BY user_id, product_id ORDER BY rated_at DESC, rating DESC NULLS LAST) = 1)
+      WHERE rating IS NOT NULL)
+SELECT r.user_id, r.product_id, r.rating, r.rated_at, b.transaction_id, b.ts AS bought_at
+FROM r LEFT JOIN b ON b.user_id = r.user_id AND b.product_id = r.product_id AND b.ts <= r.rated_at
+QUALIFY row_number() OVER (PARTITION BY r.user_id, r.product_id ORDER BY b.ts DESC NULLS LAST, b.transaction_id) = 1
+"""

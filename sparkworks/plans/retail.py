@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from sparkworks.operators.relational import (adjacent_pairs, attach_one_row, intersect_by_key, remove_outliers,
                                              top_n_per_group, with_row_index)
+from sparkworks.session import written
 from sparkworks.sources.tables import (TRANSACTION_COLUMNS, clean_location, current_transactions, products_dim,
                                        read_table)
 
@@ -422,3 +423,81 @@ WITH {CURRENT_TRANSACTIONS_CTE}
 SELECT *, CAST(year(timezone('UTC', ts)) AS INTEGER) AS year, CAST(month(timezone('UTC', ts)) AS INTEGER) AS month
 FROM current_tx WHERE year(timezone('UTC', ts)) = 2025 AND month(timezone('UTC', ts)) = 3
 """
+
+
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of purchase, the sales total as known at its midnight and as known now.
+
+    A version of a transaction was valid from its arrival until the next version arrived, so both states
+    come from one pass: no state is built day by day.  ``late`` counts transactions that had not
+    arrived by midnight, ``corrected`` those that had, in another version than today's."""
+    feed = read_table(spark, data_dir, "transactions", ["transaction_id", "amount", "ts", "ingested_at"])
+    versions = feed.dropDuplicates(["transaction_id", "ingested_at"])
+    day = F.to_date("ts")
+    midnight = F.date_add(day, 1).cast("timestamp")
+    replaced = F.lead("ingested_at").over(Window.partitionBy("transaction_id").orderBy("ingested_at"))
+    states = versions.select("transaction_id", day.alias("day"), "amount", "ingested_at", midnight.alias("midnight"),
+                             replaced.alias("replaced"))
+    now = F.col("replaced").isNull()
+    then = (F.col("ingested_at") < F.col("midnight")) & (now | (F.col("replaced") >= F.col("midnight")))
+    part = lambda state: F.sum(F.when(F.col(state), F.col("amount").cast("decimal(28,10)")))
+    known = states.where("day is not null").withColumns({"now": now, "then": then}).groupBy("day", "transaction_id").agg(
+        part("then").alias("reported"), part("now").alias("restated"),
+        F.max(F.when(F.col("then"), F.col("ingested_at"))).alias("first"),
+        F.max(F.when(F.col("now"), F.col("ingested_at"))).alias("last"))
+    total = lambda c: F.coalesce(F.sum(c).cast(MONEY), F.lit(0).cast(MONEY)).alias(c)
+    return known.groupBy("day").agg(
+        total("reported"), total("restated"),
+        F.count_if(F.col("first").isNull() & F.col("last").isNotNull()).alias("late"),
+        F.count_if(F.col("first") != F.col("last")).alias("corrected"))
+
+
+SALES_RESTATEMENTS_SQL = """
+WITH v AS (SELECT DISTINCT transaction_id, amount, CAST(ts AS DATE) AS day, ingested_at FROM transactions),
+days AS (SELECT DISTINCT day FROM v WHERE day IS NOT NULL),
+early AS (
+  SELECT d.day AS seen_on, v.* FROM days d JOIN v ON v.ingested_at < CAST(d.day + 1 AS TIMESTAMP)
+  QUALIFY row_number() OVER (PARTITION BY d.day, v.transaction_id ORDER BY v.ingested_at DESC) = 1),
+e AS (SELECT * FROM early WHERE seen_on = day),
+l AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC) = 1),
+b AS (SELECT coalesce(e.day, l.day) AS day, e.amount AS a, l.amount AS z, e.ingested_at AS ea, l.ingested_at AS la
+      FROM e FULL JOIN l ON e.transaction_id = l.transaction_id AND e.day = l.day)
+SELECT day, CAST(coalesce(sum(CAST(a AS DECIMAL(28,10))), 0) AS DECIMAL(38,2)) AS reported,
+       CAST(coalesce(sum(CAST(z AS DECIMAL(28,10))), 0) AS DECIMAL(38,2)) AS restated,
+       count(*) FILTER (WHERE ea IS NULL AND la IS NOT NULL) AS late, count(*) FILTER (WHERE ea <> la) AS corrected
+FROM days LEFT JOIN b USING (day) GROUP BY day
+"""
+
+
+TRAITS = ["category", "brand", "location", "quantity"]
+
+
+def unusual_purchases(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` purchases whose traits are shared by the fewest others.
+
+    A purchase scores the mean, over product category, brand, buyer's location and quantity, of the
+    number of purchases with the same value; a missing value counts like any other.  Purchases are
+    first counted by their traits, so a frequent value is one row per combination when it is summed."""
+    buys = current_transactions(spark, data_dir, ["transaction_id", "user_id", "product_id", "quantity"]).where("quantity > 0")
+    homes = read_table(spark, data_dir, "shoppers", ["user_id", "location_id"]).select("user_id", clean_location().alias("location"))
+    goods = products_dim(spark, data_dir, ["product_id", "category", "brand"])
+    traits = written(buys.join(goods, "product_id", "left").join(homes, "user_id", "left").select("transaction_id", *TRAITS), "traits")
+    combined = traits.groupBy(*TRAITS).agg(F.count("*").alias("purchases"))
+    scored = traits
+    for trait in TRAITS:
+        shared = combined.groupBy(F.col(trait).alias("value")).agg(F.sum("purchases").alias(f"{trait}_shared"))
+        scored = scored.join(shared, F.col(trait).eqNullSafe(F.col("value"))).drop("value")
+    score = sum((F.col(f"{t}_shared") for t in TRAITS), F.lit(0)) / len(TRAITS)
+    rarest = scored.select("transaction_id", score.alias("score")).orderBy("score", "transaction_id").limit(n)
+    return rarest.select(F.row_number().over(Window.orderBy("score", "transaction_id")).alias("rank"), "transaction_id", "score")
+
+
+UNUSUAL_PURCHASES_SQL = f"""
+WITH {CURRENT_TRANSACTIONS_CTE},
+t AS (SELECT transaction_id, lower(trim(category)) AS category, brand, nullif(upper(trim(location_id)), '') AS location, quantity
+      FROM current_tx LEFT JOIN products USING (product_id) LEFT JOIN shoppers USING (user_id) WHERE quantity > 0),
+s AS (SELECT transaction_id, (count(*) OVER (PARTITION BY category) + count(*) OVER (PARTITION BY brand)
+                              + count(*) OVER (PARTITION BY location) + count(*) OVER (PARTITION BY quantity)) / 4 AS score FROM t)
+SELECT CAST(row_number() OVER (ORDER BY score, transaction_id) AS INTEGER) AS rank, transaction_id, score
+FROM s ORDER BY score, transaction_id LIMIT 10
+"""

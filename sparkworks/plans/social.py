@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from sparkworks.operators import graph
 from sparkworks.operators.components import connected_components
+from sparkworks.operators.relational import top_n_per_group
 from sparkworks.session import written
-from sparkworks.sources.tables import clean_location, read_table
+from sparkworks.sources.tables import clean_location, current_transactions, read_table
 
 UNDIRECTED_CTE = """
 und AS (SELECT DISTINCT least(src_id, dst_id) AS a, greatest(src_id, dst_id) AS b FROM follows WHERE src_id <> dst_id)"""
@@ -220,3 +221,51 @@ def power_iteration_clustering(spark: SparkSession, data_dir: str, k: int = 2, i
             .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
     pic = PowerIterationClustering(k=k, maxIter=iters, initMode="degree", weightCol="weight")
     return pic.assignClusters(sims).select(F.col("id").alias("user_id"), "cluster")
+
+
+def friends_bought(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each user, the ``n`` products that most of their friends have bought and they have not.
+
+    Purchases are reduced to one row per buyer and product before they meet the friendships, so a
+    friendship carries at most the catalogue; the friends of a much-followed user are summed in parts."""
+    buys = current_transactions(spark, data_dir, ["user_id", "product_id", "quantity"]).where("quantity > 0")
+    owned = written(buys.where("product_id is not null").select("user_id", "product_id").distinct(), "owned")
+    friends = graph.neighbours(_friendships(spark, data_dir)).select(F.col("w").alias("friend"), F.col("u").alias("user_id"))
+    bought = (friends.join(owned.withColumnRenamed("user_id", "friend"), "friend")
+              .groupBy("user_id", "product_id").agg(F.count("*").alias("friends")))
+    new = bought.join(owned, ["user_id", "product_id"], "left_anti")
+    return top_n_per_group(new, ["user_id"], [F.desc("friends"), "product_id"], n).select(
+        "user_id", F.col("rank").cast("int").alias("rank"), "product_id", "friends")
+
+
+FRIENDS_BOUGHT_SQL = f"""
+WITH {UNDIRECTED_CTE},
+f AS (SELECT a AS user_id, b AS friend FROM und UNION ALL SELECT b, a FROM und),
+o AS (SELECT DISTINCT user_id, product_id
+      FROM (SELECT * FROM transactions QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC) = 1)
+      WHERE quantity > 0 AND product_id IS NOT NULL),
+c AS (SELECT f.user_id, o.product_id, count(*) AS friends FROM f JOIN o ON o.user_id = f.friend GROUP BY 1, 2)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY friends DESC, product_id) AS INTEGER) AS rank, product_id, friends
+FROM c ANTI JOIN o USING (user_id, product_id) QUALIFY rank <= 10
+"""
+
+
+def degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest friendships between each user and the user whom most others follow; null if unconnected."""
+    follows = _follows(spark, data_dir)
+    ends = follows.select(F.explode(F.array("src_id", "dst_id")).alias("user_id"))
+    users = read_table(spark, data_dir, "shoppers", ["user_id"]).unionByName(ends).where("user_id is not null").distinct()
+    star = (follows.where("src_id != dst_id").distinct().groupBy(F.col("dst_id").alias("v")).agg(F.count("*").alias("followers"))
+            .orderBy(F.desc("followers"), "v").limit(1).select("v"))
+    return users.join(graph.hops_from(_friendships(spark, data_dir), star).withColumnRenamed("v", "user_id"), "user_id", "left")
+
+
+DEGREES_OF_SEPARATION_SQL = f"""
+WITH RECURSIVE {UNDIRECTED_CTE},
+f AS (SELECT a AS v, b AS w FROM und UNION ALL SELECT b, a FROM und),
+star AS (SELECT dst_id AS v FROM follows WHERE src_id <> dst_id GROUP BY dst_id ORDER BY count(DISTINCT src_id) DESC, dst_id LIMIT 1),
+walk AS (SELECT v, 0 AS hops FROM star UNION SELECT f.w, hops + 1 FROM walk JOIN f ON f.v = walk.v WHERE hops < 20),
+near AS (SELECT v, min(hops) AS hops FROM walk GROUP BY v),
+users AS (SELECT user_id FROM shoppers UNION SELECT src_id FROM follows UNION SELECT dst_id FROM follows)
+SELECT user_id, hops FROM users LEFT JOIN near ON v = user_id WHERE user_id IS NOT NULL
+"""

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sparkworks.operators.relational import top_n_per_group, with_row_index
-from sparkworks.operators.text import (NON_WHITESPACE_CHAR, body_of, code_points, explode_tokens,
-                                       neighbour_pairs, tokens)
+from sparkworks.operators.text import (NON_WHITESPACE_CHAR, body_of, code_points, explode_tokens, letter_words,
+                                       matching_texts, neighbour_pairs, tokens)
+from sparkworks.plans.weblog import PARSED_WEBLOG_CTE
 from sparkworks.session import work_path, written
 from sparkworks.sources.tables import read_table
+from sparkworks.sources.weblog import parsed_requests
 
 log = logging.getLogger(__name__)
 
@@ -175,7 +177,7 @@ def post_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     Words are runs of letters and digits of any script, in lower case.  A word scores its occurrences
     times ln((posts + 1) / (posts with the word + 1)); ties go to the smaller word."""
     bodies = post_bodies(spark, data_dir)
-    words = (bodies.select("post_id", F.explode(F.regexp_extract_all("body", F.lit(r"([\p{L}\p{Nd}]+)"))).alias("word"))
+    words = (bodies.select("post_id", F.explode(letter_words("body")).alias("word"))
              .groupBy("post_id", F.lower("word").alias("word")).agg(F.count("*").alias("occurrences")))
     used = words.groupBy("word").agg(F.count("*").alias("posts"))
     score = F.col("occurrences") * F.log((F.lit(bodies.count()) + 1) / (F.col("posts") + 1))
@@ -196,6 +198,40 @@ FROM s QUALIFY rank <= 10
 """
 
 
+def search_posts(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` best posts for each search that visitors typed, of those that hold all of its words.
+
+    Searches with the same words are one.  A post scores, per word, its occurrences times
+    ln((posts + 1) / (posts with the word + 1))."""
+    bodies = post_bodies(spark, data_dir)
+    typed = parsed_requests(read_table(spark, data_dir, "weblog", ["source", "line"])).select("query").distinct()
+    words = F.array_sort(F.array_distinct(F.transform(letter_words("query"), F.lower)))
+    searches = typed.select(words.alias("words")).where(F.size("words") > 0).distinct()
+    postings = (bodies.select("post_id", F.explode(letter_words("body")).alias("word"))
+                .groupBy("post_id", F.lower("word").alias("word")).agg(F.count("*").alias("occurrences")))
+    found = matching_texts(searches, postings, "post_id", bodies.count())
+    best = top_n_per_group(found, ["words"], [F.desc("score"), "post_id"], n)
+    return best.select(F.array_join("words", " ").alias("terms"), F.col("rank").cast("int").alias("rank"), "post_id", "score")
+
+
+SEARCH_POSTS_SQL = f"""
+WITH {PARSED_WEBLOG_CTE},
+p AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY text) = 1),
+b AS (SELECT post_id, CASE WHEN strpos(text, chr(10) || chr(10)) > 0
+                      THEN substr(text, strpos(text, chr(10) || chr(10)) + 2) ELSE '' END AS body FROM p),
+w AS (SELECT post_id, lower(unnest(regexp_extract_all(body, '[\\p{{L}}\\p{{Nd}}]+'))) AS word FROM b),
+c AS (SELECT post_id, word, count(*) AS occurrences, count(*) OVER (PARTITION BY word) AS used FROM w GROUP BY 1, 2),
+q AS (SELECT DISTINCT list_sort(list_distinct(list_transform(regexp_extract_all(query, '[\\p{{L}}\\p{{Nd}}]+'), lambda x: lower(x)))) AS words
+      FROM requests),
+t AS (SELECT words, unnest(words) AS word FROM q),
+s AS (SELECT words, post_id, round(sum(occurrences * ln(((SELECT count(*) FROM p) + 1) / (used + 1))), 6) AS score
+      FROM t JOIN c USING (word) GROUP BY words, post_id HAVING count(*) = len(words))
+SELECT array_to_string(words, ' ') AS terms,
+       CAST(row_number() OVER (PARTITION BY words ORDER BY score DESC, post_id) AS INTEGER) AS rank, post_id, score
+FROM s QUALIFY rank <= 10
+"""
+
+
 def load_post_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of article files laid out as '<topic>/<post_id>', one row per file."""
     from sparkworks.sources.files import read_whole_files

@@ -110,3 +110,11 @@ def test_friend_groups_reach_along_long_chains(spark, odd):
 
 def test_hub_share_of_suggestions_on_repeated_rows(spark, odd):
     assert_same_rows(social.recommend_friends_at_scale(spark, odd), social.RECOMMEND_FRIENDS_AT_SCALE_SQL, odd)
+
+
+def test_hops_along_a_long_chain_and_into_no_other_part(spark):
+    edges = [(i, i + 1) for i in range(12)] + [(3, 7), (7, 3), (50, 51), (4, 4)]
+    und = graph.undirected_edges(spark.createDataFrame(edges, "src_id long, dst_id long"))
+    got = {r["v"]: r["hops"] for r in graph.hops_from(und, spark.createDataFrame([(0,)], "v long")).collect()}
+    assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5, 7: 4, 8: 5, 9: 6, 10: 7, 11: 8, 12: 9}
+    assert graph.hops_from(und, spark.createDataFrame([], "v long")).isEmpty()
