@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from sparkworks.functions.scalar import scale_elements, vector_columns
 from sparkworks.operators import linalg
+from sparkworks.operators.neighbours import nearest_points
 from sparkworks.operators.stats import average_ranks
-from sparkworks.session import work_path
+from sparkworks.session import work_path, written
 from sparkworks.sources.tables import read_table
 
 DIMS = 8
@@ -306,3 +307,27 @@ POINTS_COORDINATE_ENTRIES_SQL = f"""
 WITH {POINT_CELLS_CTE}
 SELECT point_id, dim, x AS value FROM cells WHERE x <> 0
 """
+
+
+def knn_classifier(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each point's flag beside the one that most of its ``k`` nearest other points have, ties to the smaller.
+
+    Points without eight finite features are left out; a neighbour without a flag has no vote."""
+    valid = (F.size("features") == DIMS) & F.forall("features", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    points = written(_points(spark, data_dir, ["point_id", "flag", "features"]).where(valid), "valid-points")
+    near = nearest_points(points, "point_id", k, DIMS)
+    flags = points.where("flag is not null").select(F.col("point_id").alias("other"), "flag")
+    votes = near.join(flags, "other").groupBy("point_id", "flag").agg(F.count("*").alias("votes"))
+    most = votes.groupBy("point_id").agg(F.min(F.struct(-F.col("votes"), "flag"))["flag"].alias("predicted"))
+    return points.select("point_id", "flag").join(most, "point_id", "left")
+
+
+KNN_CLASSIFIER_SQL = """
+WITH p AS (SELECT point_id, flag, features FROM points
+           WHERE len(features) = 8 AND len(list_filter(features, lambda x: x IS NOT NULL AND isfinite(x))) = 8),
+n AS (SELECT a.point_id, b.flag FROM p a JOIN p b ON a.point_id <> b.point_id
+      QUALIFY row_number() OVER (PARTITION BY a.point_id ORDER BY list_distance(a.features, b.features), b.point_id) <= 5),
+v AS (SELECT point_id, flag AS predicted FROM n WHERE flag IS NOT NULL GROUP BY 1, 2
+      QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY count(*) DESC, flag) = 1)
+SELECT point_id, flag, predicted FROM p LEFT JOIN v USING (point_id)
+"""
