@@ -18,7 +18,7 @@ from sparkworks.operators.relational import top_n_per_group
 from sparkworks.session import written
 
 CELL = 2000             # points that a cell may hold
-VISITORS = 20_000       # points, about, that are compared with a cell in one task
+VISITORS = 2000         # points, about, that are compared with a cell in one task
 ROWS = 500              # points compared with a cell in one step
 SLACK = 1 + 1e-9        # keeps rounding from excluding a cell
 
@@ -83,7 +83,10 @@ def _compare(visits: DataFrame, members: DataFrame, point_id: str, k: int) -> Da
             found.append(near.sort_values([point_id, "distance", "other"]).groupby(point_id).head(k))
         return pd.concat(found)
 
-    return (sent.groupBy("cell", "part").cogroup(held.groupBy("node", "lot"))
+    # A few megabytes hold much work here, so tasks are not merged by size.
+    tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (sent.repartition(tasks, "cell", "part").groupBy("cell", "part")
+            .cogroup(held.repartition(tasks, "node", "lot").groupBy("node", "lot"))
             .applyInPandas(nearest, f"{point_id} long, other long, distance double"))
 
 
