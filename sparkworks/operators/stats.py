@@ -7,13 +7,24 @@ range-partitioned sort with per-file offsets rather than a global window.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sparkworks.functions.distributions import chi_square_upper_p, student_t_two_sided_p
 from sparkworks.operators.relational import attach_one_row, file_order, write_sorted
-from sparkworks.session import work_path
+from sparkworks.session import work_path, written
+
+SERIES = 1000           # series that a task compares with as many others
 
 
 def pearson(x: str | Column, y: str | Column) -> Column:
@@ -84,6 +95,90 @@ def correlation_p_value(r: Column, n: Column) -> Column:
     return F.when(F.abs(r) == 1, F.lit(0.0)).otherwise(student_t_two_sided_p(t, n - 2))
 
 
+def _row_correlation(x: np.ndarray, y: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Correlation of the held values of two tables, row by row; null (masked) where a side is constant."""
+    n = held.sum(axis=1, keepdims=True)
+    constant = np.zeros(len(x), bool)
+    sides = []
+    with np.errstate(all="ignore"):
+        for side in (x, y):
+            low, high = np.where(held, side, np.inf).min(axis=1), np.where(held, side, -np.inf).max(axis=1)
+            constant |= np.isfinite(low) & (low == high)
+            centred = np.where(held, side - np.where(held, side, 0.0).sum(axis=1, keepdims=True) / n, 0.0)
+            sides.append(centred / np.sqrt((centred * centred).sum(axis=1, keepdims=True)))
+        r = (sides[0] * sides[1]).sum(axis=1)
+        return np.ma.array(np.where(np.abs(r) > 1 - 1e-15, np.sign(r), r), mask=constant)
+
+
+def _value_correlations(a: np.ndarray, held_a: np.ndarray, b: np.ndarray, held_b: np.ndarray) -> np.ma.MaskedArray:
+    """Pearson correlation of every row of ``a`` with every row of ``b`` over the columns both hold.
+
+    Sums come from matrix products; pairs whose sums nearly cancel are computed again from their values."""
+    def scaled(side: np.ndarray, held: np.ndarray) -> np.ndarray:
+        centred = np.where(held, side - np.where(held, side, 0.0).sum(axis=1, keepdims=True) / held.sum(axis=1, keepdims=True), 0.0)
+        return centred / np.maximum(np.abs(centred).max(axis=1, keepdims=True), np.finfo(float).tiny)
+
+    with np.errstate(all="ignore"):
+        x, y, in_a, in_b = scaled(a, held_a), scaled(b, held_b), held_a.astype(float), held_b.astype(float)
+        n, sum_x, sum_y, square_x, square_y = in_a @ in_b.T, x @ in_b.T, in_a @ y.T, (x * x) @ in_b.T, in_a @ (y * y).T
+        spread_x, spread_y = square_x - sum_x * sum_x / n, square_y - sum_y * sum_y / n
+        r = (x @ y.T - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
+        sure = (spread_x > 1e-4 * square_x) & (spread_y > 1e-4 * square_y) & (np.abs(r) < 1 - 1e-6)
+    found = np.ma.array(r, mask=np.zeros(r.shape, bool))
+    row, column = np.nonzero(~sure & (n >= 3))
+    for at in range(0, len(row), SERIES):
+        i, j = row[at:at + SERIES], column[at:at + SERIES]
+        found[i, j] = _row_correlation(a[i], b[j], held_a[i] & held_b[j])
+    return found
+
+
+def _every_two_series(values: DataFrame, series: str, at: list[str], value: str, correlations: Callable) -> DataFrame:
+    """Rows (series_a, series_b, n, r) for every two series that share a point; r is null below three shared points.
+
+    The series are dealt into lots and each task compares two lots, so only the series are sent to the
+    tasks, once per lot, and never a row per pair and point."""
+    point = F.col(at[0]) if len(at) == 1 else F.concat_ws(" ", *at)
+    known = reduce(and_, (F.col(c).isNotNull() for c in [series, *at, value]))
+    whole = written(values.where(known).groupBy(F.col(series).alias("name")).agg(
+        F.collect_list(F.struct(point.cast("string").alias("point"), F.col(value).cast("double").alias("value"))).alias("all"))
+        .select("name", "all.point", "all.value"), "series")
+    count = whole.count()
+    lots = max(1, math.ceil(count / SERIES), min(8, count // 25))
+    lot = F.pmod(F.xxhash64("name"), F.lit(lots)).cast("int")
+    sent = whole.withColumn("lot", lot).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(lots - 1)))).select(
+        "name", "point", "value", "lot", F.least("lot", "other").alias("low"), F.greatest("lot", "other").alias("high"))
+
+    def compare(lots: pa.Table) -> pa.Table:
+        names, lot = lots["name"].combine_chunks(), lots["lot"].to_numpy()
+        lengths = pc.list_value_length(lots["point"]).to_numpy()
+        column, points = pd.factorize(pc.list_flatten(lots["point"]).to_pandas())
+        table, held = np.zeros((len(lot), len(points))), np.zeros((len(lot), len(points)), bool)
+        row = np.repeat(np.arange(len(lot)), lengths)
+        table[row, column], held[row, column] = pc.list_flatten(lots["value"]).to_numpy(), True
+        first, second = np.nonzero(lot == lots["low"][0].as_py())[0], np.nonzero(lot == lots["high"][0].as_py())[0]
+        shared = held[first].astype(float) @ held[second].astype(float).T
+        r = correlations(table[first], held[first], table[second], held[second]) if len(first) and len(second) else np.ma.zeros(shared.shape)
+        order = np.argsort(np.argsort(np.array(names.to_pylist(), dtype=object)))
+        ahead = order[first][:, None] < order[second]
+        i, j = np.nonzero((shared > 0) & (ahead | (lots["low"][0] != lots["high"][0])))
+        one, two, ahead, n = first[i], second[j], ahead[i, j], shared[i, j].astype(np.int64)
+        return pa.table({
+            "series_a": names.take(pa.array(np.where(ahead, one, two))), "series_b": names.take(pa.array(np.where(ahead, two, one))),
+            "n": n, "r": pa.array(np.ma.getdata(r)[i, j], mask=np.ma.getmaskarray(r)[i, j] | (n < 3))})
+
+    # A few megabytes hold much work here, so tasks are not merged by size.
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sent.repartition(tasks, "low", "high").groupBy("low", "high").applyInArrow(
+        compare, "series_a string, series_b string, n long, r double")
+
+
+def pairwise_correlation(values: DataFrame, series: str, at: list[str], value: str) -> DataFrame:
+    """Pearson correlation of every two series over the points that both have, as (series_a, series_b, n, r).
+
+    ``values`` has one row per series and point; r is null for fewer than three points or a constant side."""
+    return _every_two_series(values, series, at, value, _value_correlations)
+
+
 def pairwise_rank_correlation(values: DataFrame, series: str, at: list[str], value: str) -> DataFrame:
     """Spearman correlation of every two series over the points that both have, as (series_a, series_b, n, rho, p_value).
 

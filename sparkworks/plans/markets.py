@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sparkworks.functions.distributions import student_t_two_sided_p
 from sparkworks.functions.scalar import price_math_columns
 from sparkworks.operators.relational import trailing_mean, with_row_index
-from sparkworks.operators.stats import correlation_pair, pairwise_rank_correlation, pearson
+from sparkworks.operators.stats import correlation_p_value, correlation_pair, pairwise_correlation, pairwise_rank_correlation
 from sparkworks.sources.tables import read_table
 
 QUOTE_COLUMNS = ["symbol", "ts", "price", "volume"]
@@ -96,16 +95,11 @@ FROM c GROUP BY symbol
 
 def symbol_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of daily closes for every symbol pair, with a t-based two-sided p-value."""
-    closes = daily_closes(spark, data_dir)
-    a = closes.select(F.col("symbol").alias("symbol_a"), "day", F.col("close").alias("x"))
-    b = closes.select(F.col("symbol").alias("symbol_b"), "day", F.col("close").alias("y"))
-    pairs = a.join(b, "day").where(F.col("symbol_a") < F.col("symbol_b"))
-    stats = pairs.groupBy("symbol_a", "symbol_b").agg(F.count(F.lit(1)).alias("n"), pearson("x", "y").alias("_r"))
-    r = F.when(F.col("n") >= 3, F.col("_r"))
-    t = F.when(r.isNotNull() & (F.abs(r) < 1), F.abs(r) * F.sqrt((F.col("n") - 2) / (1 - r * r)))
-    out = stats.select("symbol_a", "symbol_b", "n", r.alias("r"), t.alias("t"))
-    p = F.when(F.abs(F.col("r")) == 1, F.lit(0.0)).otherwise(student_t_two_sided_p(F.col("t"), F.col("n") - 2))
-    return out.withColumn("p_value", p)
+    found = pairwise_correlation(daily_closes(spark, data_dir), "symbol", ["day"], "close")
+    r, n = F.col("r"), F.col("n")
+    t = F.when(F.abs(r) < 1, F.abs(r) * F.sqrt((n - 2) / (1 - r * r)))
+    return found.select(F.col("series_a").alias("symbol_a"), F.col("series_b").alias("symbol_b"), "n", "r", t.alias("t"),
+                        correlation_p_value(r, n).alias("p_value"))
 
 
 def price_volume_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
