@@ -95,6 +95,19 @@ def correlation_p_value(r: Column, n: Column) -> Column:
     return F.when(F.abs(r) == 1, F.lit(0.0)).otherwise(student_t_two_sided_p(t, n - 2))
 
 
+def _ranks(values: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Twice the rank of each held value in its row, ties at their average; whole numbers, so sums stay exact."""
+    order = np.argsort(np.where(held, values, np.iinfo(np.int64).max), axis=1, kind="stable")
+    ordered, place = np.take_along_axis(values, order, axis=1), np.arange(values.shape[1])
+    new = np.ones((values.shape[0], values.shape[1] + 1), bool)
+    new[:, 1:-1] = (ordered[:, 1:] != ordered[:, :-1]) | ~np.take_along_axis(held, order, axis=1)[:, 1:]
+    first = np.maximum.accumulate(np.where(new[:, :-1], place, 0), axis=1)
+    last = np.minimum.accumulate(np.where(new[:, 1:], place, values.shape[1])[:, ::-1], axis=1)[:, ::-1]
+    ranks = np.empty(values.shape)
+    np.put_along_axis(ranks, order, (first + last + 2).astype(float), axis=1)
+    return ranks
+
+
 def _row_correlation(x: np.ndarray, y: np.ndarray, held: np.ndarray) -> np.ndarray:
     """Correlation of the held values of two tables, row by row; null (masked) where a side is constant."""
     n = held.sum(axis=1, keepdims=True)
@@ -110,6 +123,19 @@ def _row_correlation(x: np.ndarray, y: np.ndarray, held: np.ndarray) -> np.ndarr
         return np.ma.array(np.where(np.abs(r) > 1 - 1e-15, np.sign(r), r), mask=constant)
 
 
+def _rank_correlations(a: np.ndarray, held_a: np.ndarray, b: np.ndarray, held_b: np.ndarray) -> np.ma.MaskedArray:
+    """Rank correlation of every row of ``a`` with every row of ``b`` over the columns both hold."""
+    found = np.ma.zeros((len(a), len(b)))
+    places = np.unique(np.concatenate([a, b]), return_inverse=True)[1].reshape(len(a) + len(b), -1)
+    a, b = places[:len(a)], places[len(a):]
+    for i in range(len(a)):
+        own = held_a[i]
+        held = held_b[:, own]
+        x = np.broadcast_to(a[i, own], held.shape)
+        found[i] = _row_correlation(_ranks(x, held), _ranks(b[:, own], held), held)
+    return found
+
+
 def _value_correlations(a: np.ndarray, held_a: np.ndarray, b: np.ndarray, held_b: np.ndarray) -> np.ma.MaskedArray:
     """Pearson correlation of every row of ``a`` with every row of ``b`` over the columns both hold.
 
@@ -184,18 +210,8 @@ def pairwise_rank_correlation(values: DataFrame, series: str, at: list[str], val
 
     ``values`` has one row per series and point.  Ranks are taken anew within the shared points of each
     pair, ties at their average; rho is null for fewer than three points or a constant side."""
-    a = values.select(*at, F.col(series).alias("series_a"), F.col(value).alias("x"))
-    b = values.select(*at, F.col(series).alias("series_b"), F.col(value).alias("y"))
-    pair = ["series_a", "series_b"]
-    shared = a.join(b, at).where("series_a < series_b")
-
-    def rank(side: str) -> Column:
-        equal = F.count("*").over(Window.partitionBy(*pair, side))
-        return F.rank().over(Window.partitionBy(*pair).orderBy(side)) + (equal - 1) / 2
-    found = shared.select(*pair, rank("x").alias("x"), rank("y").alias("y")).groupBy(*pair).agg(
-        F.count("*").alias("n"), pearson("x", "y").alias("rho"))
-    rho = F.when(F.col("n") >= 3, F.col("rho"))
-    return found.withColumn("rho", rho).withColumn("p_value", correlation_p_value(F.col("rho"), F.col("n")))
+    found = _every_two_series(values, series, at, value, _rank_correlations).withColumnRenamed("r", "rho")
+    return found.withColumn("p_value", correlation_p_value(F.col("rho"), F.col("n")))
 
 
 def welch_t_test(df: DataFrame, key: str, is_a: str, value: str) -> DataFrame:

@@ -29,3 +29,18 @@ def test_pearson_of_every_two_series_over_their_shared_points(spark, monkeypatch
         else:
             assert r == pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-9)
     assert got["early", "step"] == (20, None) and got["down", "line"] == (30, -1.0)
+
+
+def test_ranks_of_every_two_series_with_several_lots(spark, monkeypatch):
+    monkeypatch.setattr(stats, "SERIES", 3)
+    rng = np.random.default_rng(2)
+    values = rng.integers(0, 5, (8, 12)).astype(float)
+    frame = spark.createDataFrame([(f"s{i}", k // 4, k % 4, float(v)) for i, row in enumerate(values) for k, v in enumerate(row)],
+                                  "s string, year int, month int, v double")
+    found = stats.pairwise_rank_correlation(frame, "s", ["year", "month"], "v")
+    plan = found._jdf.queryExecution().toString()
+    assert "Join" not in plan and "Window" not in plan                        # no row per pair and point
+    places = np.array([[(row < v).sum() + (row == v).sum() / 2 for v in row] for row in values])
+    wanted = np.corrcoef(places)
+    got = {(r.series_a, r.series_b): r.rho for r in found.collect()}
+    assert got == {(f"s{i}", f"s{j}"): pytest.approx(wanted[i, j], abs=1e-12) for i in range(8) for j in range(i + 1, 8)}
