@@ -107,3 +107,13 @@ def test_vector_text_with_spaces_signs_and_exponents(spark):
     lines = ["[1,-2.5e3, +4]", " ( -1E-3 , [ 0.1 ,2 ] ) ", "[]", "(7,[])", "1,2", "(1,2)", "([1])"]
     got = formats.parse_vector_text(spark.createDataFrame([(x,) for x in lines], "value string")).collect()
     assert [tuple(r) for r in got] == [(None, [1.0, -2500.0, 4.0]), (-0.001, [0.1, 2.0]), (None, []), (7.0, []), (None, None), (None, None), (None, None)]
+
+
+def test_sequence_file_holds_small_and_large_keys(spark):
+    rows = [(5, "a"), (3_000_000_000, "b" * 127), (-7, "é" * 200), (2 ** 40, ""), (8, "x" * 70_000)]
+    path = _tmp("seq")
+    formats.write_sequence_file(spark.createDataFrame(rows, "k long, v string").coalesce(1), "k", "v", path)
+    assert sorted(tuple(r) for r in formats.read_sequence_file(spark, path, "k bigint, v string").collect()) == sorted(rows)
+    part = next(os.path.join(path, f) for f in os.listdir(path) if f.startswith("part-"))
+    with open(part, "rb") as f:
+        assert b"LongWritable" in f.read(60)
