@@ -184,13 +184,14 @@ def hops_from(und: DataFrame, start: DataFrame) -> DataFrame:
 
 
 CHECK_EVERY = 5         # rounds of PageRank between two looks at the largest change
+LIST = 1000              # destinations in one list, about
 
 
 def pagerank(edges: DataFrame, tol: float = 1e-4, max_iter: int | None = None, damping: float = 0.85) -> DataFrame:
     """Unnormalised PageRank: r(v) = (1 - d) + d * sum over u -> v of r(u) / outdeg(u), from r = 1.
 
-    Each round joins the cached weighted edges with the current ranks and sums
-    per destination; the new rank table, with the previous rank beside it, is
+    Each round joins the cached edges, as lists of up to ``LIST`` destinations of a
+    source, with the current ranks and sums per destination; the new rank table, with the previous rank beside it, is
     checkpointed to the shared checkpoint folder, so the plan does not grow
     with the number of rounds.  Every fifth round the largest change is read
     from it; the job ends when no rank moved by more than ``tol``.  With
@@ -201,14 +202,16 @@ def pagerank(edges: DataFrame, tol: float = 1e-4, max_iter: int | None = None, d
     shared_root(spark)
     e = edges.select("src", "dst").distinct()
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    # No fixed partitioning: a source with very many edges may be split at run time.
-    weighted = e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("_out")).alias("_w")).cache()
+    # Lists cost a round little to send; a source with very many edges has many of them and may be split at run time.
+    part = F.pmod(F.xxhash64("dst"), F.ceil(F.col("_out") / LIST))
+    weighted = (e.join(outdeg, "src").groupBy("src", (1.0 / F.col("_out")).alias("_w"), part.alias("_part"))
+                .agg(F.sort_array(F.collect_list("dst")).alias("_to")).drop("_part").cache())
     vertices = e.select(F.col("src").alias("v")).unionByName(e.select(F.col("dst").alias("v"))).distinct()
     ranks = vertices.select("v", F.lit(1.0).alias("r")).checkpoint()
     for turn in itertools.count(1):
         by_src = ranks.select(F.col("v").alias("src"), "r")
-        contrib = (weighted.join(by_src, "src")
-                   .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("_w")).alias("_s")))
+        contrib = (weighted.join(by_src, "src").select(F.explode("_to").alias("v"), (F.col("r") * F.col("_w")).alias("_s"))
+                   .groupBy("v").agg(F.sum("_s").alias("_s")))
         new = (ranks.withColumnRenamed("r", "_old").join(contrib, "v", "left")
                .select("v", (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("_s", F.lit(0.0))).alias("r"), "_old")
                .checkpoint())

@@ -118,3 +118,14 @@ def test_hops_along_a_long_chain_and_into_no_other_part(spark):
     got = {r["v"]: r["hops"] for r in graph.hops_from(und, spark.createDataFrame([(0,)], "v long")).collect()}
     assert got == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5, 7: 4, 8: 5, 9: 6, 10: 7, 11: 8, 12: 9}
     assert graph.hops_from(und, spark.createDataFrame([], "v long")).isEmpty()
+
+
+def test_pagerank_with_destinations_in_several_lists(spark, monkeypatch):
+    from sparkworks.operators import graph
+    monkeypatch.setattr(graph, "LIST", 3)
+    edges = {(0, v) for v in range(1, 12)} | {(v, (v * 5) % 12) for v in range(1, 12)} - {(v, v) for v in range(12)}
+    out, ranks = {s: sum(a == s for a, _ in edges) for s, _ in edges}, dict.fromkeys(range(12), 1.0)
+    for _ in range(200):
+        ranks = {v: 0.15 + 0.85 * sum(ranks[a] / out[a] for a, b in edges if b == v) for v in ranks}
+    got = {r["v"]: r["r"] for r in graph.pagerank(spark.createDataFrame(sorted(edges), "src long, dst long"), tol=1e-6).collect()}
+    assert got.keys() == ranks.keys() and all(abs(got[v] - ranks[v]) < 1e-4 for v in ranks)
