@@ -1,4 +1,4 @@
-"""Search of texts against plain Python, with lots small enough for several of them."""
+"""Search of texts and word neighbours against plain Python, with lots small enough for several of them."""
 
 import math
 from collections import Counter
@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from sparkworks.operators import text as operators
+from sparkworks.plans import text
 
 
 def test_best_texts_over_several_lots(spark, monkeypatch):
@@ -22,3 +23,11 @@ def test_best_texts_over_several_lots(spark, monkeypatch):
         for rank, i in enumerate(sorted(score, key=lambda i: (-score[i], i))[:3], 1):
             wanted[search, rank] = (i, score[i])
     assert got == wanted
+
+
+def test_neighbours_in_one_very_long_line(spark, tmp_path):
+    words = [f"w{i * i % 97}" for i in range(20_000)]
+    body = "Subject: made up for this test\n\n" + " ".join(words)
+    spark.createDataFrame([(1, "t", "train", body)], "post_id long, topic string, split string, text string").write.parquet(str(tmp_path / "posts.parquet"))
+    wanted = Counter((words[i], words[j]) for i in range(len(words)) for j in range(max(0, i - 2), min(len(words), i + 3)) if i != j)
+    assert {(r["word"], r["neighbour"]): r["pairs"] for r in text.relative_frequency(spark, str(tmp_path)).collect()} == wanted
