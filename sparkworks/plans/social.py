@@ -8,6 +8,8 @@ attributes.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,17 +225,36 @@ def power_iteration_clustering(spark: SparkSession, data_dir: str, k: int = 2, i
     return pic.assignClusters(sims).select(F.col("id").alias("user_id"), "cluster")
 
 
+PAIRS_A_TASK = 1_000_000    # pairs of a friendship and a product that one task counts
+
+
+def _bought_by_friends(friends: DataFrame, owned: DataFrame) -> DataFrame:
+    """How many friends of each user have bought each product: (user_id, product_id, friends).
+
+    Tasks are dealt by the pairs they will make, as a few megabytes of friendships can make very many.  A buyer
+    with too many pairs for one task is spread over several."""
+    buyers = (friends.groupBy("friend").agg(F.count("*").alias("users"))
+              .join(owned.groupBy(F.col("user_id").alias("friend")).agg(F.count("*").alias("products")), "friend"))
+    pairs = written(buyers.select("friend", (F.col("users") * F.col("products")).alias("pairs")), "pairs-per-buyer")
+    tasks = math.ceil((pairs.agg(F.sum("pairs")).first()[0] or 1) / PAIRS_A_TASK)
+    spread = pairs.select("friend", F.ceil(F.col("pairs") / PAIRS_A_TASK).alias("parts"))
+    sent = friends.join(spread, "friend").select("user_id", "friend", F.pmod(F.xxhash64("user_id"), "parts").alias("part"))
+    held = owned.withColumnRenamed("user_id", "friend").join(spread, "friend").select(
+        "friend", "product_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    return (sent.repartition(tasks, "friend", "part").join(held.repartition(tasks, "friend", "part"), ["friend", "part"])
+            .repartition(tasks, "user_id", "product_id").groupBy("user_id", "product_id").agg(F.count("*").alias("friends")))
+
+
 def friends_bought(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """For each user, the ``n`` products that most of their friends have bought and they have not.
 
     Purchases are reduced to one row per buyer and product before they meet the friendships, so a
-    friendship carries at most the catalogue; the friends of a much-followed user are summed in parts."""
+    friendship carries at most the catalogue; the products of a much-followed user are counted in many tasks."""
     buys = current_transactions(spark, data_dir, ["user_id", "product_id", "quantity"]).where("quantity > 0")
     owned = written(buys.where("product_id is not null").select("user_id", "product_id").distinct(), "owned")
-    friends = graph.neighbours(_friendships(spark, data_dir)).select(F.col("w").alias("friend"), F.col("u").alias("user_id"))
-    bought = (friends.join(owned.withColumnRenamed("user_id", "friend"), "friend")
-              .groupBy("user_id", "product_id").agg(F.count("*").alias("friends")))
-    new = bought.join(owned, ["user_id", "product_id"], "left_anti")
+    friends = written(graph.neighbours(_friendships(spark, data_dir)).select(F.col("w").alias("friend"), F.col("u").alias("user_id")),
+                      "friends")
+    new = _bought_by_friends(friends, owned).join(owned, ["user_id", "product_id"], "left_anti")
     return top_n_per_group(new, ["user_id"], [F.desc("friends"), "product_id"], n).select(
         "user_id", F.col("rank").cast("int").alias("rank"), "product_id", "friends")
 

@@ -129,3 +129,15 @@ def test_pagerank_with_destinations_in_several_lists(spark, monkeypatch):
         ranks = {v: 0.15 + 0.85 * sum(ranks[a] / out[a] for a, b in edges if b == v) for v in ranks}
     got = {r["v"]: r["r"] for r in graph.pagerank(spark.createDataFrame(sorted(edges), "src long, dst long"), tol=1e-6).collect()}
     assert got.keys() == ranks.keys() and all(abs(got[v] - ranks[v]) < 1e-4 for v in ranks)
+
+
+def test_products_of_friends_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(social, "PAIRS_A_TASK", 20)
+    edges = [(0, u) for u in range(1, 40)] + [(u, u + 1) for u in range(1, 40)]     # user 0 knows nearly everybody
+    friends = edges + [(b, a) for a, b in edges]
+    owned = [(u, p) for u in range(35) for p in range(9) if (u * p) % 4 == 0]
+    want = Counter((user, p) for friend, user in friends for buyer, p in owned if buyer == friend)
+    got = social._bought_by_friends(spark.createDataFrame(friends, "friend long, user_id long"),
+                                    spark.createDataFrame(owned, "user_id long, product_id long"))
+    assert {(r["user_id"], r["product_id"]): r["friends"] for r in got.collect()} == want
+    assert got.rdd.getNumPartitions() >= sum(want.values()) / 20
