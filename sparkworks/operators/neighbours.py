@@ -3,6 +3,9 @@
 Points are split into cells of bounded size, each along its widest dimension.  The nearest points
 inside a point's own cell tell how far a nearer one can be; other cells are compared only where their
 box lies within that reach.  Boxes are first compared cell by cell, down the tree of splits.
+
+Cells are large, so that few lie within reach of a point.  The task that compares a cell splits it again,
+into small blocks, and compares each visiting point only with the blocks within its reach.
 """
 
 from __future__ import annotations
@@ -17,9 +20,11 @@ from pyspark.sql import functions as F
 from sparkworks.operators.relational import top_n_per_group
 from sparkworks.session import written
 
-CELL = 2000             # points that a cell may hold
-VISITORS = 2000         # points, about, that are compared with a cell in one task
-ROWS = 500              # points compared with a cell in one step
+CELL = 50_000           # points that a cell may hold
+VISITORS = 25_000       # points, about, that are compared with a cell in one task
+BLOCK = 256             # points of a cell that are compared together
+ROWS = 5000             # visitors compared with a cell in one step
+HELD = 300_000          # candidates held before all but the nearest are dropped
 SLACK = 1 + 1e-9        # keeps rounding from excluding a cell
 
 
@@ -28,7 +33,7 @@ def _total(values: Column) -> Column:
 
 
 def _gap(low: str, high: str, other_low: str, other_high: str) -> Column:
-    """Least squared distance between two boxes; a point is a box whose corners are equal."""
+    """Least squared distance between two boxes."""
     apart = F.zip_with(F.zip_with(low, other_high, lambda a, b: a - b), F.zip_with(other_low, high, lambda a, b: a - b),
                        lambda a, b: F.greatest(a, b, F.lit(0.0)))
     return _total(F.transform(apart, lambda d: d * d))
@@ -58,29 +63,98 @@ def _split(points: DataFrame, dimensions: int) -> tuple[DataFrame, DataFrame]:
                               .select(*points.columns, "node"), "points-left")
 
 
+def _blocks(places: np.ndarray) -> list[np.ndarray]:
+    """Row numbers of ``places`` in blocks of near ones, halved along the widest dimension."""
+    left, blocks = [np.arange(len(places))], []
+    while left:
+        rows = left.pop()
+        if len(rows) <= BLOCK:
+            blocks.append(rows)
+            continue
+        values = places[rows]
+        halves = np.argpartition(values[:, np.argmax(np.ptp(values, axis=0))], len(rows) // 2)
+        left += [rows[halves[:len(rows) // 2]], rows[halves[len(rows) // 2:]]]
+    return blocks
+
+
+def _gaps(low: np.ndarray, high: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Squared distance of each box (row) from each place (column)."""
+    gap = np.zeros((len(low), len(places)))
+    for d in range(places.shape[1]):
+        gap += np.maximum(np.maximum(low[:, [d]] - places[:, d], places[:, d] - high[:, [d]]), 0) ** 2
+    return gap
+
+
+def _nearest_members(ids: np.ndarray, places: np.ndarray, reach: np.ndarray, other_ids: np.ndarray, others: np.ndarray,
+                     blocks: list[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` nearest ``others`` within ``reach`` of each place: (row of the place, row of the other, squared distance).
+
+    A matrix product gives distances that are right but for rounding; the few that may be near enough are
+    computed again from the differences."""
+    low, high = (np.array([side(others[b], axis=0) for b in blocks]) for side in (np.min, np.max))
+    centre = others.mean(axis=0)
+    moved = others - centre
+    length = (moved * moved).sum(axis=1)
+    factors = [np.vstack([moved[b].T, np.ones(len(b)), length[b]]) for b in blocks]
+    limit = reach.copy()
+    gap = _gaps(low, high, places)
+    closest = gap.argmin(axis=0)
+    own = places - centre
+    own_length = (own * own).sum(axis=1)
+    own_factors = np.column_stack([-2 * own, own_length, np.ones(len(own))])
+    found, held = [(np.empty(0, int), np.empty(0, int), np.empty(0))], 0
+
+    def nearest_found() -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        row, other, distance = map(np.concatenate, zip(*found))
+        order = np.lexsort((other_ids[other], distance, row))       # equal distances go to the smaller id
+        rank = np.arange(len(row)) - np.searchsorted(row[order], row[order])
+        row, other, distance = (x[order[rank < k]] for x in (row, other, distance))
+        last = rank[rank < k] == k - 1
+        limit[row[last]] = np.minimum(limit[row[last]], distance[last])
+        return [(row, other, distance)]
+
+    # The closest block comes first: it leaves few others within reach.
+    for first in (True, False):
+        for b, members in enumerate(blocks):
+            rows = np.flatnonzero(((closest == b) == first) & (gap[b] <= limit))
+            if not len(rows):
+                continue
+            about = own_factors[rows] @ factors[b]
+            rounding = 1e-13 * (own_length[rows] + length[members].max())
+            if first and len(members) > k:                          # one of these may be the point itself
+                limit[rows] = np.fmin(limit[rows], np.partition(about, k, axis=1)[:, k] + rounding)
+            # Distances too large for a number are not "greater", so they stay.
+            row, column = np.divmod(np.flatnonzero(~(about > (limit[rows] + rounding)[:, None])), len(members))
+            row, other = rows[row], members[column]
+            distance = sum((places[row, d] - others[other, d]) ** 2 for d in range(places.shape[1]))
+            near = (other_ids[other] != ids[row]) & (distance <= limit[row])
+            found.append((row[near], other[near], distance[near]))
+            held += np.count_nonzero(near)
+            if held > HELD:
+                found, held = nearest_found(), 0
+        found, held = nearest_found(), 0
+    return found[0]
+
+
 def _compare(visits: DataFrame, members: DataFrame, point_id: str, k: int) -> DataFrame:
-    """The ``k`` nearest members of a cell for each point that visits it: (point_id, other, distance), squared."""
+    """The ``k`` nearest members of a cell within ``reach`` of each point that visits it: (point_id, other, distance), squared."""
     lots = visits.groupBy("node").agg(F.ceil(F.count("*") / VISITORS).cast("int").alias("lots"))
     sent = visits.join(lots, "node").select(
-        F.col(point_id).alias("visitor"), F.col("features").alias("place"), F.col("node").alias("cell"),
+        F.col(point_id).alias("visitor"), F.col("features").alias("place"), "reach", F.col("node").alias("cell"),
         F.pmod(F.xxhash64(point_id), "lots").cast("int").alias("part"))
     held = members.join(lots, "node").select(point_id, "features", "node", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("lot"))
 
     def nearest(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         if own.empty or others.empty:
             return pd.DataFrame({point_id: [], "other": [], "distance": []})
-        others = others.sort_values(point_id)               # equal distances go to the smaller id
         ids, there = others[point_id].to_numpy(), np.stack(others["features"])
-        found = []
+        blocks, found = _blocks(there), []
         for at in range(0, len(own), ROWS):
-            mine, here = own["visitor"].to_numpy()[at:at + ROWS], np.stack(own["place"][at:at + ROWS])
-            apart = sum((here[:, [d]] - there[:, d]) ** 2 for d in range(there.shape[1]))
-            apart[mine[:, None] == ids] = np.nan             # sorted last
-            n = min(k, len(ids))
-            limit = np.partition(apart, n - 1, axis=1)[:, [n - 1]]
-            row, column = np.nonzero((apart <= limit) | (np.isnan(limit) & ~np.isnan(apart)))
-            near = pd.DataFrame({point_id: mine[row], "other": ids[column], "distance": apart[row, column]})
-            found.append(near.sort_values([point_id, "distance", "other"]).groupby(point_id).head(k))
+            some = own[at:at + ROWS]
+            visitors = some["visitor"].to_numpy()
+            with np.errstate(over="ignore", invalid="ignore"):
+                row, other, distance = _nearest_members(visitors, np.stack(some["place"]), some["reach"].to_numpy(), ids, there, blocks, k)
+            found.append(pd.DataFrame({point_id: visitors[row], "other": ids[other], "distance": distance}))
         return pd.concat(found)
 
     # A few megabytes hold much work here, so tasks are not merged by size.
@@ -90,6 +164,28 @@ def _compare(visits: DataFrame, members: DataFrame, point_id: str, k: int) -> Da
             .applyInPandas(nearest, f"{point_id} long, other long, distance double"))
 
 
+def _visits(reaching: DataFrame, boxes: DataFrame, point_id: str) -> DataFrame:
+    """Each point of a cell once for every box, of those listed for its cell, that lies within its reach."""
+    columns = [point_id, "features", "reach", "node"]
+
+    def reached(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if own.empty or others.empty:
+            return pd.DataFrame(columns=columns)
+        low, high, names = np.stack(others["their_low"]), np.stack(others["their_high"]), others["there"].to_numpy()
+        found = []
+        for at in range(0, len(own), ROWS):
+            some = own[at:at + ROWS]
+            with np.errstate(over="ignore"):
+                box, row = np.nonzero(_gaps(low, high, np.stack(some["features"])) <= some["reach"].to_numpy())
+            found.append(some.iloc[row].assign(node=names[box])[columns])
+        return pd.concat(found)
+
+    tasks = int(reaching.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = boxes.select(F.col("node").alias("cell"), "there", "their_low", "their_high")
+    return (reaching.repartition(tasks, "node").groupBy("node").cogroup(listed.repartition(tasks, "cell").groupBy("cell"))
+            .applyInPandas(reached, f"{point_id} long, features array<double>, reach double, node string"))
+
+
 def nearest_points(points: DataFrame, point_id: str, k: int, dimensions: int) -> DataFrame:
     """The ``k`` nearest other points of each point, as rows (``point_id``, other, rank).
 
@@ -100,7 +196,7 @@ def nearest_points(points: DataFrame, point_id: str, k: int, dimensions: int) ->
     first = written(top_n_per_group(spots, ["features"], [point_id], k + 1, "copy"), "spots")
     cells, nodes = _split(first.drop("copy"), dimensions)
     nodes = written(nodes, "tree")
-    own = written(_compare(cells, cells, point_id, k), "near-in-cell")
+    own = written(_compare(cells.withColumn("reach", F.lit(float("inf"))), cells, point_id, k), "near-in-cell")
 
     # No nearest point is farther than the smallest box around the point that holds more than k points is wide.
     wide = nodes.where(F.col("held") > k).select(F.col("node").alias("around"), _total(F.transform(
@@ -125,9 +221,7 @@ def nearest_points(points: DataFrame, point_id: str, k: int, dimensions: int) ->
                         .select("node", "low", "high", "reach", "there"), "cells-in-reach")
         if pairs.isEmpty():
             break
-    visits = (reaching.join(reduce(DataFrame.unionByName, met), "node").join(boxes, "there")
-              .where(_gap("features", "features", "their_low", "their_high") <= F.col("reach"))
-              .select(point_id, "features", F.col("there").alias("node")))
+    visits = _visits(reaching, reduce(DataFrame.unionByName, met).join(boxes, "there"), point_id)
     near = own.unionByName(_compare(written(visits, "visits"), cells, point_id, k))
     best = written(top_n_per_group(near, [point_id], ["distance", "other"], k).select(point_id, "other", "rank"), "nearest")
     last = first.where(F.col("copy") == k + 1).select("features", F.col(point_id).alias("like"))

@@ -31,3 +31,36 @@ def test_nearest_points_equal_all_pairs(spark, monkeypatch, count, k):
     for r in sorted(rows, key=lambda r: (r["point_id"], r["rank"])):
         got.setdefault(r["point_id"], []).append(r["other"])
     assert got == _all_pairs(points, k)
+
+
+def test_a_point_visits_few_cells(spark, monkeypatch):
+    visits, write = [], neighbours.written
+
+    def counted(frame, name):
+        table = write(frame, name)
+        if name == "visits":
+            visits.append(table.count())
+        return table
+
+    monkeypatch.setattr(neighbours, "written", counted)
+    x = np.random.default_rng(5).normal(0, 1, (60_000, 8))
+    points = spark.createDataFrame(list(enumerate(x.tolist())), "point_id long, features array<double>")
+    assert neighbours.nearest_points(points, "point_id", 5, 8).count() == 5 * len(x)
+    assert visits[0] < 2 * len(x)
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-3, 1e200])
+def test_blocks_give_the_same_as_all_members(monkeypatch, scale):
+    monkeypatch.setattr(neighbours, "BLOCK", 16)
+    monkeypatch.setattr(neighbours, "HELD", 200)
+    rng = np.random.default_rng(7)
+    # Whole numbers, so that many distances are equal, far from the origin, and one point far from all others.
+    x = np.concatenate([rng.integers(0, 6, (400, 3)) + 1e6, [[0.0, 0.0, 0.0]]]) * scale
+    ids = rng.permutation(len(x))
+    with np.errstate(over="ignore", invalid="ignore"):
+        row, other, _ = neighbours._nearest_members(ids, x, np.full(len(x), np.inf), ids, x, neighbours._blocks(x), 4)
+        wanted = _all_pairs([(int(i), list(p)) for i, p in zip(ids, x)], 4)
+    got = {}
+    for r, o in zip(row, other):
+        got.setdefault(int(ids[r]), []).append(int(ids[o]))
+    assert got == wanted
