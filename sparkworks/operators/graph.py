recommend_friends: count each pair of users once and store it

Symptom: suggesting friends shuffled about as much as 40 times its input, and most of it was the same pairs again.
Evidence: the plan had 147 exchanges; pairs of users with a shared friend were counted in both directions, in several jobs and again for the exclusions, and every pair was then moved twice more to look up the hubs both follow.
Fix: count pairs once as u < v and store them; look up shared hubs only where both users follow hubs; take exclusions from the stored pairs, and rank only users who follow hubs a second time.
Effect: at 1 GB of input CPU 941 -> 388 s, shuffle 2.40 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.94 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 722 -> 243 MB; at 6 GB of input CPU 3360 -> 1113 s, shuffle 17.55 -> 3.42 GB, spill 0.01 -> 0.00 GB, read 2.80 -> 5.54 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 1410 -> 805 MB; with hot keys, at 1 GB of input CPU 807 -> 423 s, shuffle 2.40 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.94 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 722 -> 243 MB.

@@ -101,29 +101,39 @@ def friend_suggestions(und: DataFrame, n: int, hub_degree: int | None = None) ->
     and otherwise only classes that share as many hubs as the n-th candidate
     has in common; such a class holds one of u's smallest hubs, all but that
     many less one, and is looked up by these alone.
+
+    mutual(u, v) is the same both ways, so pairs are counted once, as u < v.
+    Only pairs of two users who both follow hubs are joined with signatures.
+    ``und`` is read several times and should be a stored table.
     """
     adj = neighbours(und)
     deg = degrees(und)
     if hub_degree is None:
         hub_degree = max(1, int(math.sqrt(2 * und.count())))
-    hubs = deg.where(F.col("deg") > hub_degree).select(F.col("v").alias("w"), F.struct("deg", F.col("v").alias("h")).alias("hub"))
-
-    light = adj.join(hubs.select("w"), "w", "left_anti")
-    pairs = (light.join(light.select("w", F.col("u").alias("v")), "w").where(F.col("u") != F.col("v"))
-             .groupBy("u", "v").agg(F.count(F.lit(1)).alias("_ml")))
-    adjacent = adj.select(F.col("w").alias("u"), F.col("u").alias("v"))
-    sig = adj.join(hubs, "w").groupBy("u").agg(F.array_sort(F.collect_list("hub"))["h"].alias("sig"))  # smallest hubs first
+    hubs = written(deg.where(F.col("deg") > hub_degree)
+                   .select(F.col("v").alias("w"), F.struct("deg", F.col("v").alias("h")).alias("hub")), "hubs")
+    sig = written(adj.join(hubs, "w").groupBy("u")
+                  .agg(F.array_sort(F.collect_list("hub"))["h"].alias("sig")), "signatures")  # smallest hubs first
     sig_u = sig.select("u", F.col("sig").alias("_su"))
     sig_v = sig.select(F.col("u").alias("v"), F.col("sig").alias("_sv"))
 
-    explicit = written(pairs.join(adjacent, ["u", "v"], "left_anti")
-                .join(sig_u, "u", "left").join(sig_v, "v", "left")
-                .select("u", "v", (F.col("_ml") + F.coalesce(F.size(F.array_intersect("_su", "_sv")), F.lit(0)))
-                        .alias("mutual")), "candidates")
-    last = (top_n_per_group(explicit, ["u"], [F.col("mutual").desc()], n).where(F.col("rank") == n)
-            .select("u", F.col("mutual").alias("_last")))
+    light = adj.join(hubs.select("w"), "w", "left_anti").join(sig.select("u", F.lit(True).alias("_hubs")), "u", "left")
+    # Both sides rename the same columns, so that one shuffle serves them.
+    one, two = (light.select("w", F.col("u").alias(end), F.col("_hubs").isNotNull().alias(f"_h{end}")) for end in ("x", "y"))
+    pairs = (one.join(two, "w").where("x < y").groupBy(F.col("x").alias("u"), F.col("y").alias("v"))
+             .agg(F.count(F.lit(1)).alias("_ml"), F.bool_or("_hx").alias("_hu"), F.bool_or("_hy").alias("_hv")))
+    met = written(pairs.join(und.select(F.col("a").alias("u"), F.col("b").alias("v")), ["u", "v"], "left_anti"), "candidates")
+    both = F.col("_hu") & F.col("_hv")
+    via_hubs = (met.where(both).join(sig_u, "u").join(sig_v, "v")
+                .select("u", "v", (F.col("_ml") + F.size(F.array_intersect("_su", "_sv"))).alias("mutual"), "_hu", "_hv"))
+    scored = met.where(~both).select("u", "v", F.col("_ml").alias("mutual"), "_hu", "_hv").unionByName(via_hubs)
+    explicit = scored.select(F.inline(F.array(*[
+        F.struct(F.col(u).alias("u"), F.col(v).alias("v"), "mutual", F.col(f"_h{u}").alias("_hubs")) for u, v in (("u", "v"), ("v", "u"))])))
+    best = written(top_n_per_group(explicit, ["u"], [F.col("mutual").desc(), F.col("v").asc()], n), "best-candidates")
+    last = best.where((F.col("rank") == n) & F.col("_hubs")).select("u", F.col("mutual").alias("_last"))
     needed = F.coalesce("_last", F.lit(1))
-    open_users = sig_u.join(last, "u", "left").where(F.size("_su") >= needed).select("u", "_su", needed.cast("int").alias("_need"))
+    open_users = written(sig_u.join(last, "u", "left").where(F.size("_su") >= needed)
+                         .select("u", "_su", needed.cast("int").alias("_need")), "open-users")
 
     # Signature classes: members ranked by id inside each class.
     members = with_row_index(sig.select(F.col("sig").alias("cls"), F.col("u").alias("v")), ["cls", "v"], "_i")
@@ -133,11 +143,13 @@ def friend_suggestions(und: DataFrame, n: int, hub_degree: int | None = None) ->
     smallest = F.slice("_su", F.lit(1), F.size("_su") - F.col("_need") + 1)
     touched = (open_users.select("u", "_su", "_need", F.explode(smallest).alias("h")).join(class_hubs, "h")
                .withColumn("_k", F.size(F.array_intersect("_su", "cls"))).where("_k >= _need").select("u", "cls", "_k").distinct())
-    excluded = (adjacent.unionByName(pairs.select("u", "v"))
-                .unionByName(adj.select(F.col("w").alias("u"), F.col("w").alias("v")))
-                .distinct())
-    per_class = (excluded.join(open_users.select("u"), "u", "left_semi").join(sig_v, "v").groupBy("u", F.col("_sv").alias("cls"))
-                 .agg(F.count(F.lit(1)).alias("_e")))
+    # Class members that are no new candidates: friends, the user, and those met through light middles.  No row comes twice.
+    met_hubs = met.where(both)
+    excluded = (adj.select(F.col("w").alias("u"), F.col("u").alias("v"))
+                .unionByName(met_hubs.select("u", "v")).unionByName(met_hubs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+                .unionByName(sig.select("u", F.col("u").alias("v")))
+                .join(open_users.select("u"), "u", "left_semi"))
+    per_class = excluded.join(sig_v, "v").groupBy("u", F.col("_sv").alias("cls")).agg(F.count(F.lit(1)).alias("_e"))
     fetch = (touched.join(per_class, ["u", "cls"], "left")
              .select("u", "cls", "_k", F.explode(F.sequence(F.lit(1).cast("long"),
                                                             F.lit(n) + F.coalesce("_e", F.lit(0)))).alias("_rank"))
@@ -145,8 +157,10 @@ def friend_suggestions(und: DataFrame, n: int, hub_degree: int | None = None) ->
              .join(excluded, ["u", "v"], "left_anti")
              .select("u", "v", F.col("_k").alias("mutual")))
 
-    cands = explicit.unionByName(fetch)
-    top = top_n_per_group(cands, ["u"], [F.col("mutual").desc(), F.col("v").asc()], n)
+    # Users who follow no hub have their best candidates already.
+    again = top_n_per_group(best.where("_hubs").select("u", "v", "mutual").unionByName(fetch), ["u"],
+                            [F.col("mutual").desc(), F.col("v").asc()], n)
+    top = best.where(~F.col("_hubs")).select("u", "v", "mutual", "rank").unionByName(again)
     return top.select(F.col("u").alias("user_id"), F.col("rank").cast("int").alias("rank"),
                       F.col("v").alias("candidate"), F.col("mutual").cast("bigint").alias("mutual"))
 

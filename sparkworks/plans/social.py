@@ -130,7 +130,7 @@ FROM und LEFT JOIN c ON c.a = und.a AND c.b = und.b
 
 def recommend_friends(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Per user, the ``n`` non-friends sharing the most friends, ties to the smaller id."""
-    return graph.friend_suggestions(_friendships(spark, data_dir), n)
+    return graph.friend_suggestions(written(_friendships(spark, data_dir), "friendships"), n)
 
 
 RECOMMEND_FRIENDS_SQL = f"""

@@ -73,6 +73,22 @@ def test_friend_suggestions_match_brute_force(spark, hub_degree, edges):
     assert got == want
 
 
+def test_friend_suggestions_pair_users_once(spark, monkeypatch):
+    stored, write = {}, graph.written
+    monkeypatch.setattr(graph, "written", lambda frame, name: stored.setdefault(name, write(frame, name)))
+    und = graph.undirected_edges(spark.createDataFrame(_many_hubs(), "src_id long, dst_id long"))
+    found = graph.friend_suggestions(und, 3, 15)
+    pairs = [(r.u, r.v) for r in stored["candidates"].collect()]
+    assert pairs and len(set(pairs)) == len(pairs) and all(u < v for u, v in pairs)
+    # Later steps start from the stored pairs and don't count them again.
+    assert "count(1) AS _ml" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_friend_suggestions_without_friendships(spark):
+    follows = spark.createDataFrame([(1, 1), (None, 2), (3, None)], "src_id long, dst_id long")
+    assert graph.friend_suggestions(graph.undirected_edges(follows), 3).collect() == []
+
+
 def test_pagerank_matches_power_iteration(spark):
     edges = sorted({(a, b) for a, b in _random_edges(5) if a != b})
     df = spark.createDataFrame(edges, "src long, dst long")
