@@ -25,6 +25,19 @@ def test_best_texts_over_several_lots(spark, monkeypatch):
     assert got == wanted
 
 
+def test_texts_are_searched_by_numbers_of_words(spark, monkeypatch):
+    stored, write = {}, operators.written
+    monkeypatch.setattr(operators, "written", lambda frame, name: stored.setdefault(name, write(frame, name)))
+    # A text without an id is never found, but counts among the texts with a word.
+    postings = spark.createDataFrame([(1, "a", 2), (2, "a", 1), (2, "b", 1), (None, "a", 9), (3, "c", 1)], "id long, word string, occurrences long")
+    searches = spark.createDataFrame([("a",), ("a b",), ("a missing",)], "terms string")
+    found = operators.best_texts(searches, postings, "id", 9, 3).collect()
+    a, b = math.log(10 / 4), math.log(10 / 2)
+    assert {(r["terms"], r["rank"], r["id"]): r["score"] for r in found} == {
+        ("a", 1, 1): pytest.approx(2 * a, abs=1e-6), ("a", 2, 2): pytest.approx(a, abs=1e-6), ("a b", 1, 2): pytest.approx(a + b, abs=1e-6)}
+    assert dict(stored["searched-postings"].dtypes) == {"id": "bigint", "number": "bigint", "occurrences": "bigint"}
+
+
 def test_neighbours_in_one_very_long_line(spark, tmp_path):
     words = [f"w{i * i % 97}" for i in range(20_000)]
     body = "Subject: made up for this test\n\n" + " ".join(words)
