nearest_store: deal spots to tasks before they meet the cells

Symptom: finding the nearest store shuffled 348 MB for a few megabytes of addresses and stores.
Evidence: every round joined each spot with many cells and only then shuffled these rows, 3.3 million in the first round, to compare the cells of a spot.
Fix: number the spots and deal them to tasks before the join, so that all rows made of a spot are in one task already; positions are worked out after the shuffle. The first rounds' few cells are broadcast: the earth's surface touches about 20,000 of them at most.
Effect: at 1 GB of input CPU 651 -> 710 s, shuffle 5.93 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.73 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 302 -> 84 MB; at 6 GB of input CPU 2898 -> 2223 s, shuffle 50.43 -> 7.99 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 4.74 GB, longest task 53 -> 7 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 704 -> 621 s, shuffle 5.93 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.73 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 302 -> 84 MB.

@@ -20,6 +20,7 @@ from sparkworks.session import written
 
 FEW = 32                    # places left for a point that are compared one by one
 LEVELS = 20                 # halvings down to the smallest cells, of about 12 metres
+COARSE = 6                  # up to this level, the surface touches at most about 20,000 cells
 TIE = 0.001                 # metres; places no farther than this beyond the nearest count as equally near
 
 AXES = ["x", "y", "z"]
@@ -61,34 +62,42 @@ def nearest_places(points: DataFrame, places: DataFrame, place_id: str) -> DataF
     Both tables have latitude and longitude in degrees, as :func:`located` gives them.  Of places at
     most a millimetre farther than the nearest, the one with the smallest id is taken.  No spot is
     compared with all places, nor is any table held in one task: each round joins the spots that still
-    have many places left with the next smaller cells.  Without places there are no rows."""
+    have many places left with the next smaller cells.  Spots are dealt to tasks before they are joined, so
+    the many rows that a join makes of a spot are in one task already.  Without places there are no rows."""
     spot = ["latitude", "longitude"]
     known = written(_with_position(places.groupBy(*spot).agg(F.min(place_id).alias(place_id))), "places")
     whole = [f"c{a}" for a in AXES]
-    left = _with_position(points.select(*spot).distinct()).withColumns({c: F.lit(0) for c in whole})
-    own = Window.partitionBy(*spot)
-    candidates = []
+    # Numbers tell spots apart in the joins below; rows dealt by them need not move again to be compared.
+    left = (written(points.select(*spot).distinct().withColumn("point", F.monotonically_increasing_id()), "points")
+            .withColumns({c: F.lit(0) for c in whole}))
+    own = Window.partitionBy("point")
+    tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    candidates, there = [], []
     for level in range(2, LEVELS + 1, 2):
         inside = known.select(F.struct(*AXES).alias("one"), *[_cell(a, level).alias(f"n{a}") for a in AXES])
         cells = (inside.groupBy(*[f"n{a}" for a in AXES]).agg(F.min("one").alias("one"), F.count("*").alias("held"))
                  .withColumns({f"c{a}": F.shiftright(f"n{a}", 2) for a in AXES}))
+        cells = F.broadcast(cells) if level <= COARSE else cells
         side = 2.0 ** (1 - level)
         edge = [F.least(F.greatest(F.col(a), F.col(f"n{a}") * side - 1), (F.col(f"n{a}") + 1) * side - 1) for a in AXES]
-        seen = (left.join(cells, whole).withColumn("nearest", _chord(edge))
+        seen = (_with_position(left.repartition(tasks, "point")).join(cells, whole).withColumn("nearest", _chord(edge))
                 .withColumn("surely", F.min(_chord([F.col("one")[a] for a in AXES])).over(own))
                 .where(_may_win(F.greatest(F.col("nearest") - 1e-12, F.lit(0.0)), F.col("surely")))
                 .withColumn("places", F.sum("held").over(own)))
-        seen = written(seen.select(*spot, *AXES, *[F.col(f"n{a}").alias(f"c{a}") for a in AXES], "places"), "cells-left")
+        seen = written(seen.select("point", *spot, *[F.col(f"n{a}").alias(f"c{a}") for a in AXES], "places"), "cells-left")
         done = F.lit(True) if level == LEVELS else F.col("places") <= FEW
-        there = known.select(place_id, F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
-                             *[F.col(a).alias(f"p{a}") for a in AXES], *[_cell(a, level).alias(f"c{a}") for a in AXES])
-        candidates.append(seen.where(done).join(there, whole).select(
-            *spot, place_id, "lat", "lon", _chord([F.col(f"p{a}") for a in AXES]).alias("chord")))
+        candidates.append(seen.where(done).select("point", *spot, F.lit(level).alias("level"), *whole))
+        there.append(known.select(place_id, F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), F.lit(level).alias("level"),
+                                  *[F.col(a).alias(f"p{a}") for a in AXES], *[_cell(a, level).alias(f"c{a}") for a in AXES]))
         left = seen.where(~done).drop("places")
         if left.isEmpty():
             break
-    near = (reduce(DataFrame.unionByName, candidates).withColumn("surely", F.min("chord").over(own))
+    near = (_with_position(reduce(DataFrame.unionByName, candidates).repartition(tasks, "point"))
+            .join(reduce(DataFrame.unionByName, there), ["level", *whole])
+            .select("point", *spot, place_id, "lat", "lon", _chord([F.col(f"p{a}") for a in AXES]).alias("chord"))
+            .withColumn("surely", F.min("chord").over(own))
             .where(_may_win(F.greatest(F.col("chord") - 1e-12, F.lit(0.0)), F.col("surely")))
             .withColumn("distance_m", geodesic_distance("latitude", "longitude", "lat", "lon")))
     return (near.withColumn("least", F.min("distance_m").over(own)).where(F.col("distance_m") <= F.col("least") + TIE)
-            .groupBy(*spot).agg(F.min(F.struct(place_id, "distance_m")).alias("best")).select(*spot, "best.*"))
+            .groupBy("point").agg(F.min(F.struct(place_id, "distance_m", *spot)).alias("best"))
+            .select(*[f"best.{c}" for c in [*spot, place_id, "distance_m"]]))

@@ -46,6 +46,20 @@ def test_nearest_equals_trying_all(spark, monkeypatch, few):
         assert abs(got[key].distance_m - distances[[p[0] for p in places].index(best)]) < 1e-5
 
 
+def test_no_shuffle_between_joining_and_comparing(spark, monkeypatch):
+    plans, write = {}, spatial.written
+    monkeypatch.setattr(spatial, "written", lambda frame, name: plans.setdefault(name, []).append(
+        frame._jdf.queryExecution().executedPlan().toString()) or write(frame, name))
+    spots = [(i, (i * 37 % 180) - 90.0, (i * 101 % 360) - 180.0) for i in range(300)]
+    frame = spatial.located(spark.createDataFrame(spots + [(300 + i, a, o) for i, a, o in spots], "place long, latitude double, longitude double"))
+    found = spatial.nearest_places(frame, frame, "place").collect()
+    assert len(found) == frame.select("latitude", "longitude").distinct().count()       # a spot that comes twice is found once
+    assert all(r.place < 300 and r.distance_m == 0 for r in found)
+    for plan in plans["cells-left"]:
+        compared, _, _ = plan.partition("Join")                                         # the plan's last step comes first
+        assert "Window" in compared and "Exchange" not in compared
+
+
 def test_store_of_every_address(spark, sf001, odd):
     for folder in (sf001, odd):
         rows = nearest_store(spark, folder).collect()
